@@ -100,9 +100,8 @@ def jalali_stamp(ts: str | Column) -> Column:
     """A wall-clock TIMESTAMP_NTZ (or DATE, read as midnight) as Jalali 'MM_dd_yyyy HH:mm'."""
     t = col(ts).cast("timestamp_ntz")
     year, month, dom = jalali_parts(F.to_date(t))
-    return F.format_string(
-        "%02d_%02d_%04d %02d:%02d", month, dom, year, F.hour(t), F.minute(t)
-    )
+    text = F.format_string("%02d_%02d_%04d %02d:%02d", month, dom, year, F.hour(t), F.minute(t))
+    return F.when(year.isNotNull() & t.isNotNull(), text)
 
 
 def jalali_literal_stamp(moment: dt.datetime) -> str:

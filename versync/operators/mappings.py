@@ -23,22 +23,22 @@ SETTING_TYPES = ("SystemSettings", "Defaults", "MinimumIddFilter")
 SETTINGS_ROW_LIMIT = 10_000
 
 # The default settings and mappings every installation starts with, as
-# (map_type, source_id, target_id).
+# (map_type, source_id, display name, target_id).
 DEFAULT_MAPPINGS = [
-    ("SystemSettings", "InvoicePersonLookupKey", "memberVId"),
-    ("SystemSettings", "DealCreationEnabled", "0"),
-    ("Defaults", "HostWarehouseID", "2082"),
-    ("Defaults", "DefaultCityID", "82"),
-    ("Defaults", "DefaultReceiptAccountID", "1"),
-    ("MinimumIddFilter", "membership", ""),
-    ("MinimumIddFilter", "services", ""),
-    ("MinimumIddFilter", "invoice_hed", ""),
-    ("MinimumIddFilter", "service_invoice", ""),
-    ("MinimumIddFilter", "receipt", ""),
-    ("Gender", "0", "1"),
-    ("Gender", "1", "2"),
-    ("ProductType", "1", "1"),
-    ("ProductType", "2", "3"),
+    ("SystemSettings", "InvoicePersonLookupKey", "Person Lookup Column for Invoices", "memberVId"),
+    ("SystemSettings", "DealCreationEnabled", "Enable Deal Creation from Invoices", "0"),
+    ("Defaults", "HostWarehouseID", "Default Warehouse ID", "2082"),
+    ("Defaults", "DefaultCityID", "Default City ID for Addresses", "82"),
+    ("Defaults", "DefaultReceiptAccountID", "Fallback Account ID for Receipts", "1"),
+    ("MinimumIddFilter", "membership", "Memberships Table (membership)", ""),
+    ("MinimumIddFilter", "services", "Services Table (services)", ""),
+    ("MinimumIddFilter", "invoice_hed", "Store Invoices Table (invoice_hed)", ""),
+    ("MinimumIddFilter", "service_invoice", "Service Invoices Table (service_invoice)", ""),
+    ("MinimumIddFilter", "receipt", "Receipts Table (receipt)", ""),
+    ("Gender", "0", "Source: 0 (Men)", "1"),
+    ("Gender", "1", "Source: 1 (Women)", "2"),
+    ("ProductType", "1", "Source: 1 (کالا/Commodity)", "1"),
+    ("ProductType", "2", "Source: 2 (خدمت/Service)", "3"),
 ]
 
 
@@ -170,44 +170,52 @@ def discover_codes(sources: list[tuple[DataFrame, str, str | None]]) -> DataFram
 
 def mapping_worksheet(discovered: DataFrame, mappings: DataFrame, map_type: str, page: int = 1,
                       per_page: int = 20) -> DataFrame:
-    """Discovered codes overlaid with saved mappings, one page of the list.
+    """Discovered codes overlaid with saved mappings, one page of the editing list.
 
-    ``discovered`` has ``code`` (as found) and ``name``.  Saved rows win and
-    keep their spelling; saved-only rows stay; unsaved codes get target ''.
+    ``discovered`` has one column ``code``; codes compare without case and
+    their name defaults to the (lower-cased) code.  Saved rows match without
+    case and trailing spaces, win for their code and keep their spelling;
+    saved-only rows stay; unsaved codes get target ''.  Sorted by lower-cased
+    name, then id, with the total and page count.
     """
-    disc = discovered.groupBy(F.lower(F.col("code")).alias("_k")).agg(F.min("name").alias("_dname"))
+    disc = discovered.filter(F.col("code").isNotNull()).select(F.lower("code").alias("_k")).distinct()
     saved = (
         mappings.filter(F.col("map_type") == map_type)
         .groupBy(loose("source_id").alias("_sk"))
         .agg(F.min_by(F.struct("source_id", "source_name", "target_id"), "source_id").alias("_s"))
     )
-    both = disc.join(saved, disc["_k"] == saved["_sk"], "full_outer")
+    both = disc.join(saved, F.rtrim(disc["_k"]) == saved["_sk"], "full_outer")
     is_saved = F.col("_s").isNotNull()
     rows = both.select(
         F.when(is_saved, F.col("_s.source_id")).otherwise(F.col("_k")).alias("source_id"),
         F.when(is_saved, F.coalesce(F.col("_s.source_name"), F.col("_s.source_id")))
-        .otherwise(F.coalesce(F.col("_dname"), F.col("_k")))
+        .otherwise(F.col("_k"))
         .alias("source_name"),
         F.when(is_saved, F.col("_s.target_id")).otherwise(F.lit("")).alias("target_id"),
         is_saved.alias("saved"),
-    )
+    ).distinct()
     return page_of(rows, [F.lower("source_name"), F.col("source_id")], page, per_page)
 
 
-def seed_default_mappings(mappings: DataFrame, defaults: list[tuple[str, str, str]] = DEFAULT_MAPPINGS) -> DataFrame:
-    """Adds each default whose (map_type, source_id) is absent; never overwrites saved rows."""
+def seed_default_mappings(mappings: DataFrame,
+                          defaults: list[tuple[str, str, str, str]] = DEFAULT_MAPPINGS) -> DataFrame:
+    """Adds each default whose (map_type, source_id) is absent; never overwrites saved rows.
+
+    Pairs compare without case and trailing spaces; seeding twice equals
+    seeding once.
+    """
     spark = mappings.sparkSession
     seeds = spark.createDataFrame(
-        [(t, s, s, v) for t, s, v in defaults],
+        list(defaults),
         "map_type STRING, source_id STRING, source_name STRING, target_id STRING",
     )
     existing = mappings.select(loose("map_type").alias("_t"), loose("source_id").alias("_s")).distinct()
     missing = seeds.join(
-        F.broadcast(existing),
+        bounded_broadcast(existing),
         (loose(seeds["map_type"]) == existing["_t"]) & (loose(seeds["source_id"]) == existing["_s"]),
         "left_anti",
     )
-    return mappings.dropDuplicates(["map_type", "source_id"]).unionByName(missing)
+    return mappings.distinct().unionByName(missing)
 
 
 def merge_mappings(mappings: DataFrame, map_type: str, changes: DataFrame) -> DataFrame:
