@@ -223,9 +223,23 @@ def deliver(outbox: DataFrame, transport_factory: Callable[[], Transport], clock
     if partitions:
         todo = todo.repartition(partitions, "request_key")
     cols = ["request_key", "run_id", "job_id", "entity", "row_key", "idd", "step", "http_method", "path", "body"]
+    _ship_by_value(transport_factory)
     return todo.select(*cols).mapInPandas(_deliver_partition(transport_factory, clock), RESPONSE_SCHEMA)
 
 
+def _ship_by_value(factory: Callable) -> None:
+    """Sends this module and the transport's module to Python workers with the task itself,
+    so delivery works where the package is not installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in {__name__, getattr(factory, "__module__", None)}:
+        module = sys.modules.get(name) if name else None
+        if module is not None and name != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
+
 def request_key(run_id: Column, entity: Column, row_key: Column, idd: Column, step: Column) -> Column:
     """A stable request identity: the same unit version and step in one run is one request."""
     return F.sha2(F.concat_ws("|", run_id.cast("string"), entity, row_key, idd.cast("string"), step), 256)

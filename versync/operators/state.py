@@ -71,7 +71,10 @@ def apply_outcomes(df: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> Data
     latest = answers.groupBy("_ek").agg(
         F.max_by(F.struct("row_key", "outcome", "target_id", "reason"), F.struct("received_at", "response_id")).alias("_a")
     )
-    target = F.col(spec.target_id)
+    from versync.operators.versions import target_value
+
+    target = target_value(df, spec)
+    stored_type = dict(df.dtypes)[spec.target_id]
     known = df.groupBy(ent.alias("_ek")).agg(
         F.max_by(target, F.when(usable_target(target), F.col(spec.version))).alias("_known")
     )
@@ -88,8 +91,8 @@ def apply_outcomes(df: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> Data
         F.when(processed & success, F.col("_a.target_id"))
         .when(processed, F.col("_known"))
         .otherwise(target)
-        .cast(spec.target_type)
     )
+    new_target = F.when(processed, new_target.cast(stored_type)).otherwise(F.col(spec.target_id))
     return rows.select(
         spec.version, status.alias(spec.status), message.alias(spec.message), new_target.alias(spec.target_id)
     )

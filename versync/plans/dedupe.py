@@ -118,3 +118,23 @@ def member_plan_after_dedupe(spark: SparkSession, folder: str) -> DataFrame:
         "person_vid", "action", "target_id", "send_idd", "group_keys",
         F.coalesce("send_is_duplicate", F.lit(False)).alias("send_is_duplicate"),
     )
+
+
+def _member_plan_after_dedupe_sql() -> str:
+    from versync.plans.versions import plan_units_sql
+
+    marks = DEDUPE_MEMBERS_SQL
+    plan = plan_units_sql("membership", "personVId", "memberVId", "memberAid", "person_vid", "INTEGER",
+                          source="marked_members")
+    return f"""
+WITH marks AS ({marks}),
+marked_members AS (
+  SELECT m.* REPLACE (CASE WHEN k.idd IS NOT NULL THEN 'SKIPPED' ELSE m.fetchStatus END AS fetchStatus)
+  FROM membership m LEFT JOIN marks k ON k.idd = m.idd
+),
+units AS ({plan})
+SELECT u.*, EXISTS (SELECT 1 FROM marks k WHERE k.idd = u.send_idd) AS send_is_duplicate FROM units u
+"""
+
+
+MEMBER_PLAN_AFTER_DEDUPE_SQL = _member_plan_after_dedupe_sql()

@@ -120,15 +120,18 @@ def plan_receipt_work_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_units_sql(table: str, entity: str, row_key: str, target: str, unit: str, target_type: str,
-                   target_expr: str | None = None) -> str:
-    """Work units of one table in SQL: the same rules as :func:`versync.operators.versions.plan_work_units`."""
+                   target_expr: str | None = None, source: str | None = None) -> str:
+    """Work units of one table in SQL: the same rules as :func:`versync.operators.versions.plan_work_units`.
+
+    ``source`` names the relation holding the rows when it is not the table itself.
+    """
     floor = _floor_sql(table)
     tgt = target_expr or target
     return f"""
 WITH src AS (
   SELECT *, lower({entity}) AS ek, CAST({tgt} AS {target_type}) AS tv,
          ({floor} IS NULL OR idd >= {floor}) AS visible
-  FROM {table} WHERE {entity} IS NOT NULL
+  FROM {source or table} WHERE {entity} IS NOT NULL
 ),
 g AS (
   SELECT ek,
