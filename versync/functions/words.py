@@ -21,21 +21,32 @@ AND = " و "
 LIMIT = 10**15
 
 
-def _pick(words: list[str], index: Column) -> Column:
-    word = F.element_at(F.array(*[F.lit(w) for w in words]), (index + 1).cast("int"))
-    return F.when(word != "", word)
+def _group_text(n: int) -> str:
+    """Words for 0-999 by the rule of the lists above: hundreds, then tens or 10-19, then ones,
+    non-empty pieces joined by ' و '."""
+    rest = n % 100
+    parts = [HUNDREDS[n // 100]]
+    if 10 <= rest <= 19:
+        parts.append(TEENS[rest - 10])
+    else:
+        parts += [TENS[rest // 10], ONES[rest % 10]]
+    return AND.join(p for p in parts if p)
+
+
+# Words of every three-digit group, generated from the word lists by the rule above.
+GROUP_WORDS = [_group_text(n) for n in range(1000)]
+
+
+def _group_table() -> Column:
+    # One string literal split into an array; constant folding turns it into a single array
+    # literal, which keeps the generated code small enough for whole-stage code generation.
+    return F.split(F.lit("|".join(GROUP_WORDS)), r"\|")
 
 
 def below_thousand(n: Column) -> Column:
-    """Words for 0-999: hundreds, tens or teens, ones, joined by ' و '; NULL for 0."""
-    hundreds = F.floor(n / 100)
-    rest = F.pmod(n, F.lit(100))
-    teen = rest.between(10, 19)
-    tens = F.when(~teen, _pick(TENS, F.floor(rest / 10)))
-    teens = F.when(teen, _pick(TEENS, rest - 10))
-    ones = F.when(~teen, _pick(ONES, F.pmod(rest, F.lit(10))))
-    text = F.concat_ws(AND, _pick(HUNDREDS, hundreds), tens, teens, ones)
-    return F.when(text != "", text)
+    """Words for 0-999; NULL for 0."""
+    word = F.element_at(_group_table(), (n + 1).cast("int"))
+    return F.when(word != "", word)
 
 
 def amount_words(amount: str | Column) -> Column:

@@ -42,6 +42,9 @@ DEFAULT_MAPPINGS = [
 ]
 
 
+_SETTINGS: dict[int, "Settings"] = {}
+
+
 class Settings:
     """Setting values read from the mapping table (``SystemSettings``, ``Defaults``, floors)."""
 
@@ -50,6 +53,14 @@ class Settings:
 
     @classmethod
     def read(cls, mappings: DataFrame) -> "Settings":
+        """Reads the settings rows once per mapping-table plan in a session."""
+        key = mappings.semanticHash()
+        if key not in _SETTINGS:
+            _SETTINGS[key] = cls._read(mappings)
+        return _SETTINGS[key]
+
+    @classmethod
+    def _read(cls, mappings: DataFrame) -> "Settings":
         rows = (
             mappings.filter(F.col("map_type").isin(*SETTING_TYPES))
             .select("map_type", "source_id", "target_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versync.functions.keys import blank, guid, integer_text, loose, present_target
+from versync.functions.keys import blank, guid, integer_text, present_target
 from versync.operators.common import bounded_broadcast
 from versync.operators.delivery import load_target_dimensions
 from versync.operators.mappings import Settings, check_mapping, check_setting, map_codes

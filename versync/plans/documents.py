@@ -6,42 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
-from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_INVOICES
+from versync.model import SERVICES
 from versync.operators import documents as docs
 from versync.operators import resolve
 from versync.operators.delivery import to_requests
 from versync.operators.mappings import Settings, map_codes, setting_int
-from versync.operators.versions import live_rows, plan_work_units, with_send_rows
+from versync.operators.versions import live_rows
 from versync.plans.resolve import (
     VALIDATE_PRODUCTS_SQL,
-    validate_contacts,
-    validate_products,
-    validate_receipts,
-    validate_service_invoices,
-    validate_store_invoices,
+    contact_units,
+    product_units,
+    receipt_units,
+    service_invoice_units,
+    store_invoice_units,
 )
 from versync.sources.tables import Tables, unique_versions
 
 
-def _units(t: Tables, spec) -> DataFrame:
-    df = t[spec.table]
-    floor = Settings.read(t["code_mapping"]).floor(spec.table)
-    return with_send_rows(plan_work_units(df, spec, floor), df, [c for c in df.columns if c != "idd"])
-
-
-def _valid(units: DataFrame, checks: DataFrame, key: str) -> DataFrame:
-    ok = checks.filter(F.col("status").isNull()).select(key)
-    return units.join(ok, key, "left_semi")
+def _passing(units: DataFrame) -> DataFrame:
+    """Units whose every check passed."""
+    return units.filter(F.col("check.status").isNull())
 
 
 def member_documents(t: Tables) -> DataFrame:
     """Member units passing local checks with the mapped gender, city and acquaintance ids attached."""
     settings = Settings.read(t["code_mapping"])
-    units = _valid(_units(t, MEMBERS), validate_contacts(t.spark, t.folder), "person_vid")
-    units = map_codes(units, t["code_mapping"], "Gender", "gender", prefix="_g_", stringify_null=True)
+    units = _passing(contact_units(t))
     units = map_codes(units, t["code_mapping"], "RecognitionMethods", "RecognitionMethods", prefix="_r_")
     return (
-        units.withColumn("gender_id", F.col("_g_int"))
+        units.withColumn("gender_id", F.col("g_int"))
         .withColumn("city_id", F.lit(setting_int(settings.default("DefaultCityID"))).cast("int"))
         .withColumn("acquaintance_id", F.when(F.col("_r_int") != 0, F.col("_r_int")))
     )
@@ -81,11 +74,8 @@ def contact_update_documents(spark: SparkSession, folder: str) -> DataFrame:
 def product_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Product document fields of every service unit that passes its checks and has a known category."""
     t = Tables(spark, folder)
-    m = t["code_mapping"]
-    units = _valid(_units(t, SERVICES), validate_products(spark, folder), "service_vid")
+    units = _passing(product_units(t))
     units = resolve.resolve_categories(units, t["crm_response"]).filter(F.col("category_action") == "existing")
-    units = map_codes(units, m, "ProductType", "type", prefix="_t_", stringify_null=True)
-    units = map_codes(units, m, "ProductUnit", "unitref", prefix="_u_", stringify_null=True)
     code = F.col("code")
     return units.select(
         "service_vid",
@@ -93,8 +83,8 @@ def product_documents(spark: SparkSession, folder: str) -> DataFrame:
         "title",
         F.col("price").cast("bigint").alias("sell_price"),
         F.col("category_id").cast("bigint"),
-        F.col("_t_int").cast("int").alias("type_id"),
-        F.col("_u_int").cast("int").alias("unit_id"),
+        F.col("t_int").cast("int").alias("type_id"),
+        F.col("u_int").cast("int").alias("unit_id"),
         F.when(code.isNotNull() & (code != 0), code.cast("string")).alias("code"),
         F.lit(0).cast("bigint").alias("initial_buy_price"),
         F.lit(0).cast("bigint").alias("end_price"),
@@ -133,7 +123,7 @@ def store_invoice_lines(t: Tables, settings: Settings) -> DataFrame:
     lines = docs.number_lines(docs.price_lines(lines.withColumn("product_unit_id", F.col("_pu_int"))))
     warehouse = setting_int(settings.default("HostWarehouseID"))
     element = docs.invoice_line_item(lines, warehouse)
-    return lines.groupBy(guid("invoiceVID").alias("_ik")).agg(
+    return lines.groupBy(guid("invoiceVID").alias("_items_ik")).agg(
         F.transform(
             F.array_sort(
                 F.collect_list(F.struct(F.col("idd"), element.alias("e"))),
@@ -148,12 +138,9 @@ def store_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The nested store invoice document of every unit that passes every check."""
     t = Tables(spark, folder)
     settings = Settings.read(t["code_mapping"])
-    units = _valid(_units(t, STORE_INVOICES), validate_store_invoices(spark, folder), "invoice_vid")
-    units = resolve.resolve_contact(units, t["membership"], "PersonVID", settings.lookup_key)
-    units = resolve.resolve_bank_account(units, t["code_mapping"], t["crm_response"])
-    units = map_codes(units, t["code_mapping"], "CreatorUser", "CreatorUserVID", prefix="_cu_")
-    units = units.withColumn("owner_id", F.col("_cu_int")).withColumn("additions", docs.adjustment_values(units))
-    units = units.join(store_invoice_lines(t, settings), F.col("invoice_vid") == F.col("_ik"), "left")
+    units = _passing(store_invoice_units(t))
+    units = units.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(units))
+    units = units.join(store_invoice_lines(t, settings), F.col("invoice_vid") == F.col("_items_ik"), "left")
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
     return units.select("invoice_vid", "send_idd", "action", body.alias("body"))
@@ -172,20 +159,14 @@ def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice document built from one flat service invoice row."""
     t = Tables(spark, folder)
     settings = Settings.read(t["code_mapping"])
-    m = t["code_mapping"]
-    units = _valid(_units(t, SERVICE_INVOICES), validate_service_invoices(spark, folder), "unit_id")
-    units = resolve.resolve_contact(units, t["membership"], "personid", settings.lookup_key)
-    units = resolve.resolve_product(units, t["services"], "ProducVtID")
-    units = resolve.resolve_bank_account(units, m, t["crm_response"])
-    units = map_codes(units, m, "CreatorUser", "CreatorUser", prefix="_cu_")
-    units = map_codes(units, m, "ProductUnit", "ProductUnitVID", prefix="_pu_", stringify_null=True)
+    units = _passing(service_invoice_units(t))
     lines = docs.price_lines(
-        units.withColumn("DiscountAmount", F.col("discount")).withColumn("product_unit_id", F.col("_pu_int"))
+        units.withColumn("DiscountAmount", F.col("discount")).withColumn("product_unit_id", F.col("pu_int"))
         .withColumn("Title", F.col("ServiceTitle"))
     ).withColumn("line_no", F.coalesce(F.when(F.col("index") != 0, F.col("index").cast("bigint")), F.lit(1).cast("bigint")))
     warehouse = setting_int(settings.default("HostWarehouseID"))
     lines = lines.withColumn("items", F.array(docs.invoice_line_item(lines, warehouse)))
-    lines = lines.withColumn("owner_id", F.col("_cu_int")).withColumn("additions", docs.adjustment_values(lines, with_amount=False))
+    lines = lines.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(lines, with_amount=False))
     lines = lines.withColumn("Title", F.col("title"))
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
@@ -194,11 +175,7 @@ def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A wallet-charge income document per receipt unit that passes its checks."""
-    t = Tables(spark, folder)
-    settings = Settings.read(t["code_mapping"])
-    units = _valid(_units(t, RECEIPTS), validate_receipts(spark, folder), "receipt_vid")
-    units = resolve.resolve_contact(units, t["membership"], "personid", "personVId")
-    units = resolve.route_receipt_account(units, t["code_mapping"], settings)
+    units = _passing(receipt_units(Tables(spark, folder)))
     units = units.withColumn("account_int", F.trim("account_id").try_cast("int"))
     return units.select("receipt_vid", "send_idd", F.to_json(docs.receipt_document(units)).alias("body"))
 

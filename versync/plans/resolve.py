@@ -228,24 +228,31 @@ FROM routes
 # ------------------------------------------------------------------ validations
 
 
-def _units(t: Tables, spec, cols: list[str]) -> DataFrame:
+def _units(t: Tables, spec, cols: list[str] | None = None) -> DataFrame:
+    """Work units of a table with the columns of their send rows (all columns by default)."""
     floor = Settings.read(t["code_mapping"]).floor(spec.table)
     df = t[spec.table]
     units = plan_work_units(df, spec, floor)
-    return with_send_rows(units, df, cols)
+    return with_send_rows(units, df, cols or [c for c in df.columns if c != "idd"])
 
 
-def validate_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each member unit's first failing local check: gender, then the default city."""
-    t = Tables(spark, folder)
+def contact_units(t: Tables) -> DataFrame:
+    """Member units with their send rows, the mapped gender and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
-    units = _units(t, MEMBERS, ["gender", "Address1"])
+    units = _units(t, MEMBERS)
     units = ops.mapping_status(units, t["code_mapping"], "Gender", "gender", "g_", stringify_null=True)
     city = ops.setting_status(settings, "DefaultCityID")
     needs_city = (F.col("action") == "CREATE") | ~blank("Address1")
-    fail = ops.first_failure([("gender", F.col("g_status")), ("city", F.when(needs_city, city))])
-    return units.select("person_vid", "action", fail.getField("status").alias("status"),
-                        fail.getField("failed_check").alias("failed_check"))
+    return units.withColumn("check", ops.first_failure([("gender", F.col("g_status")), ("city", F.when(needs_city, city))]))
+
+
+def check_columns(units: DataFrame, *keys: str) -> DataFrame:
+    return units.select(*keys, F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"))
+
+
+def validate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member unit's first failing local check: gender, then the default city."""
+    return check_columns(contact_units(Tables(spark, folder)), "person_vid", "action")
 
 
 def _units_sql(spec, target_expr: str | None = None) -> str:
@@ -268,16 +275,20 @@ FROM u
 """
 
 
-def validate_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Each service unit's first failing check: category group, product type, unit."""
-    t = Tables(spark, folder)
-    units = _units(t, SERVICES, ["serviceGroup", "type", "unitref"])
+def product_units(t: Tables) -> DataFrame:
+    """Service units with their send rows, mapped type and unit and the ``check`` result."""
+    units = _units(t, SERVICES)
     units = ops.mapping_status(units, t["code_mapping"], "ProductType", "type", "t_", stringify_null=True)
     units = ops.mapping_status(units, t["code_mapping"], "ProductUnit", "unitref", "u_", stringify_null=True)
     category = F.when(blank("serviceGroup"), F.lit(ops.FAILED))
-    fail = ops.first_failure([("category", category), ("type", F.col("t_status")), ("unit", F.col("u_status"))])
-    return units.select("service_vid", "send_idd", fail.getField("status").alias("status"),
-                        fail.getField("failed_check").alias("failed_check"))
+    return units.withColumn(
+        "check", ops.first_failure([("category", category), ("type", F.col("t_status")), ("unit", F.col("u_status"))])
+    )
+
+
+def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service unit's first failing check: category group, product type, unit."""
+    return check_columns(product_units(Tables(spark, folder)), "service_vid", "send_idd")
 
 
 VALIDATE_PRODUCTS_SQL = f"""
@@ -298,19 +309,21 @@ FROM u
 """
 
 
-def validate_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each receipt unit's first failing check: contact, account, then a missing amount."""
-    t = Tables(spark, folder)
+def receipt_units(t: Tables) -> DataFrame:
+    """Receipt units with their send rows, contact, routed account and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
-    units = _units(t, RECEIPTS, ["personid", "Amount", "modeldaryaft", "BankAccount", "BankName", "ReceiveType"])
+    units = _units(t, RECEIPTS)
     units = ops.resolve_contact(units, t["membership"], "personid", "personVId")
     units = ops.route_receipt_account(units, t["code_mapping"], settings)
     amount = F.when(F.col("Amount").isNull(), F.lit(ops.UNCHANGED))
-    fail = ops.first_failure(
+    return units.withColumn("check", ops.first_failure(
         [("contact", F.col("contact_status")), ("account", F.col("account_status")), ("amount", amount)]
-    )
-    return units.select("receipt_vid", "send_idd", fail.getField("status").alias("status"),
-                        fail.getField("failed_check").alias("failed_check"))
+    ))
+
+
+def validate_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each receipt unit's first failing check: contact, account, then a missing amount."""
+    return check_columns(receipt_units(Tables(spark, folder)), "receipt_vid", "send_idd")
 
 
 _RECEIPT_TARGET = "CASE WHEN regexp_full_match(aID, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(aID) AS BIGINT) END"
@@ -339,8 +352,8 @@ FROM u
 """
 
 
-def invoice_checks(units: DataFrame, t: Tables, settings: Settings, creator_col: str) -> dict[str, DataFrame | object]:
-    """Header checks shared by both invoice kinds; returns the enriched units."""
+def invoice_checks(units: DataFrame, t: Tables, settings: Settings, creator_col: str) -> DataFrame:
+    """Header checks shared by both invoice kinds: organisation, creator and bank account statuses."""
     m = t["code_mapping"]
     units = ops.mapping_status(units, m, "Organization", "OrganizationID", "o_")
     units = ops.mapping_status(units, m, "CreatorUser", creator_col, "cr_")
@@ -348,33 +361,36 @@ def invoice_checks(units: DataFrame, t: Tables, settings: Settings, creator_col:
     return units
 
 
-def validate_store_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store invoice unit's first failing check, headers first, then lines by ascending idd."""
-    t = Tables(spark, folder)
+def store_invoice_units(t: Tables) -> DataFrame:
+    """Store invoice units with their send rows, resolved dependencies and the ``check`` result:
+    header checks first, then the live lines by ascending idd."""
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
-    units = _units(t, STORE_INVOICES, ["invoiceVID", "PersonVID", "OrganizationID", "CreatorUserVID"])
+    units = _units(t, STORE_INVOICES)
     lines = live_rows(unique_versions(t["invoice_item"])).filter(F.col("invoiceVID").isNotNull())
     lines = ops.resolve_product(lines, t["services"])
     lines = ops.mapping_status(lines, m, "ProductUnit", "ProductUnitVID", "pu_", stringify_null=True)
     lines = lines.withColumn("unit_status", F.col("pu_status"))
     line_fail = ops.first_line_failure(lines)
-    has_lines = lines.select(guid("invoiceVID").alias("_hk")).distinct()
-    units = units.join(has_lines, guid("invoiceVID") == F.col("_hk"), "left")
+    units = units.join(line_fail, guid("invoiceVID") == F.col("_ik"), "left")
     units = ops.resolve_contact(units, t["membership"], "PersonVID", settings.lookup_key)
     units = invoice_checks(units, t, settings, "CreatorUserVID")
-    units = units.join(line_fail, guid("invoiceVID") == F.col("_ik"), "left")
-    fail = ops.first_failure([
-        ("items", F.when(F.col("_hk").isNull(), F.lit(ops.FAILED))),
+    header = ops.first_failure([
+        ("items", F.when(F.col("_ik").isNull(), F.lit(ops.FAILED))),
         ("contact", F.col("contact_status")),
         ("organisation", F.col("o_status")),
         ("creator", F.col("cr_status")),
         ("warehouse", ops.setting_status(settings, "HostWarehouseID")),
         ("bank_account", F.col("bank_status")),
     ])
-    fail = F.coalesce(F.when(fail.getField("status").isNotNull(), fail), F.col("_line_fail"), fail)
-    return units.select("invoice_vid", "send_idd", fail.getField("status").alias("status"),
-                        fail.getField("failed_check").alias("failed_check"))
+    return units.withColumn(
+        "check", F.coalesce(F.when(header.getField("status").isNotNull(), header), F.col("_line_fail"), header)
+    )
+
+
+def validate_store_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store invoice unit's first failing check, headers first, then lines by ascending idd."""
+    return check_columns(store_invoice_units(Tables(spark, folder)), "invoice_vid", "send_idd")
 
 
 def _header_checks_sql(alias: str, person: str, creator: str) -> str:
@@ -430,17 +446,16 @@ FROM u
 """
 
 
-def validate_service_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each service invoice unit's first failing check in the source's order."""
-    t = Tables(spark, folder)
+def service_invoice_units(t: Tables) -> DataFrame:
+    """Service invoice units with their send rows, resolved dependencies and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
-    units = _units(t, SERVICE_INVOICES, ["personid", "ProducVtID", "OrganizationID", "CreatorUser", "ProductUnitVID"])
+    units = _units(t, SERVICE_INVOICES)
     units = ops.resolve_contact(units, t["membership"], "personid", settings.lookup_key)
     units = ops.resolve_product(units, t["services"], "ProducVtID")
     units = invoice_checks(units, t, settings, "CreatorUser")
     units = ops.mapping_status(units, m, "ProductUnit", "ProductUnitVID", "pu_", stringify_null=True)
-    fail = ops.first_failure([
+    return units.withColumn("check", ops.first_failure([
         ("contact", F.col("contact_status")),
         ("product", F.col("product_status")),
         ("organisation", F.col("o_status")),
@@ -448,9 +463,12 @@ def validate_service_invoices(spark: SparkSession, folder: str) -> DataFrame:
         ("unit", F.col("pu_status")),
         ("warehouse", ops.setting_status(settings, "HostWarehouseID")),
         ("bank_account", F.col("bank_status")),
-    ])
-    return units.select("unit_id", "send_idd", fail.getField("status").alias("status"),
-                        fail.getField("failed_check").alias("failed_check"))
+    ]))
+
+
+def validate_service_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service invoice unit's first failing check in the source's order."""
+    return check_columns(service_invoice_units(Tables(spark, folder)), "unit_id", "send_idd")
 
 
 VALIDATE_SERVICE_INVOICES_SQL = f"""

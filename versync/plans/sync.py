@@ -24,11 +24,9 @@ from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_I
 from versync.operators import deals as deal_ops
 from versync.operators import delivery as dlv
 from versync.operators import reports, state
-from versync.operators.mappings import Settings
 from versync.plans import documents as docs
 from versync.plans import resolve as checks
 from versync.sources.tables import Tables, unique_versions
-from versync.operators.versions import live_rows
 
 RUN_CLOCK = dt.datetime(2027, 1, 1, 0, 0)
 
@@ -124,16 +122,15 @@ def sync_contacts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFram
     created = creates.select("send_idd", "action", F.to_json(docs.docs.contact_create_document(creates)).alias("body"))
     updates = docs.contact_update_documents(spark, folder).filter(F.col("step") == "update").select(
         "send_idd", F.lit("UPDATE").alias("action"), "body")
-    return _sync(spark, folder, MEMBERS, checks.validate_contacts(spark, folder).join(
-        docs._units(t, MEMBERS).select("person_vid", "send_idd"), "person_vid"), created.unionByName(updates),
-        "sync_contacts", run_id)
+    checked = checks.check_columns(checks.contact_units(t), "person_vid", "send_idd")
+    return _sync(spark, folder, MEMBERS, checked, created.unionByName(updates), "sync_contacts", run_id)
 
 
 def sync_products(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Service units to products, with updates answered 404 sent again as creates."""
     t = Tables(spark, folder)
     pd_ = docs.product_documents(spark, folder)
-    units = docs._units(t, SERVICES).select("service_vid", "send_idd")
+    units = checks._units(t, SERVICES, ["serviceVid"]).select("service_vid", "send_idd")
     body = F.to_json(F.struct(
         F.col("title"), F.col("category_id").alias("categoryID"), F.col("type_id").alias("type"),
         F.col("unit_id").alias("unitID"), F.col("sell_price").alias("sellPrice"), F.col("code").alias("abbreviationCode"),

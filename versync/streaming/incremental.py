@@ -28,10 +28,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-
-
 class StreamState:
     """Versioned Parquet folders under one state folder: ``<name>/v<batch>`` plus commit markers."""
 
