@@ -105,3 +105,20 @@ def test_export_csv_has_bom_header_and_order(spark, scratch_dir):
     assert '"q""x"' in lines[1] and '"a,b"' in lines[2]
     empty = export_by_status(df.filter("false"), "SKIPPED", os.path.join(scratch_dir, "none.csv"))
     assert open(empty, "rb").read().decode("utf-8") == BOM
+
+
+def test_repair_and_dedup_jobs_write_state(spark, sf001, scratch_dir):
+    from versync.plans.dedupe import run_deduplication
+    from versync.plans.state import repair
+
+    n = repair(spark, sf001, "invoice_hed", "retry_failed", os.path.join(scratch_dir, "retry"))
+    table = spark.read.parquet(os.path.join(scratch_dir, "retry", "invoice_hed.parquet"))
+    assert n > 0
+    assert table.filter(F.upper(F.rtrim("fetchStatus")) == "FAILED").count() == 0
+    # Running the repair again on the repaired table changes nothing.
+    again = repair(spark, os.path.join(scratch_dir, "retry"), "invoice_hed", "retry_failed", os.path.join(scratch_dir, "retry2"))
+    assert again == 0
+    counts = run_deduplication(spark, sf001, os.path.join(scratch_dir, "dedupe"))
+    log = spark.read.parquet(os.path.join(scratch_dir, "dedupe", "sync_log"))
+    assert counts["total"] == counts["phone"] + counts["national_code"] > 0
+    assert [r.status for r in log.orderBy(F.col("id").desc()).limit(2).collect()] == ["SUCCESS", "STARTED"]

@@ -138,3 +138,38 @@ SELECT u.*, EXISTS (SELECT 1 FROM marks k WHERE k.idd = u.send_idd) AS send_is_d
 
 
 MEMBER_PLAN_AFTER_DEDUPE_SQL = _member_plan_after_dedupe_sql()
+
+
+def run_deduplication(spark: SparkSession, folder: str, out_dir: str) -> dict[str, int]:
+    """The de-duplication job with its side effects: marks written back, run log appended.
+
+    Writes the marked rows to ``<out_dir>/marks``, the membership table with
+    the marks applied to ``<out_dir>/membership`` and the run log with a
+    STARTED and a SUCCESS row to ``<out_dir>/sync_log``.  Returns the count
+    of each pass and their sum.
+    """
+    import datetime as dt
+
+    from versync.operators.state import apply_changes
+    from versync.sources.sinks import run_log_rows
+
+    started = dt.datetime.now(dt.timezone.utc)
+    t = Tables(spark, folder)
+    marks = ops.dedupe_members(t["membership"], _activity(t))
+    marks.write.mode("errorifexists").parquet(f"{out_dir}/marks")
+    stored = spark.read.parquet(f"{out_dir}/marks")
+    apply_changes(t["membership"], stored.select("idd", "fetchStatus", "fetchMessage")).write.mode(
+        "errorifexists").parquet(f"{out_dir}/membership")
+    counts = stored.groupBy().agg(
+        F.count_if(F.col("pass") == "phone").alias("phone"),
+        F.count_if(F.col("pass") == "national_code").alias("national_code"),
+    ).first()
+    phone, national = int(counts["phone"]), int(counts["national_code"])
+    summary = spark.createDataFrame(
+        [("deduplicate_members", "SUCCESS", f"Marked {phone + national} duplicates",
+          f'{{"phone": {phone}, "national_code": {national}, "total": {phone + national}}}')],
+        "job_id STRING, status STRING, message STRING, details STRING",
+    )
+    run_log_rows(t["sync_log"], summary, started, dt.datetime.now(dt.timezone.utc)).write.mode(
+        "errorifexists").parquet(f"{out_dir}/sync_log")
+    return {"phone": phone, "national_code": national, "total": phone + national}

@@ -92,3 +92,23 @@ def write_sync_state(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def repair(spark: SparkSession, folder: str, table: str, action: str, out_dir: str,
+           keys: DataFrame | None = None) -> int:
+    """Runs one manual repair on a source table and writes the table's next state.
+
+    ``action`` is ``retry_failed`` or ``ignore_skipped``; ``keys`` (one column
+    ``key``) limits it to those row keys.  The changed rows go to
+    ``<out_dir>/changes`` and the whole updated table to
+    ``<out_dir>/<table>.parquet``, so the output folder can feed the next job;
+    the number of changed rows is returned.
+    """
+    from versync.sources.sinks import write_state
+
+    spec = SOURCE_SPECS[table]
+    df = Tables(spark, folder)[table]
+    transition = {"retry_failed": ops.retry_failed, "ignore_skipped": ops.ignore_skipped}[action]
+    changed = write_state(transition(df, spec, keys), f"{out_dir}/changes")
+    ops.apply_changes(df, spark.read.parquet(f"{out_dir}/changes")).write.mode("errorifexists").parquet(f"{out_dir}/{table}.parquet")
+    return changed

@@ -119,3 +119,23 @@ def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
             ).select(F.lit(table).alias("table"), "*")
         )
     return reduce(DataFrame.unionByName, reports)
+
+
+def read_source(spark: SparkSession, table: str, location: str, partitions: int = 64,
+                properties: dict[str, str] | None = None) -> DataFrame:
+    """Scans a source table from a folder of Parquet snapshots or from a database over JDBC.
+
+    A ``jdbc:`` location reads ``table`` in ``partitions`` parallel slices of
+    the identity column ``idd``, with bounds taken from the table itself, so
+    no single connection reads the whole table.  Anything else is a folder.
+    """
+    if not location.startswith("jdbc:"):
+        return read_table(spark, location, table)
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(location, f"(SELECT MIN(idd) AS lo, MAX(idd) AS hi FROM {table}) b", properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(location, table, properties=props)
+    return spark.read.jdbc(
+        location, table, column="idd", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+        numPartitions=partitions, properties=props,
+    )
