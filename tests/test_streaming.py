@@ -32,7 +32,8 @@ def test_replayed_batch_adds_nothing(spark, sf001, scratch_dir):
     handle(rows, 0)
     handle(rows, 0)
     handle(rows, 1)
-    assert rows_of_spark(state.read("units", inc.UNIT_SCHEMA)) == rows_of_spark(plan_work_units(rows, MEMBERS))
+    units = inc._read_all(spark, os.path.join(scratch_dir, "state", "units"), inc.UNIT_SCHEMA)
+    assert rows_of_spark(units) == rows_of_spark(plan_work_units(rows, MEMBERS))
 
 
 def test_deal_link_stream_pairs_equal_batch(spark, sf001, scratch_dir):

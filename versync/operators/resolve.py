@@ -85,12 +85,14 @@ def attach_items(headers: DataFrame, live_lines: DataFrame) -> DataFrame:
     """Nests each header's live line ``idd`` list under it (joined on invoiceVID ignoring case).
 
     Adds ``item_idds`` (ascending, empty when none), ``line_count`` and
-    ``items_status`` (FAILED without lines).
+    ``items_status`` (FAILED without lines).  A line delivered twice shares
+    its ``idd``, so collecting a set folds repeats inside the same
+    aggregation, with no separate de-duplication shuffle.
     """
     per_invoice = (
         live_lines.filter(F.col("invoiceVID").isNotNull())
         .groupBy(guid("invoiceVID").alias("_ik"))
-        .agg(F.array_sort(F.collect_list("idd")).alias("_idds"))
+        .agg(F.array_sort(F.collect_set("idd")).alias("_idds"))
     )
     out = headers.join(per_invoice, guid("invoiceVID") == F.col("_ik"), "left")
     idds = F.coalesce(F.col("_idds"), F.array().cast("array<bigint>"))

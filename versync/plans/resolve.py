@@ -108,7 +108,7 @@ FROM (SELECT DISTINCT * FROM invoice_item) i LEFT JOIN newest_service s ON lower
 def attach_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each store invoice header with its live line idds; a header without lines fails."""
     t = Tables(spark, folder)
-    out = ops.attach_items(t["invoice_hed"], live_rows(unique_versions(t["invoice_item"])))
+    out = ops.attach_items(t["invoice_hed"], live_rows(t["invoice_item"]))
     return out.select(
         "idd", F.lower("invoiceVID").alias("invoice_vid"), "item_idds", "line_count",
         F.col("items_status").alias("status"),
@@ -367,7 +367,8 @@ def store_invoice_units(t: Tables) -> DataFrame:
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
     units = _units(t, STORE_INVOICES)
-    lines = live_rows(unique_versions(t["invoice_item"])).filter(F.col("invoiceVID").isNotNull())
+    # Repeated line rows are harmless here: only the first failing line per invoice is kept.
+    lines = live_rows(t["invoice_item"]).filter(F.col("invoiceVID").isNotNull())
     lines = ops.resolve_product(lines, t["services"])
     lines = ops.mapping_status(lines, m, "ProductUnit", "ProductUnitVID", "pu_", stringify_null=True)
     lines = lines.withColumn("unit_status", F.col("pu_status"))

@@ -12,7 +12,6 @@ to be written as the table's next state.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -168,50 +167,56 @@ def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFram
 def sync_all(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplication, then contacts, products, store invoices, service invoices and receipts.
 
-    Each stage runs against the tables as the earlier stages left them: the
-    changed rows of a stage are laid over its table and written to a fresh
-    folder (under the session's checkpoint folder) that the next stages read.
-    Returns the changed rows of every stage, labelled by table.
+    Each stage runs against the tables as the earlier stages left them: a
+    stage's changed rows are laid over its table and written as a new table
+    in a run folder (under the session's checkpoint folder), and the run
+    folder's manifest points the later stages at it.  Tables no stage
+    changes are read where they are.  Returns the changed rows of every
+    stage, labelled by table.
     """
     from versync.operators.dedupe import dedupe_members, invoice_activity
     from versync.sources.sinks import stage_folder
+    from versync.sources.tables import write_manifest
 
     work = stage_folder(spark, "sync-all")
-    t = Tables(spark, folder)
-    names = ["services", "invoice_hed", "invoice_item", "service_invoice", "receipt", "code_mapping",
-             "deal_trigger_product", "invoice_deal_link", "crm_response", "sync_log", "membership"]
-    for name in names:
-        t[name].write.mode("overwrite").parquet(f"{work}/{name}.parquet")
+    source = Tables(spark, folder)
+    names = ["membership", "services", "invoice_hed", "invoice_item", "service_invoice", "receipt", "code_mapping",
+             "deal_trigger_product", "invoice_deal_link", "crm_response", "sync_log"]
+    paths = {name: source.path(name) for name in names}
+    write_manifest(spark, work, paths)
+    t = Tables(spark, work)
     marks = dedupe_members(t["membership"], invoice_activity(t["invoice_hed"], t["service_invoice"]))
-    outputs = [marks.select(F.lit("membership").alias("table"), "idd", "fetchStatus", "fetchMessage",
-                            F.lit(None).cast("bigint").alias("target_id"))]
-    _lay_over(spark, work, "membership", marks.select("idd", "fetchStatus", "fetchMessage"))
+    outputs = [_lay_over(spark, work, paths, "membership", "dedupe", marks.select("idd", "fetchStatus", "fetchMessage"))
+               .select(F.lit("membership").alias("table"), "idd", "fetchStatus", "fetchMessage",
+                       F.lit(None).cast("bigint").alias("target_id"))]
     stages: list[tuple[str, EntitySpec, Callable]] = [
         ("membership", MEMBERS, sync_contacts), ("services", SERVICES, sync_products),
         ("invoice_hed", STORE_INVOICES, sync_store_invoices), ("service_invoice", SERVICE_INVOICES, sync_service_invoices),
         ("receipt", RECEIPTS, sync_receipts),
     ]
     for table, spec, job in stages:
-        changed = job(spark, work)
-        _lay_over(spark, work, table, changed)
-        outputs.append(spark.read.parquet(f"{work}/_changes_{table}.parquet").select(
+        changed = _lay_over(spark, work, paths, table, job.__name__, job(spark, work))
+        outputs.append(changed.select(
             F.lit(table).alias("table"), "idd", F.col(spec.status).alias("fetchStatus"),
             F.col(spec.message).alias("fetchMessage"), F.col(spec.target_id).cast("bigint").alias("target_id")))
     return reduce(DataFrame.unionByName, outputs)
 
 
-def _lay_over(spark: SparkSession, work: str, table: str, changes: DataFrame) -> None:
-    """Writes the changes, then the table with them applied, as the version the next stages read.
+def _lay_over(spark: SparkSession, work: str, paths: dict[str, str], table: str, stage: str,
+              changes: DataFrame) -> DataFrame:
+    """Writes a stage's changes and the table with them applied; points the manifest at the new table.
 
-    The applied table is first written under a new name, then copied over
-    the stage folder's table, so no write overwrites a path it reads.
+    Returns the stored changes, read back from where they were written.
     """
-    changes.write.mode("overwrite").parquet(f"{work}/_changes_{table}.parquet")
-    stored = spark.read.parquet(f"{work}/_changes_{table}.parquet")
-    current = spark.read.parquet(f"{work}/{table}.parquet")
-    version = f"{work}/_{table}-{uuid.uuid4().hex[:8]}.parquet"
-    state.apply_changes(current, stored).write.mode("overwrite").parquet(version)
-    spark.read.parquet(version).write.mode("overwrite").parquet(f"{work}/{table}.parquet")
+    from versync.sources.tables import write_manifest
+
+    changes.write.mode("errorifexists").parquet(f"{work}/{stage}-changes.parquet")
+    stored = spark.read.parquet(f"{work}/{stage}-changes.parquet")
+    current = Tables(spark, work)[table]
+    state.apply_changes(current, stored).write.mode("errorifexists").parquet(f"{work}/{stage}-{table}.parquet")
+    paths[table] = f"{work}/{stage}-{table}.parquet"
+    write_manifest(spark, work, paths)
+    return stored
 
 
 def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:

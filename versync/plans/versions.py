@@ -22,8 +22,12 @@ _EXACT_PENDING = "(fetchStatus IS NULL OR fetchStatus = 'SKIPPED')"
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest row of each store invoice line key, whatever its status."""
-    items = unique_versions(Tables(spark, folder)["invoice_item"])
+    """Newest row of each store invoice line key, whatever its status.
+
+    Repeated rows need no separate pass: copies share their ``idd`` and the
+    newest-row aggregation picks one of them.
+    """
+    items = Tables(spark, folder)["invoice_item"]
     out = ops.latest_version(items, "itemVID", ["fetchStatus"], key_name="item_vid")
     return out.select("item_vid", "idd", "fetchStatus")
 

@@ -29,17 +29,64 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+# A folder may hold a manifest naming where each table lives ("name<TAB>path"
+# per line).  Multi-stage jobs use it to point later stages at rewritten
+# tables while unchanged tables stay where they are, never copied.
+MANIFEST = "_tables.tsv"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
+    fs, p = _filesystem(spark, f"{folder.rstrip('/')}/{MANIFEST}")
+    if not fs.exists(p):
+        return {}
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    pairs = (line.split("\t", 1) for line in text.splitlines() if "\t" in line)
+    return {name: path for name, path in pairs}
+
+
+def write_manifest(spark: SparkSession, folder: str, paths: dict[str, str]) -> None:
+    """Writes (replaces) the manifest of a folder."""
+    fs, p = _filesystem(spark, f"{folder.rstrip('/')}/{MANIFEST}")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray("".join(f"{k}\t{v}\n" for k, v in sorted(paths.items())), "utf-8"))
+    finally:
+        out.close()
+
+
 class Tables:
-    """Lazily opened tables of one folder: ``Tables(spark, folder)["membership"]``."""
+    """Lazily opened tables of one folder: ``Tables(spark, folder)["membership"]``.
+
+    A manifest in the folder, when present, names the location of each table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] | None = None
+
+    def path(self, name: str) -> str:
+        if self._paths is None:
+            self._paths = read_manifest(self.spark, self.folder)
+        return self._paths.get(name, table_path(self.folder, name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(SCHEMAS[name])
+            self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
 

@@ -2,17 +2,18 @@
 
 Source row versions (or target answers) arrive as an append-only stream.
 Each micro-batch is handled in ``foreachBatch`` against state stored in
-Parquet folders: the batch's rows are appended to the stored rows (rows
-already stored are skipped, so a replayed batch adds nothing), and the
-results are recomputed only for the entities the batch touched.  A batch
-marker is written last, so a batch that died half-way is simply redone.
+Parquet folders hash-partitioned on the entity key: the batch's rows are
+appended to the stored rows (rows already stored are skipped, so a replayed
+batch adds nothing), and the results are recomputed only for the entities
+the batch touched, rewriting only their buckets.  A batch marker is written
+last, so a batch that died half-way is simply redone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
@@ -29,7 +30,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class StreamState:
-    """Versioned Parquet folders under one state folder: ``<name>/v<batch>`` plus commit markers."""
+    """The state folder of one streaming job: stored tables plus one commit marker per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,55 +42,86 @@ class StreamState:
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch BIGINT").write.mode("overwrite").parquet(f"{self.root}/_commits/{batch_id}")
 
-    def latest(self, name: str) -> str | None:
-        base = f"{self.root}/{name}"
-        if not _exists(self.spark, base):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(base)
-        versions = []
-        for st in p.getFileSystem(conf).listStatus(p):
-            n = st.getPath().getName()
-            if n.startswith("v") and n[1:].isdigit() and _exists(self.spark, f"{base}/{n}/_SUCCESS"):
-                versions.append(int(n[1:]))
-        return f"{base}/v{max(versions)}" if versions else None
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        path = self.latest(name)
-        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+UNIT_SCHEMA = "person_vid STRING, action STRING, target_id INT, send_idd BIGINT, group_keys ARRAY<STRING>"
+LINK_SCHEMA = "source_invoice_vid STRING, source_item_pk STRING, deal_id INT, created_on TIMESTAMP"
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v{batch_id}")
+# Stored state is hash-partitioned on the entity key: a micro-batch reads and
+# rewrites only the buckets its rows fall in, so its cost follows the batch,
+# not the whole history.  Raise the count with the size of the history.
+BUCKETS = 32
+BUCKET = "_bucket"
 
 
-UNIT_SCHEMA = "person_vid STRING, action STRING, target_id INT, send_idd BIGINT, group_keys ARRAY<STRING>"
+def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _touched(df: DataFrame) -> list[int]:
+    # At most ``BUCKETS`` small integers reach the driver.
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]) -> DataFrame:
+    full = f"{schema}, {BUCKET} INT"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).filter(F.col(BUCKET).isin(buckets))
+
 
+def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replaces the written buckets of ``df`` and leaves the others (dynamic partition overwrite).
 
-def member_unit_batch(state: StreamState, floor: int | None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` handler that keeps the member work-unit table up to date."""
+    ``df`` reads the same folder, so it is first cut from its lineage with a
+    reliable checkpoint in the session's checkpoint folder.
+    """
+    staged = df.checkpoint(eager=True)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` handler that keeps the member work-unit table up to date.
+
+    New versions are appended to the stored versions (rows already stored
+    are skipped, so a replayed batch adds nothing); the units of the persons
+    the batch touched are planned again from their stored versions and
+    replace those persons' units.
+    """
     schema = SCHEMAS["membership"]
+    versions_path, units_path = f"{state.root}/versions", f"{state.root}/units"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        stored = state.read("versions", schema)
-        fresh = batch.dropDuplicates(["idd"]).join(stored.select("idd"), "idd", "left_anti")
-        versions = stored.unionByName(fresh)
-        state.write("versions", versions, batch_id)
-        versions = state.read("versions", schema)
-        touched = fresh.filter(F.col("personVId").isNotNull()).select(guid("personVId").alias("person_vid")).distinct()
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["idd"]).withColumn(BUCKET, bucket_of(guid("personVId"), buckets))
+        touched = _touched(fresh)
+        if not touched:
+            state.commit(batch_id)
+            return
+        stored = _read_buckets(spark, versions_path, schema, touched)
+        new = fresh.join(stored.select("idd"), "idd", "left_anti")
+        new.write.mode("append").partitionBy(BUCKET).parquet(versions_path)
+        versions = _read_buckets(spark, versions_path, schema, touched)
+        persons = fresh.filter(F.col("personVId").isNotNull()).select(guid("personVId").alias("person_vid")).distinct()
         replanned = plan_work_units(
-            versions.join(touched, guid("personVId") == F.col("person_vid"), "left_semi"), MEMBERS, floor
-        )
-        units = state.read("units", UNIT_SCHEMA)
-        kept = units.join(touched, "person_vid", "left_anti")
-        state.write("units", kept.unionByName(replanned), batch_id)
+            versions.join(persons, guid("personVId") == F.col("person_vid"), "left_semi"), MEMBERS, floor
+        ).withColumn(BUCKET, bucket_of(F.col("person_vid"), buckets))
+        current = _read_buckets(spark, units_path, UNIT_SCHEMA, touched)
+        kept = current.join(persons, "person_vid", "left_anti")
+        _overwrite_buckets(kept.unionByName(replanned), units_path)
         state.commit(batch_id)
 
     return handle
 
 
+def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, {BUCKET} INT").parquet(path).drop(BUCKET)
+
+
 def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                         floor: int | None, files_per_trigger: int = 1) -> DataFrame:
     """Plans member work units from a stream of membership files until the stream is drained."""
@@ -102,25 +134,30 @@ def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, ch
         .start()
     )
     query.awaitTermination()
-    return state.read("units", UNIT_SCHEMA)
+    return _read_all(spark, f"{state.root}/units", UNIT_SCHEMA)
 
 
-LINK_SCHEMA = "source_invoice_vid STRING, source_item_pk STRING, deal_id INT, created_on TIMESTAMP"
-
+def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame,
+                    buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` handler that appends each new (invoice, line) deal pair once.
 
-def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` handler that appends each new (invoice, line) deal pair once."""
+    A pair already in the ledger or written by an earlier batch is skipped;
+    written pairs are never changed by later answers.
+    """
+    links_path = f"{state.root}/links"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        links = deal_ops.deal_links(deal_ops.deal_answers(batch), lines)
-        written = state.read("links", LINK_SCHEMA)
-        known = ledger.select("source_invoice_vid", "source_item_pk").unionByName(
-            written.select("source_invoice_vid", "source_item_pk")
-        )
-        new = deal_ops.record_deal_links(links, known)
-        state.write("links", written.unionByName(new), batch_id)
+        spark = batch.sparkSession
+        links = deal_ops.deal_links(deal_ops.deal_answers(batch), lines).withColumn(
+            BUCKET, bucket_of(F.concat_ws("|", "source_invoice_vid", "source_item_pk"), buckets))
+        touched = _touched(links)
+        if touched:
+            written = _read_buckets(spark, links_path, LINK_SCHEMA, touched)
+            known = ledger.select("source_invoice_vid", "source_item_pk").unionByName(
+                written.select("source_invoice_vid", "source_item_pk"))
+            deal_ops.record_deal_links(links, known).write.mode("append").partitionBy(BUCKET).parquet(links_path)
         state.commit(batch_id)
 
     return handle
@@ -138,7 +175,7 @@ def stream_deal_links(spark: SparkSession, source_dir: str, lines: DataFrame, le
         .start()
     )
     query.awaitTermination()
-    return state.read("links", LINK_SCHEMA)
+    return _read_all(spark, f"{state.root}/links", LINK_SCHEMA)
 
 
 def split_for_stream(df: DataFrame, folder: str, parts: int, order: str = "idd") -> str:
