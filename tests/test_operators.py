@@ -122,3 +122,38 @@ def test_repair_and_dedup_jobs_write_state(spark, sf001, scratch_dir):
     log = spark.read.parquet(os.path.join(scratch_dir, "dedupe", "sync_log"))
     assert counts["total"] == counts["phone"] + counts["national_code"] > 0
     assert [r.status for r in log.orderBy(F.col("id").desc()).limit(2).collect()] == ["SUCCESS", "STARTED"]
+
+
+class CountingTransport:
+    """Answers every request with a made-up id and counts what it sent (test only)."""
+
+    def send(self, method, path, body):
+        return 201, json.dumps({"id": 7})
+
+
+def test_stored_delivery_resumes_without_resending(spark, scratch_dir):
+    outbox = spark.createDataFrame(
+        [(f"k{i}", 1, "j", "receipt", f"r{i}", i, "create", "POST", "/x", "{}") for i in range(6)],
+        "request_key STRING, run_id BIGINT, job_id STRING, entity STRING, row_key STRING, idd BIGINT, step STRING, "
+        "http_method STRING, path STRING, body STRING",
+    )
+    path = os.path.join(scratch_dir, "answers")
+    first = delivery.deliver_and_store(outbox.filter("idd < 3"), CountingTransport, lambda: None, path)
+    assert first.count() == 3
+    second = delivery.deliver_and_store(outbox, CountingTransport, lambda: None, path)
+    assert second.count() == 6
+    assert second.select("request_key").distinct().count() == 6
+
+
+def test_conformed_snapshot_is_idempotent(spark, sf001, scratch_dir):
+    from oracle import rows_of_spark
+    from versync.sources.tables import Tables, conform, write_conformed
+
+    out = os.path.join(scratch_dir, "conformed")
+    write_conformed(spark, sf001, out, ("receipt", "invoice_item"))
+    receipts = spark.read.parquet(os.path.join(out, "receipt.parquet"))
+    assert dict(receipts.dtypes)["aID"] == "int"
+    assert rows_of_spark(conform(receipts, "receipt")) == rows_of_spark(receipts)
+    items = spark.read.parquet(os.path.join(out, "invoice_item.parquet"))
+    assert items.count() == items.select("idd").distinct().count()
+    assert Tables(spark, sf001)["invoice_item"].count() >= items.count()

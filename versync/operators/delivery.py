@@ -240,6 +240,26 @@ def _ship_by_value(factory: Callable) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+def deliver_and_store(outbox: DataFrame, transport_factory: Callable[[], Transport], clock: Callable[[], Any],
+                      answers_path: str, partitions: int | None = None) -> DataFrame:
+    """Sends what has no stored answer yet, appends the answers to ``answers_path`` and reads them back.
+
+    Answers are written before anything reads them, so recomputing a later
+    stage never sends a request again; rerunning the call after a stop sends
+    only the requests still unanswered.  Speculative execution must be off:
+    a speculative copy of a delivery task would send its requests twice.
+    """
+    spark = outbox.sparkSession
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("turn spark.speculation off before delivering requests")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(answers_path)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    answered = spark.read.schema(RESPONSE_SCHEMA).parquet(answers_path) if exists else None
+    deliver(outbox, transport_factory, clock, answered, partitions).write.mode("append").parquet(answers_path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(answers_path)
+
+
 def request_key(run_id: Column, entity: Column, row_key: Column, idd: Column, step: Column) -> Column:
     """A stable request identity: the same unit version and step in one run is one request."""
     return F.sha2(F.concat_ws("|", run_id.cast("string"), entity, row_key, idd.cast("string"), step), 256)

@@ -186,3 +186,20 @@ def read_source(spark: SparkSession, table: str, location: str, partitions: int
         location, table, column="idd", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
         numPartitions=partitions, properties=props,
     )
+
+
+def write_conformed(spark: SparkSession, folder: str, out_dir: str,
+                    tables: tuple[str, ...] = SOURCE_TABLES) -> dict[str, str]:
+    """Writes a conformed snapshot of each source table to ``<out_dir>/<table>.parquet``.
+
+    Repeated deliveries are dropped (one row per ``idd``).  Returns the
+    written paths.  The snapshots carry conformed types (``receipt.aID`` is an
+    integer), so read them with their own schema (``spark.read.parquet``).
+    """
+    source = Tables(spark, folder)
+    written = {}
+    for name in tables:
+        path = table_path(out_dir, name)
+        conform(unique_versions(source[name]), name).write.mode("errorifexists").parquet(path)
+        written[name] = path
+    return written
