@@ -61,3 +61,16 @@ def page_of(rows: DataFrame, order: list[Column], page: int, per_page: int,
     if pages_name:
         out = out.withColumn(pages_name, pages(F.col(total_name), per_page))
     return out
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` as a reliable checkpoint in the session's checkpoint folder.
+
+    Later stages that use ``df`` more than once read the written copy instead
+    of recomputing (and rescanning) its whole plan, and a lost executor costs
+    only the work after the checkpoint.  Without a checkpoint folder the
+    DataFrame is returned as it is.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)

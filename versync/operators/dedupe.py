@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
+from versync.operators.common import cut_lineage
 
 PHONE = "MobilePhoneNumber1"
 NATIONAL_CODE = "CodeMelli"
@@ -22,7 +23,6 @@ MESSAGES = {
     "phone": "Skipped: Marked as a duplicate. A different record with the same phone number has more recent invoice activity.",
     "national_code": "Skipped: Marked as a duplicate. A different record with the same national code has more recent invoice activity.",
 }
-PASSES = (("phone", PHONE), ("national_code", NATIONAL_CODE))
 
 
 def invoice_activity(store_headers: DataFrame, service_invoices: DataFrame) -> DataFrame:
@@ -65,6 +65,27 @@ def last_activity(members: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def member_rows(members: DataFrame, latest: DataFrame) -> DataFrame:
+    """The narrow member columns de-duplication reads, each row with its latest activity."""
+    return members.select(
+        "idd", "memberVId", guid("memberVId").alias("_member"), "fetchStatus", PHONE, NATIONAL_CODE
+    ).join(latest, "_member", "left")
+
+
+def _losing_rows(rows: DataFrame, match_col: str, exclude: DataFrame | None = None) -> DataFrame:
+    """The ``idd`` of every row that shares a ``memberVId`` with a loser of one pass."""
+    match = F.rtrim(F.col(match_col))
+    candidates = rows.filter(F.col("fetchStatus").isNull() & match.isNotNull() & (match != ""))
+    if exclude is not None:
+        candidates = candidates.join(exclude, "idd", "left_anti")
+    candidates = candidates.withColumn("_match", match)
+    rank_key = F.struct(F.col("last_activity").isNotNull(), F.col("last_activity"), F.col("idd"))
+    winners = candidates.groupBy("_match").agg(F.max(rank_key).getField("idd").alias("idd"))
+    losers = candidates.join(winners, "idd", "left_anti")
+    loser_keys = losers.filter(F.col("_member").isNotNull()).select("_member").distinct()
+    return rows.join(loser_keys, "_member", "left_semi").select("idd")
+
+
 def mark_duplicates(members: DataFrame, latest: DataFrame, match_col: str) -> DataFrame:
     """One de-duplication pass: the ``idd`` of every member row that loses.
 
@@ -74,17 +95,7 @@ def mark_duplicates(members: DataFrame, latest: DataFrame, match_col: str) -> Da
     loser's ``memberVId`` is marked.  ``latest`` comes from
     :func:`activity_by_member`.
     """
-    match = F.rtrim(F.col(match_col))
-    candidates = (
-        members.filter(F.col("fetchStatus").isNull() & match.isNotNull() & (match != ""))
-        .select("idd", "memberVId", match.alias("_match"), guid("memberVId").alias("_member"))
-        .join(latest, "_member", "left")
-    )
-    rank_key = F.struct(F.col("last_activity").isNotNull(), F.col("last_activity"), F.col("idd"))
-    winners = candidates.groupBy("_match").agg(F.max(rank_key).getField("idd").alias("idd"))
-    losers = candidates.join(winners, "idd", "left_anti")
-    loser_keys = losers.filter(F.col("_member").isNotNull()).select("_member").distinct()
-    return members.join(loser_keys, guid("memberVId") == F.col("_member"), "left_semi").select("idd")
+    return _losing_rows(member_rows(members, latest), match_col)
 
 
 def with_marks(members: DataFrame, marked: DataFrame, status: str = SKIPPED, message: str | None = None) -> DataFrame:
@@ -103,27 +114,21 @@ def dedupe_members(members: DataFrame, activity: DataFrame) -> DataFrame:
 
     Returns one row per marked member row: ``idd``, ``memberVId``, ``pass``
     (the later pass wins), ``fetchStatus`` and ``fetchMessage``.  Not a
-    transitive closure: each pass groups on its own column.
+    transitive closure: each pass groups on its own column.  The narrow
+    member rows with their activity are checkpointed once, so both passes
+    read that copy instead of rescanning the members and invoices.
     """
-    latest = activity_by_member(activity)
-    current = members
-    marks = []
-    for name, column in PASSES:
-        marked = mark_duplicates(current, latest, column).withColumn("pass", F.lit(name))
-        marks.append(marked)
-        current = with_marks(current, marked, SKIPPED, MESSAGES[name])
+    rows = cut_lineage(member_rows(members, activity_by_member(activity)))
+    phone = cut_lineage(_losing_rows(rows, PHONE))
+    national = _losing_rows(rows, NATIONAL_CODE, exclude=phone)
+    marks = phone.withColumn("pass", F.lit("phone")).unionByName(national.withColumn("pass", F.lit("national_code")))
     order = F.when(F.col("pass") == "phone", 1).otherwise(2)
-    all_marks = marks[0].unionByName(marks[1])
-    last = all_marks.groupBy("idd").agg(F.max_by("pass", order).alias("pass"))
+    last = marks.groupBy("idd").agg(F.max_by("pass", order).alias("pass"))
     message = F.when(F.col("pass") == "phone", F.lit(MESSAGES["phone"])).otherwise(F.lit(MESSAGES["national_code"]))
-    return (
-        members.select("idd", "memberVId")
-        .join(last, "idd", "inner")
-        .select(
-            "idd",
-            "memberVId",
-            "pass",
-            F.lit(SKIPPED).alias("fetchStatus"),
-            message.alias("fetchMessage"),
-        )
+    return rows.join(last, "idd", "inner").select(
+        "idd",
+        "memberVId",
+        "pass",
+        F.lit(SKIPPED).alias("fetchStatus"),
+        message.alias("fetchMessage"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from versync.model import MEMBERS
 from versync.operators import dedupe as ops
 from versync.operators.mappings import Settings
+from versync.operators.common import cut_lineage
 from versync.operators.versions import plan_work_units
 from versync.sources.tables import Tables
 
@@ -109,7 +110,7 @@ def member_plan_after_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Contact work units after de-duplication, flagging units whose send row is a marked duplicate."""
     t = Tables(spark, folder)
     members = t["membership"]
-    marks = ops.dedupe_members(members, _activity(t))
+    marks = cut_lineage(ops.dedupe_members(members, _activity(t)))
     marked = ops.with_marks(members, marks.select("idd"), ops.SKIPPED)
     floor = Settings.read(t["code_mapping"]).floor("membership")
     units = plan_work_units(marked, MEMBERS, floor)

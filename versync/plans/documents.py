@@ -28,10 +28,13 @@ def _passing(units: DataFrame) -> DataFrame:
     return units.filter(F.col("check.status").isNull())
 
 
-def member_documents(t: Tables) -> DataFrame:
-    """Member units passing local checks with the mapped gender, city and acquaintance ids attached."""
+def member_documents(t: Tables, units: DataFrame | None = None) -> DataFrame:
+    """Member units passing local checks with the mapped gender, city and acquaintance ids attached.
+
+    ``units`` are :func:`versync.plans.resolve.contact_units`, computed here when not given.
+    """
     settings = Settings.read(t["code_mapping"])
-    units = _passing(contact_units(t))
+    units = _passing(contact_units(t) if units is None else units)
     units = map_codes(units, t["code_mapping"], "RecognitionMethods", "RecognitionMethods", prefix="_r_")
     return (
         units.withColumn("gender_id", F.col("g_int"))
@@ -40,6 +43,17 @@ def member_documents(t: Tables) -> DataFrame:
     )
 
 
+def member_bodies(t: Tables, units: DataFrame | None = None) -> DataFrame:
+    """Create and core-update request bodies of the member units: ``send_idd``, ``row_key``, ``action``, ``body``."""
+    members = member_documents(t, units)
+    creates = members.filter(F.col("action") == "CREATE")
+    updates = members.filter(F.col("action") == "UPDATE")
+    core = docs.contact_update_steps(updates)["update"]
+    return creates.select(
+        "send_idd", F.col("memberVId").alias("row_key"), "action", F.to_json(docs.contact_create_document(creates)).alias("body")
+    ).unionByName(updates.select("send_idd", F.col("memberVId").alias("row_key"), "action", F.to_json(core).alias("body")))
+
+
 def contact_create_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The nested contact document of every CREATE member unit that passes its checks."""
     units = member_documents(Tables(spark, folder)).filter(F.col("action") == "CREATE")
@@ -71,14 +85,15 @@ def contact_update_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-def product_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Product document fields of every service unit that passes its checks and has a known category."""
-    t = Tables(spark, folder)
-    units = _passing(product_units(t))
+def product_fields(t: Tables, units: DataFrame) -> DataFrame:
+    """Product document fields of the passing service units whose category is known."""
+    units = _passing(units)
     units = resolve.resolve_categories(units, t["crm_response"]).filter(F.col("category_action") == "existing")
     code = F.col("code")
     return units.select(
         "service_vid",
+        "send_idd",
+        F.col("serviceVid").alias("row_key"),
         F.when(F.col("action") == "UPDATE", F.col("target_id")).cast("int").alias("id"),
         "title",
         F.col("price").cast("bigint").alias("sell_price"),
@@ -91,6 +106,12 @@ def product_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Product document fields of every service unit that passes its checks and has a known category."""
+    t = Tables(spark, folder)
+    return product_fields(t, product_units(t)).drop("send_idd", "row_key")
+
+
 def _product_documents_sql() -> str:
     from versync.plans.resolve import _known_categories_sql, _map_sql, _units_sql
 
@@ -134,16 +155,21 @@ def store_invoice_lines(t: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def store_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The nested store invoice document of every unit that passes every check."""
-    t = Tables(spark, folder)
+def store_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
+    """Request bodies of the passing store invoice units (edit documents for updates)."""
     settings = Settings.read(t["code_mapping"])
-    units = _passing(store_invoice_units(t))
+    units = _passing(units)
     units = units.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(units))
     units = units.join(store_invoice_lines(t, settings), F.col("invoice_vid") == F.col("_items_ik"), "left")
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
-    return units.select("invoice_vid", "send_idd", "action", body.alias("body"))
+    return units.select("invoice_vid", "send_idd", F.col("invoiceVID").alias("row_key"), "action", body.alias("body"))
+
+
+def store_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested store invoice document of every unit that passes every check."""
+    t = Tables(spark, folder)
+    return store_invoice_bodies(t, store_invoice_units(t)).drop("row_key")
 
 
 def invoice_edit_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,11 +181,10 @@ def invoice_edit_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The invoice document built from one flat service invoice row."""
-    t = Tables(spark, folder)
+def service_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
+    """Request bodies of the passing service invoice units: one line from the flat row."""
     settings = Settings.read(t["code_mapping"])
-    units = _passing(service_invoice_units(t))
+    units = _passing(units)
     lines = docs.price_lines(
         units.withColumn("DiscountAmount", F.col("discount")).withColumn("product_unit_id", F.col("pu_int"))
         .withColumn("Title", F.col("ServiceTitle"))
@@ -170,14 +195,25 @@ def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines.withColumn("Title", F.col("title"))
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
-    return lines.select("unit_id", "send_idd", "action", body.alias("body"))
+    return lines.select("unit_id", "send_idd", F.col("id").alias("row_key"), "action", body.alias("body"))
+
+
+def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice document built from one flat service invoice row."""
+    t = Tables(spark, folder)
+    return service_invoice_bodies(t, service_invoice_units(t)).drop("row_key")
+
+
+def receipt_bodies(units: DataFrame) -> DataFrame:
+    """Wallet-charge request bodies of the passing receipt units (always created)."""
+    units = _passing(units).withColumn("account_int", F.trim("account_id").try_cast("int"))
+    return units.select("receipt_vid", "send_idd", F.col("vID").alias("row_key"), F.lit("CREATE").alias("action"),
+                        F.to_json(docs.receipt_document(units)).alias("body"))
 
 
 def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A wallet-charge income document per receipt unit that passes its checks."""
-    units = _passing(receipt_units(Tables(spark, folder)))
-    units = units.withColumn("account_int", F.trim("account_id").try_cast("int"))
-    return units.select("receipt_vid", "send_idd", F.to_json(docs.receipt_document(units)).alias("body"))
+    return receipt_bodies(receipt_units(Tables(spark, folder))).drop("row_key", "action")
 
 
 # Route of each entity's write requests: (create path, update path).
@@ -190,36 +226,24 @@ ROUTES = {
 }
 
 
+def outbox(bodies: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
+    """Outbox rows of one entity's request bodies (``send_idd``, ``row_key``, ``action``, ``body``)."""
+    create, update = ROUTES[entity]
+    rows = bodies.withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json("body"))
+    parts = [
+        to_requests(rows.filter(F.col("action") == action), run_id, job_id, entity, path, method, step)
+        for action, path, method, step in (("CREATE", create, "POST", "create"), ("UPDATE", update, "PUT", "update"))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def build_requests(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """The outbox of one run over every entity kind: request key, step, method, path and exact JSON body."""
     t = Tables(spark, folder)
-    parts = []
-
-    def add(df: DataFrame, entity: str, key_col: str, body_col: str, action_col: str | None):
-        rows = df.join(t[entity].select(F.col("idd").alias("send_idd"), F.col(_row_key(entity)).alias("row_key")),
-                       "send_idd", "left")
-        create, update = ROUTES[entity]
-        for action, path, method in (("CREATE", create, "POST"), ("UPDATE", update, "PUT")):
-            sel = rows if action_col is None else rows.filter(F.col(action_col) == action)
-            if action_col is None and action == "UPDATE":
-                continue
-            sel = sel.withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json(F.col(body_col)))
-            parts.append(to_requests(sel, run_id, f"sync_{entity}", entity, path, method,
-                                     "create" if action == "CREATE" else "update"))
-
-    members = member_documents(t)
-    add(members.filter(F.col("action") == "CREATE").select(
-        "send_idd", "action", F.to_json(docs.contact_create_document(members)).alias("body")), "membership", "person_vid", "body", "action")
-    add(store_invoice_documents(spark, folder), "invoice_hed", "invoice_vid", "body", "action")
-    add(service_invoice_documents(spark, folder), "service_invoice", "unit_id", "body", "action")
-    add(receipt_documents(spark, folder), "receipt", "receipt_vid", "body", None)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _row_key(entity: str) -> str:
-    from versync.model import SOURCE_SPECS
-
-    return SOURCE_SPECS[entity].row_key
+    parts = [
+        outbox(member_bodies(t), "membership", run_id, "sync_contacts"),
+        outbox(store_invoice_bodies(t, store_invoice_units(t)), "invoice_hed", run_id, "sync_store_invoices"),
+        outbox(service_invoice_bodies(t, service_invoice_units(t)), "service_invoice", run_id, "sync_service_invoices"),
+        outbox(receipt_bodies(receipt_units(t)), "receipt", run_id, "sync_receipts"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

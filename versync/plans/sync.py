@@ -23,6 +23,7 @@ from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_I
 from versync.operators import deals as deal_ops
 from versync.operators import delivery as dlv
 from versync.operators import reports, state
+from versync.operators.common import cut_lineage
 from versync.plans import documents as docs
 from versync.plans import resolve as checks
 from versync.sources.tables import Tables, unique_versions
@@ -61,25 +62,20 @@ def unanswered(outbox: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _requests(units: DataFrame, t: Tables, spec: EntitySpec, run_id: int, job_id: str) -> DataFrame:
-    create, update = docs.ROUTES[spec.table]
-    rows = units.join(t[spec.table].select(F.col("idd").alias("send_idd"), F.col(spec.row_key).alias("row_key")),
-                      "send_idd", "left").withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json("body"))
-    parts = []
-    for action, path, method, step in (("CREATE", create, "POST", "create"), ("UPDATE", update, "PUT", "update")):
-        sel = rows.filter(F.col("action") == action) if "action" in rows.columns else rows
-        parts.append(dlv.to_requests(sel, run_id, job_id, spec.table, path, method, step))
-    return parts[0].unionByName(parts[1])
+def narrow_state(df: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The columns a write-back reads, materialised once so later stages do not rescan the table."""
+    return cut_lineage(df.select(spec.version, spec.row_key, spec.entity_key, spec.status, spec.message, spec.target_id))
 
 
-def _check_changes(units_checked: DataFrame, t: Tables, spec: EntitySpec) -> DataFrame:
+def _check_changes(checked: DataFrame, narrow: DataFrame, spec: EntitySpec) -> DataFrame:
     """State changes of units that fail a local check: SKIPPED touches only the send row's key;
     FAILED also supersedes the entity's other rows."""
-    bad = units_checked.filter(F.col("status").isNotNull() & (F.col("status") != "UNCHANGED"))
-    df = t[spec.table]
-    sent = bad.join(df.select(F.col("idd").alias("send_idd"), guid(spec.row_key).alias("_rk"), guid(spec.entity_key).alias("_ek")),
-                    "send_idd", "inner")
-    rows = df.withColumn("_ek", guid(spec.entity_key)).withColumn("_rk", guid(spec.row_key))
+    bad = checked.filter(F.col("status").isNotNull() & (F.col("status") != "UNCHANGED"))
+    sent = bad.join(
+        narrow.select(F.col(spec.version).alias("send_idd"), guid(spec.row_key).alias("_rk"), guid(spec.entity_key).alias("_ek")),
+        "send_idd", "inner",
+    )
+    rows = narrow.withColumn("_ek", guid(spec.entity_key)).withColumn("_rk", guid(spec.row_key))
     skipped = rows.join(sent.filter(F.col("status") == "SKIPPED").select("_rk", "failed_check"), "_rk", "inner").select(
         spec.version, F.lit("SKIPPED").alias(spec.status),
         F.concat(F.lit("Missing mapping: "), F.col("failed_check")).alias(spec.message), F.col(spec.target_id),
@@ -95,73 +91,71 @@ def _check_changes(units_checked: DataFrame, t: Tables, spec: EntitySpec) -> Dat
     return skipped.unionByName(failed)
 
 
-def _outcome_changes(outbox: DataFrame, t: Tables, spec: EntitySpec) -> DataFrame:
-    answers = recorded_answers(outbox, t["crm_response"])
+def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_id: str, run_id: int) -> DataFrame:
+    """Write-back of one sync run: local check failures, then the outcomes of the delivered requests.
+
+    ``units`` carry the ``check`` result per unit; ``bodies`` the request
+    bodies of the passing units.  The table is read once (its narrow state
+    columns, checkpointed); a row touched by both keeps the answer-driven
+    change.
+    """
+    narrow = narrow_state(t[spec.table], spec)
+    checked = units.select("send_idd", F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"))
+    requests = docs.outbox(bodies, spec.table, run_id, job_id)
+    answers = recorded_answers(requests, t["crm_response"])
     outcomes = dlv.classify_responses(answers.withColumn("entity", F.lit(spec.table))).filter(
         F.col("step").isin("create", "update")
     )
-    return state.apply_outcomes(t[spec.table], spec, outcomes)
-
-
-def _sync(spark: SparkSession, folder: str, spec: EntitySpec, checked: DataFrame, documents: DataFrame,
-          job_id: str, run_id: int) -> DataFrame:
-    t = Tables(spark, folder)
-    outbox = _requests(documents, t, spec, run_id, job_id)
-    changes = _check_changes(checked, t, spec).unionByName(_outcome_changes(outbox, t, spec))
-    # A row touched twice keeps the answer-driven change (later stage wins).
+    changes = _check_changes(checked, narrow, spec).unionByName(state.apply_outcomes(narrow, spec, outcomes))
     ranked = changes.withColumn("_o", F.when(F.col(spec.status).isin("SYNCED", "FAILED", "SUPERSEDED"), 2).otherwise(1))
     best = ranked.groupBy(spec.version).agg(F.max_by(F.struct(spec.status, spec.message, spec.target_id), "_o").alias("_c"))
     return best.select(spec.version, "_c.*")
 
 
 def sync_contacts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Member units to contacts: local checks, create documents, recorded answers, written-back state."""
+    """Member units to contacts: local checks, create or update documents, answers, written-back state."""
     t = Tables(spark, folder)
-    creates = docs.member_documents(t).filter(F.col("action") == "CREATE")
-    created = creates.select("send_idd", "action", F.to_json(docs.docs.contact_create_document(creates)).alias("body"))
-    updates = docs.contact_update_documents(spark, folder).filter(F.col("step") == "update").select(
-        "send_idd", F.lit("UPDATE").alias("action"), "body")
-    checked = checks.check_columns(checks.contact_units(t), "person_vid", "send_idd")
-    return _sync(spark, folder, MEMBERS, checked, created.unionByName(updates), "sync_contacts", run_id)
+    units = cut_lineage(checks.contact_units(t))
+    return _sync(t, MEMBERS, units, docs.member_bodies(t, units), "sync_contacts", run_id)
 
 
 def sync_products(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Service units to products, with updates answered 404 sent again as creates."""
     t = Tables(spark, folder)
-    pd_ = docs.product_documents(spark, folder)
-    units = checks._units(t, SERVICES, ["serviceVid"]).select("service_vid", "send_idd")
+    units = cut_lineage(checks.product_units(t))
+    fields = docs.product_fields(t, units)
     body = F.to_json(F.struct(
         F.col("title"), F.col("category_id").alias("categoryID"), F.col("type_id").alias("type"),
         F.col("unit_id").alias("unitID"), F.col("sell_price").alias("sellPrice"), F.col("code").alias("abbreviationCode"),
         F.col("initial_buy_price").alias("initialBuyPrice"), F.col("end_price").alias("endPrice"), F.col("id"),
     ), {"ignoreNullFields": "false"})
-    documents = pd_.join(units, "service_vid").select(
-        "send_idd", F.when(F.col("id").isNotNull(), F.lit("UPDATE")).otherwise(F.lit("CREATE")).alias("action"), body.alias("body"))
+    bodies = fields.select(
+        "send_idd", "row_key", F.when(F.col("id").isNotNull(), F.lit("UPDATE")).otherwise(F.lit("CREATE")).alias("action"),
+        body.alias("body"))
     missing = dlv.recreate_missing(t["crm_response"], ("services",)).select(F.col("idd").alias("send_idd"))
-    retried = documents.join(missing, "send_idd", "left_semi").withColumn("action", F.lit("CREATE"))
-    checked = checks.validate_products(spark, folder)
-    return _sync(spark, folder, SERVICES, checked, documents.unionByName(retried), "sync_products", run_id)
+    retried = bodies.join(missing, "send_idd", "left_semi").withColumn("action", F.lit("CREATE"))
+    return _sync(t, SERVICES, units, bodies.unionByName(retried), "sync_products", run_id)
 
 
 def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Store invoice units to invoices; deals for trigger lines follow in :func:`create_invoice_deals`."""
-    documents = docs.store_invoice_documents(spark, folder).select("send_idd", "action", "body")
-    checked = checks.validate_store_invoices(spark, folder)
-    return _sync(spark, folder, STORE_INVOICES, checked, documents, "sync_store_invoices", run_id)
+    t = Tables(spark, folder)
+    units = cut_lineage(checks.store_invoice_units(t))
+    return _sync(t, STORE_INVOICES, units, docs.store_invoice_bodies(t, units), "sync_store_invoices", run_id)
 
 
 def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Service invoice units to invoices."""
-    documents = docs.service_invoice_documents(spark, folder).select("send_idd", "action", "body")
-    checked = checks.validate_service_invoices(spark, folder)
-    return _sync(spark, folder, SERVICE_INVOICES, checked, documents, "sync_service_invoices", run_id)
+    t = Tables(spark, folder)
+    units = cut_lineage(checks.service_invoice_units(t))
+    return _sync(t, SERVICE_INVOICES, units, docs.service_invoice_bodies(t, units), "sync_service_invoices", run_id)
 
 
 def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Receipt units to wallet-charge incomes; receipts are always created."""
-    documents = docs.receipt_documents(spark, folder).select("send_idd", F.lit("CREATE").alias("action"), "body")
-    checked = checks.validate_receipts(spark, folder)
-    return _sync(spark, folder, RECEIPTS, checked, documents, "sync_receipts", run_id)
+    t = Tables(spark, folder)
+    units = cut_lineage(checks.receipt_units(t))
+    return _sync(t, RECEIPTS, units, docs.receipt_bodies(units), "sync_receipts", run_id)
 
 
 def sync_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,15 +261,14 @@ class ReplayTransport:
 def resume_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
     """The requests an interrupted run still has to send: the run's outbox minus stored answers.
 
-    The run is the newest started run in the log; its outbox is rebuilt
-    from the current documents under the same run id, so answered requests
-    keep their key and are skipped.
+    The run is the newest started run in the log; its outbox is rebuilt from
+    the current documents under the same run id, so requests already
+    answered are skipped.
     """
     t = Tables(spark, folder)
-    log = t["sync_log"].filter(F.col("status") == "STARTED")
-    run = log.agg(F.max_by("id", F.struct("timestamp", "id"))).scalar()
-    outbox = docs.build_requests(spark, folder, run_id=0).withColumn("run_id", run)
-    return unanswered(outbox, t["crm_response"])
+    newest = t["sync_log"].filter(F.col("status") == "STARTED").agg(F.max_by("id", F.struct("timestamp", "id"))).first()
+    run = int(newest[0]) if newest and newest[0] is not None else 0
+    return unanswered(docs.build_requests(spark, folder, run_id=run), t["crm_response"])
 
 
 def append_run_log(spark: SparkSession, folder: str) -> DataFrame:
