@@ -192,7 +192,7 @@ def sync_all(spark: SparkSession, folder: str) -> DataFrame:
         changed = _lay_over(spark, work, paths, table, job.__name__, job(spark, work))
         outputs.append(changed.select(
             F.lit(table).alias("table"), "idd", F.col(spec.status).alias("fetchStatus"),
-            F.col(spec.message).alias("fetchMessage"), F.col(spec.target_id).cast("bigint").alias("target_id")))
+            F.col(spec.message).alias("fetchMessage"), F.col(spec.target_id).try_cast("bigint").alias("target_id")))
     return reduce(DataFrame.unionByName, outputs)
 
 
