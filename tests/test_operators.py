@@ -157,3 +157,31 @@ def test_conformed_snapshot_is_idempotent(spark, sf001, scratch_dir):
     items = spark.read.parquet(os.path.join(out, "invoice_item.parquet"))
     assert items.count() == items.select("idd").distinct().count()
     assert Tables(spark, sf001)["invoice_item"].count() >= items.count()
+
+
+def test_ledger_append_is_idempotent(spark, sf001, scratch_dir):
+    from versync.plans.deals import append_deal_links
+
+    ledger = os.path.join(scratch_dir, "ledger")
+    first = append_deal_links(spark, sf001, ledger)
+    before = spark.read.parquet(ledger).count()
+    second = append_deal_links(spark, sf001, os.path.join(scratch_dir, "ledger"))
+    stored = spark.read.parquet(ledger)
+    assert first > 0 and second == 0
+    assert stored.count() == before
+    pairs = stored.select(F.lower("source_invoice_vid"), F.lower("source_item_pk"))
+    assert pairs.count() == pairs.distinct().count()
+
+
+def test_outcome_write_back_is_stable(spark, sf001, scratch_dir):
+    from versync.plans.state import member_outcomes, write_contact_outcomes
+    from versync.sources.tables import Tables
+
+    out = os.path.join(scratch_dir, "out")
+    assert write_contact_outcomes(spark, sf001, out) > 0
+    # The written folder holds the next membership state; the same answers applied again change nothing.
+    written = spark.read.parquet(os.path.join(out, "membership.parquet"))
+    again = state.apply_outcomes(written, MEMBERS, member_outcomes(Tables(spark, sf001)["crm_response"]))
+    joined = again.join(written.select("idd", F.col("fetchStatus").alias("s0"), F.col("memberAid").alias("a0")), "idd")
+    changed = ~F.col("fetchStatus").eqNullSafe(F.col("s0")) | ~F.col("memberAid").eqNullSafe(F.col("a0"))
+    assert joined.filter(changed).count() == 0

@@ -203,3 +203,28 @@ SELECT target_product_id, product_title,
        funnel_id, funnel_level_id, added_on
 FROM deal_trigger_product ORDER BY product_title, target_product_id
 """
+
+
+def append_deal_links(spark: SparkSession, folder: str, ledger_dir: str) -> int:
+    """Appends the new deal links to the ledger folder ``ledger_dir`` and returns how many were added.
+
+    The ledger is the table's rows plus everything appended before; pairs
+    already in it are skipped, so a rerun appends nothing twice.
+    """
+    from versync.sources.sinks import write_state
+
+    t = Tables(spark, folder)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(ledger_dir)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        ledger = spark.read.schema("source_invoice_vid STRING, source_item_pk STRING, deal_id INT, created_on TIMESTAMP").parquet(ledger_dir)
+    else:
+        t["invoice_deal_link"].write.mode("errorifexists").parquet(ledger_dir)
+        ledger = spark.read.parquet(ledger_dir)
+    new = ops.record_deal_links(_links(t), ledger)
+    import uuid
+
+    staged = f"{ledger_dir}.new-{uuid.uuid4().hex}"
+    added = write_state(new, staged)
+    spark.read.parquet(staged).write.mode("append").parquet(ledger_dir)
+    return added

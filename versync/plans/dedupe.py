@@ -156,20 +156,28 @@ def run_deduplication(spark: SparkSession, folder: str, out_dir: str) -> dict[st
 
     started = dt.datetime.now(dt.timezone.utc)
     t = Tables(spark, folder)
-    marks = ops.dedupe_members(t["membership"], _activity(t))
-    marks.write.mode("errorifexists").parquet(f"{out_dir}/marks")
-    stored = spark.read.parquet(f"{out_dir}/marks")
-    apply_changes(t["membership"], stored.select("idd", "fetchStatus", "fetchMessage")).write.mode(
-        "errorifexists").parquet(f"{out_dir}/membership")
-    counts = stored.groupBy().agg(
-        F.count_if(F.col("pass") == "phone").alias("phone"),
-        F.count_if(F.col("pass") == "national_code").alias("national_code"),
-    ).first()
+    schema = "job_id STRING, status STRING, message STRING, details STRING"
+    try:
+        marks = ops.dedupe_members(t["membership"], _activity(t))
+        marks.write.mode("errorifexists").parquet(f"{out_dir}/marks")
+        stored = spark.read.parquet(f"{out_dir}/marks")
+        apply_changes(t["membership"], stored.select("idd", "fetchStatus", "fetchMessage")).write.mode(
+            "errorifexists").parquet(f"{out_dir}/membership")
+        counts = stored.groupBy().agg(
+            F.count_if(F.col("pass") == "phone").alias("phone"),
+            F.count_if(F.col("pass") == "national_code").alias("national_code"),
+        ).first()
+    except Exception as error:
+        failed = spark.createDataFrame(
+            [("deduplicate_members", "FAILURE", f"Job failed: {type(error).__name__}", None)], schema)
+        run_log_rows(t["sync_log"], failed, started, dt.datetime.now(dt.timezone.utc)).write.mode(
+            "errorifexists").parquet(f"{out_dir}/sync_log")
+        raise
     phone, national = int(counts["phone"]), int(counts["national_code"])
     summary = spark.createDataFrame(
         [("deduplicate_members", "SUCCESS", f"Marked {phone + national} duplicates",
           f'{{"phone": {phone}, "national_code": {national}, "total": {phone + national}}}')],
-        "job_id STRING, status STRING, message STRING, details STRING",
+        schema,
     )
     run_log_rows(t["sync_log"], summary, started, dt.datetime.now(dt.timezone.utc)).write.mode(
         "errorifexists").parquet(f"{out_dir}/sync_log")

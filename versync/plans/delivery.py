@@ -143,3 +143,11 @@ m AS (SELECT target_id AS product_id, title, category FROM dims
 SELECT product_id, title, category, (SELECT count(*) FROM m)::BIGINT AS total FROM m
 ORDER BY product_id DESC LIMIT 20
 """
+
+
+def write_target_dimensions(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Writes one dimension table per kind (category, bank_account, product) under ``out_dir``."""
+    dims = ops.load_target_dimensions(Tables(spark, folder)["crm_response"])
+    path = f"{out_dir}/target_dimensions"
+    dims.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return {kind: f"{path}/kind={kind}" for kind in ("category", "bank_account", "product")}

@@ -160,3 +160,10 @@ def merge_mappings(spark: SparkSession, folder: str) -> DataFrame:
     )
     extra = spark.createDataFrame(ORGANIZATION_EDITS, "source_id STRING, source_name STRING, target_id STRING")
     return ops.merge_mappings(m, "Organization", first_two.unionByName(extra))
+
+
+def write_seeded_mappings(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Writes the mapping table with the absent defaults added to ``<out_dir>/code_mapping.parquet``."""
+    path = f"{out_dir}/code_mapping.parquet"
+    ops.seed_default_mappings(Tables(spark, folder)["code_mapping"]).write.mode("errorifexists").parquet(path)
+    return path

@@ -100,15 +100,25 @@ def repair(spark: SparkSession, folder: str, table: str, action: str, out_dir: s
 
     ``action`` is ``retry_failed`` or ``ignore_skipped``; ``keys`` (one column
     ``key``) limits it to those row keys.  The changed rows go to
-    ``<out_dir>/changes`` and the whole updated table to
-    ``<out_dir>/<table>.parquet``, so the output folder can feed the next job;
-    the number of changed rows is returned.
+    ``<out_dir>/<table>-changes.parquet`` and the whole updated table to
+    ``<out_dir>/<table>.parquet``, so the output folder can feed the next
+    job; the number of changed rows is returned.
     """
-    from versync.sources.sinks import write_state
+    from versync.sources.sinks import write_next_state
 
     spec = SOURCE_SPECS[table]
     df = Tables(spark, folder)[table]
     transition = {"retry_failed": ops.retry_failed, "ignore_skipped": ops.ignore_skipped}[action]
-    changed = write_state(transition(df, spec, keys), f"{out_dir}/changes")
-    ops.apply_changes(df, spark.read.parquet(f"{out_dir}/changes")).write.mode("errorifexists").parquet(f"{out_dir}/{table}.parquet")
-    return changed
+    return write_next_state(spark, df, transition(df, spec, keys), out_dir, table)
+
+
+def write_contact_outcomes(spark: SparkSession, folder: str, out_dir: str) -> int:
+    """Writes the contact outcomes back: changed membership rows and the membership table's next state.
+
+    Applying the same answers to the written table changes nothing more.
+    """
+    from versync.sources.sinks import write_next_state
+
+    t = Tables(spark, folder)
+    changes = ops.apply_outcomes(t["membership"], MEMBERS, member_outcomes(t["crm_response"]))
+    return write_next_state(spark, t["membership"], changes, out_dir, "membership")

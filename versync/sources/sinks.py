@@ -114,3 +114,18 @@ def run_log_rows(log: DataFrame, summary: DataFrame, started_at: dt.datetime, fi
         "status", "message", F.lit((finished_at - started_at).total_seconds()).alias("duration_s"), "details",
     )
     return log.unionByName(started).unionByName(ended)
+
+
+def write_next_state(spark: SparkSession, table: DataFrame, changes: DataFrame, out_dir: str, name: str) -> int:
+    """Writes ``changes`` (keyed by ``idd``) to ``<out_dir>/<name>-changes.parquet`` and the table with
+    them applied to ``<out_dir>/<name>.parquet``; returns the number of changed rows.
+
+    The table is rewritten from the stored changes, so the changes are
+    computed once even when the write is retried.
+    """
+    from versync.operators.state import apply_changes
+
+    changes_path = f"{out_dir}/{name}-changes.parquet"
+    count = write_state(changes, changes_path)
+    apply_changes(table, spark.read.parquet(changes_path)).write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+    return count
