@@ -94,6 +94,20 @@ def write_sync_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def _write_sync_state_sql() -> str:
+    parts = []
+    for name in SOURCE_SPECS:
+        for label, status in (("retry_failed", "FAILED"), ("ignore_skipped", "SKIPPED")):
+            parts.append(
+                f"""SELECT '{name}' AS "table", '{label}' AS "write", """
+                f"""count(*) FILTER (WHERE upper(rtrim(fetchStatus, ' ')) = '{status}')::BIGINT AS rows_changed FROM {name}"""
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+WRITE_SYNC_STATE_SQL = _write_sync_state_sql()
+
+
 def repair(spark: SparkSession, folder: str, table: str, action: str, out_dir: str,
            keys: DataFrame | None = None) -> int:
     """Runs one manual repair on a source table and writes the table's next state.
