@@ -108,9 +108,13 @@ def deal_documents(candidates: DataFrame, headers: DataFrame, lines: DataFrame,
     candidates read their service invoice row.  A NULL price or count gives
     amount NULL and the error ``bad_amount`` for that candidate only.
     """
-    store = candidates.filter(F.col("kind") == "store").join(
-        lines.select(F.col("idd").alias("source_idd"), F.col("Title").alias("_item_title"),
-                     F.col("UnitPrice").cast("decimal(38,2)").alias("_price"), F.col("count").alias("_count")),
+    store_candidates = candidates.filter(F.col("kind") == "store")
+    # Only the candidates' own line versions are read; repeats of a line are folded after that cut.
+    wanted = store_candidates.select(F.col("source_idd").alias("idd")).distinct()
+    line_rows = lines.join(wanted, "idd", "left_semi").dropDuplicates(["idd"])
+    store = store_candidates.join(
+        line_rows.select(F.col("idd").alias("source_idd"), F.col("Title").alias("_item_title"),
+                         F.col("UnitPrice").cast("decimal(38,2)").alias("_price"), F.col("count").alias("_count")),
         "source_idd", "left",
     )
     newest_headers = newest_by(headers, "invoiceVID", ["Title", "PersonVID", "CreatorUserVID"], "_h")
@@ -163,8 +167,15 @@ def deal_links(answers: DataFrame, lines: DataFrame) -> DataFrame:
     (``idd``); a service invoice is its own pair.  Pairs with no invoice part
     are dropped.
     """
-    line_inv = lines.select(F.col("idd").alias("_lidd"), guid("invoiceVID").alias("_linv")).dropDuplicates(["_lidd"])
-    store = answers.filter(F.col("entity") == "invoice_item").join(line_inv, F.col("idd") == F.col("_lidd"), "left")
+    store_answers = answers.filter(F.col("entity") == "invoice_item")
+    # Only the answered line versions are read; repeats of a line are folded after that cut.
+    answered = store_answers.select("idd").distinct()
+    line_inv = (
+        lines.join(answered, "idd", "left_semi")
+        .select(F.col("idd").alias("_lidd"), guid("invoiceVID").alias("_linv"))
+        .dropDuplicates(["_lidd"])
+    )
+    store = store_answers.join(line_inv, F.col("idd") == F.col("_lidd"), "left")
     store = store.select(
         F.col("_linv").alias("source_invoice_vid"), guid("row_key").alias("source_item_pk"),
         "deal_id", "received_at", "response_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from versync.operators import deals as ops
+from versync.operators.common import cut_lineage
 from versync.operators.mappings import Settings
 from versync.operators.versions import live_rows
 from versync.sources.tables import Tables, unique_versions
@@ -114,8 +115,10 @@ def deal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The deal document fields of every deal candidate."""
     t = Tables(spark, folder)
     settings = Settings.read(t["code_mapping"])
+    # Candidates are few (trigger lines without a deal); materialising them keeps the
+    # document stage from recomputing the matching over the invoice tables.
     return ops.deal_documents(
-        _candidates(t), t["invoice_hed"], unique_versions(t["invoice_item"]), t["service_invoice"],
+        cut_lineage(_candidates(t)), t["invoice_hed"], t["invoice_item"], t["service_invoice"],
         t["membership"], t["code_mapping"], settings.lookup_key,
     )
 
@@ -162,7 +165,7 @@ LEFT JOIN owners o ON lower(rtrim(p.creator, ' ')) = o.k
 
 def _links(t: Tables) -> DataFrame:
     answers = ops.deal_answers(t["crm_response"])
-    return ops.deal_links(answers, unique_versions(t["invoice_item"]))
+    return ops.deal_links(answers, t["invoice_item"])
 
 
 def record_deal_links(spark: SparkSession, folder: str) -> DataFrame:

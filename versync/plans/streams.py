@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from versync.operators.mappings import Settings
 
 from versync.sources.sinks import stage_folder
-from versync.sources.tables import Tables, unique_versions
+from versync.sources.tables import Tables
 from versync.streaming import incremental as inc
 
 # Micro-batches the replayed tables are split into.
@@ -30,7 +30,7 @@ def stream_deal_links(spark: SparkSession, folder: str) -> DataFrame:
     work = stage_folder(spark, "stream-deals")
     source = inc.split_for_stream(t["crm_response"], f"{work}/source", STREAM_PARTS, order="response_id")
     return inc.stream_deal_links(
-        spark, source, unique_versions(t["invoice_item"]), t["invoice_deal_link"], f"{work}/state", f"{work}/checkpoint"
+        spark, source, t["invoice_item"], t["invoice_deal_link"], f"{work}/state", f"{work}/checkpoint"
     )
 
 

@@ -26,7 +26,7 @@ from versync.operators import reports, state
 from versync.operators.common import cut_lineage
 from versync.plans import documents as docs
 from versync.plans import resolve as checks
-from versync.sources.tables import Tables, unique_versions
+from versync.sources.tables import Tables
 
 RUN_CLOCK = dt.datetime(2027, 1, 1, 0, 0)
 
@@ -217,7 +217,7 @@ def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Deals for trigger lines of synced invoices: documents, recorded answers, and the new ledger rows."""
     t = Tables(spark, folder)
     documents = deal_ops_documents(spark, folder)
-    links = deal_ops.deal_links(deal_ops.deal_answers(t["crm_response"]), unique_versions(t["invoice_item"]))
+    links = deal_ops.deal_links(deal_ops.deal_answers(t["crm_response"]), t["invoice_item"])
     new_links = deal_ops.record_deal_links(links, t["invoice_deal_link"])
     return documents.join(new_links, ["source_invoice_vid", "source_item_pk"], "left").select(
         "source_invoice_vid", "source_item_pk", "title", "amount", "funnel_level_id", "contact_id", "product_id",
