@@ -48,3 +48,11 @@ def test_deal_link_stream_pairs_equal_batch(spark, sf001, scratch_dir):
 
     assert pairs(links) == pairs(batch)
     assert len(pairs(links)) == len(set(pairs(links)))
+
+
+def test_sync_stream_checks_equal_batch_checks(spark, sf001):
+    from versync.plans.resolve import validate_contacts
+    from versync.plans.streams import sync_stream
+
+    streamed = sync_stream(spark, sf001).select("person_vid", "action", "status", "failed_check")
+    assert rows_of_spark(streamed) == rows_of_spark(validate_contacts(spark, sf001))

@@ -34,19 +34,34 @@ def stream_deal_links(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CHECK_SCHEMA = (
+    "person_vid STRING, action STRING, target_id INT, send_idd BIGINT, status STRING, failed_check STRING"
+)
+
+
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Contact sync driven by the member stream: the maintained units with their local check results."""
+    """Contact sync driven by the member stream: each micro-batch re-plans the persons it touched
+    against the stored versions and checks their units (gender mapping, default city) in the same
+    batch; the result is the maintained check table, one row per unit."""
+    from versync.functions.keys import blank
     from versync.operators import resolve as ops
     from versync.operators.versions import with_send_rows
-    from versync.functions.keys import blank
 
     t = Tables(spark, folder)
     settings = Settings.read(t["code_mapping"])
-    units = stream_member_work_units(spark, folder)
-    units = with_send_rows(units, t["membership"], ["gender", "Address1"])
-    units = ops.mapping_status(units, t["code_mapping"], "Gender", "gender", "g_", stringify_null=True)
+    mappings = t["code_mapping"]
     city = ops.setting_status(settings, "DefaultCityID")
-    needs_city = (F.col("action") == "CREATE") | ~blank("Address1")
-    fail = ops.first_failure([("gender", F.col("g_status")), ("city", F.when(needs_city, city))])
-    return units.select("person_vid", "action", "target_id", "send_idd",
-                        fail.getField("status").alias("status"), fail.getField("failed_check").alias("failed_check"))
+
+    def checks(units: DataFrame, versions: DataFrame) -> DataFrame:
+        rows = with_send_rows(units, versions, ["gender", "Address1"])
+        rows = ops.mapping_status(rows, mappings, "Gender", "gender", "g_", stringify_null=True)
+        needs_city = (F.col("action") == "CREATE") | ~blank("Address1")
+        fail = ops.first_failure([("gender", F.col("g_status")), ("city", F.when(needs_city, city))])
+        return rows.select("person_vid", "action", "target_id", "send_idd",
+                           fail.getField("status").alias("status"), fail.getField("failed_check").alias("failed_check"))
+
+    floor = settings.floor("membership")
+    work = stage_folder(spark, "sync-stream")
+    source = inc.split_for_stream(t["membership"], f"{work}/source", STREAM_PARTS)
+    derived = inc.Derived("contact_checks", CHECK_SCHEMA, checks)
+    return inc.stream_member_units(spark, source, f"{work}/state", f"{work}/checkpoint", floor, derived=derived)

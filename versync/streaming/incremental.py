@@ -80,13 +80,26 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
      .partitionBy(BUCKET).parquet(path))
 
 
-def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+class Derived:
+    """A result kept per person next to the units: its folder name, schema and how to compute it.
+
+    ``compute(units, versions)`` gets the re-planned units of the touched
+    persons and their stored versions and returns rows with ``person_vid``.
+    """
+
+    def __init__(self, name: str, schema: str, compute: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.name, self.schema, self.compute = name, schema, compute
+
+
+def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS,
+                      derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` handler that keeps the member work-unit table up to date.
 
     New versions are appended to the stored versions (rows already stored
     are skipped, so a replayed batch adds nothing); the units of the persons
     the batch touched are planned again from their stored versions and
-    replace those persons' units.
+    replace those persons' units.  A ``derived`` result is recomputed for
+    the same persons in the same micro-batch.
     """
     schema = SCHEMAS["membership"]
     versions_path, units_path = f"{state.root}/versions", f"{state.root}/units"
@@ -111,6 +124,12 @@ def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCK
         current = _read_buckets(spark, units_path, UNIT_SCHEMA, touched)
         kept = current.join(persons, "person_vid", "left_anti")
         _overwrite_buckets(kept.unionByName(replanned), units_path)
+        if derived is not None:
+            path = f"{state.root}/{derived.name}"
+            fresh_rows = derived.compute(replanned.drop(BUCKET), versions.drop(BUCKET)).withColumn(
+                BUCKET, bucket_of(F.col("person_vid"), buckets))
+            old_rows = _read_buckets(spark, path, derived.schema, touched).join(persons, "person_vid", "left_anti")
+            _overwrite_buckets(old_rows.unionByName(fresh_rows), path)
         state.commit(batch_id)
 
     return handle
@@ -123,17 +142,22 @@ def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        floor: int | None, files_per_trigger: int = 1) -> DataFrame:
-    """Plans member work units from a stream of membership files until the stream is drained."""
+                        floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
+    """Plans member work units from a stream of membership files until the stream is drained.
+
+    Returns the maintained units, or the maintained ``derived`` result when one is given.
+    """
     state = StreamState(spark, state_dir)
     stream = spark.readStream.schema(SCHEMAS["membership"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(member_unit_batch(state, floor))
+        stream.writeStream.foreachBatch(member_unit_batch(state, floor, derived=derived))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if derived is not None:
+        return _read_all(spark, f"{state.root}/{derived.name}", derived.schema)
     return _read_all(spark, f"{state.root}/units", UNIT_SCHEMA)
 
 
