@@ -9,7 +9,6 @@ shared file system every executor can reach.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +67,12 @@ def export_by_status(df: DataFrame, status: str, path: str, order_by: str = "idd
 
     Spark writes the sorted rows as ordered part files (each task writes its
     own range of the sort); the parts are then concatenated in order behind
-    the byte-order mark and the header, streaming bytes without reading rows
-    into the driver.  With no rows the file holds only the byte-order mark.
-    Returns the file path.
+    the byte-order mark and the header through the cluster's file system
+    (Hadoop ``FileSystem``), copying bytes without reading rows into the
+    driver.  With no rows the file holds only the byte-order mark.  Returns
+    the file path.
     """
+    spark = df.sparkSession
     rows = rows_with_status(df, status).orderBy(F.col(order_by).desc())
     parts_dir = path + ".parts"
     (
@@ -80,19 +81,32 @@ def export_by_status(df: DataFrame, status: str, path: str, order_by: str = "idd
         .option("emptyValue", "").option("nullValue", "").option("lineSep", "\r\n").option("encoding", "UTF-8")
         .csv(parts_dir)
     )
-    parts = sorted(p for p in os.listdir(parts_dir) if p.startswith("part-"))
-    with open(path, "wb") as out:
-        out.write(BOM.encode("utf-8"))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts_path = jvm.org.apache.hadoop.fs.Path(parts_dir)
+    fs = parts_path.getFileSystem(conf)
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(parts_path) if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
+    header = ",".join(_quote(c) for c in df.columns) + "\r\n"
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path), False)
+    try:
+        out.write(bytearray(BOM.encode("utf-8")))
         wrote_header = False
-        for name in parts:
-            with open(os.path.join(parts_dir, name), "rb") as part:
-                chunk = part.read(1 << 20)
-                if chunk and not wrote_header:
-                    out.write((",".join(_quote(c) for c in df.columns) + "\r\n").encode("utf-8"))
-                    wrote_header = True
-                while chunk:
-                    out.write(chunk)
-                    chunk = part.read(1 << 20)
+        for part in parts:
+            if fs.getFileStatus(part).getLen() == 0:
+                continue
+            if not wrote_header:
+                out.write(bytearray(header.encode("utf-8")))
+                wrote_header = True
+            stream = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
     return path
 
 
