@@ -113,12 +113,12 @@ def product_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _product_documents_sql() -> str:
-    from versync.plans.resolve import _known_categories_sql, _map_sql, _units_sql
+    from versync.plans.resolve import known_categories_sql, mapping_sql, units_sql
 
     return f"""
 WITH checks AS ({VALIDATE_PRODUCTS_SQL}),
-units AS ({_units_sql(SERVICES)}),
-{_known_categories_sql()}, {_map_sql('pt', 'ProductType')}, {_map_sql('pu', 'ProductUnit')}
+units AS ({units_sql(SERVICES)}),
+{known_categories_sql()}, {mapping_sql('pt', 'ProductType')}, {mapping_sql('pu', 'ProductUnit')}
 SELECT u.service_vid, CAST(CASE WHEN u.action = 'UPDATE' THEN u.target_id END AS INTEGER) AS id,
        s.title, s.price AS sell_price, k.cid AS category_id,
        CAST(TRY_CAST(trim(pt.target_id) AS BIGINT) AS INTEGER) AS type_id,

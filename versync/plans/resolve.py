@@ -51,7 +51,7 @@ _NEWEST_SERVICE = """newest_service AS (
 )"""
 
 
-def _map_sql(name: str, map_type: str) -> str:
+def mapping_sql(name: str, map_type: str) -> str:
     return f"""{name} AS (
   SELECT lower(rtrim(source_id, ' ')) AS k, min(target_id) AS target_id FROM code_mapping
   WHERE map_type = '{map_type}' GROUP BY 1
@@ -150,7 +150,7 @@ _BANKS = f"""banks AS (
 
 
 RESOLVE_BANK_ACCOUNT_SQL = f"""
-WITH {_map_sql('org', 'Organization')}, {_BANKS},
+WITH {mapping_sql('org', 'Organization')}, {_BANKS},
 h AS (SELECT h.idd, CAST({_int('org.target_id')} AS INTEGER) AS org_id
       FROM invoice_hed h LEFT JOIN org ON lower(rtrim(h.OrganizationID, ' ')) = org.k)
 SELECT h.idd, h.org_id, b.bank AS bank_account_id,
@@ -170,14 +170,14 @@ def resolve_categories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _known_categories_sql() -> str:
+def known_categories_sql() -> str:
     from versync.plans.delivery import LOAD_TARGET_DIMENSIONS_SQL
 
     return f"""known AS (SELECT key AS title, target_id AS cid FROM ({LOAD_TARGET_DIMENSIONS_SQL}) WHERE kind = 'category')"""
 
 
 RESOLVE_CATEGORIES_SQL = f"""
-WITH {_known_categories_sql()}
+WITH {known_categories_sql()}
 SELECT s.idd, s.serviceGroup AS group_title,
        CASE WHEN coalesce(s.serviceGroup, '') <> '' THEN k.cid END AS category_id,
        CASE WHEN coalesce(s.serviceGroup, '') = '' THEN 'fail' WHEN k.cid IS NOT NULL THEN 'existing' ELSE 'create' END AS action,
@@ -207,7 +207,7 @@ def _routes_sql(source: str = "receipt") -> str:
         "CASE WHEN modeldaryaft = 'حواله' THEN BankAccount WHEN modeldaryaft = 'چک' THEN BankName "
         "WHEN modeldaryaft = 'نقد' THEN ReceiveType END"
     )
-    return f"""{_map_sql('ra', 'ReceiptAccount')},
+    return f"""{mapping_sql('ra', 'ReceiptAccount')},
 routed AS (SELECT r.*, nullif({key}, '') AS route_key FROM {source} r),
 routes AS (
   SELECT r.idd, r.route_key,
@@ -255,13 +255,13 @@ def validate_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return check_columns(contact_units(Tables(spark, folder)), "person_vid", "action")
 
 
-def _units_sql(spec, target_expr: str | None = None) -> str:
+def units_sql(spec, target_expr: str | None = None) -> str:
     return plan_units_sql(spec.table, spec.entity_key, spec.row_key, spec.target_id, spec.unit_column,
                           "BIGINT" if spec.target_type == "bigint" else "INTEGER", target_expr=target_expr)
 
 
 VALIDATE_CONTACTS_SQL = f"""
-WITH units AS ({_units_sql(MEMBERS)}), {_map_sql('g', 'Gender')},
+WITH units AS ({units_sql(MEMBERS)}), {mapping_sql('g', 'Gender')},
 u AS (
   SELECT u.person_vid, u.action,
          {_map_status("coalesce(CAST(m.gender AS VARCHAR), 'None')", 'g')} AS g_status,
@@ -292,7 +292,7 @@ def validate_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VALIDATE_PRODUCTS_SQL = f"""
-WITH units AS ({_units_sql(SERVICES)}), {_map_sql('pt', 'ProductType')}, {_map_sql('pu', 'ProductUnit')},
+WITH units AS ({units_sql(SERVICES)}), {mapping_sql('pt', 'ProductType')}, {mapping_sql('pu', 'ProductUnit')},
 u AS (
   SELECT u.service_vid, u.send_idd,
          CASE WHEN coalesce(s.serviceGroup, '') = '' THEN 'FAILED' END AS c_status,
@@ -329,7 +329,7 @@ def validate_receipts(spark: SparkSession, folder: str) -> DataFrame:
 _RECEIPT_TARGET = "CASE WHEN regexp_full_match(aID, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(aID) AS BIGINT) END"
 
 VALIDATE_RECEIPTS_SQL = f"""
-WITH units AS ({_units_sql(RECEIPTS, _RECEIPT_TARGET)}),
+WITH units AS ({units_sql(RECEIPTS, _RECEIPT_TARGET)}),
 person AS (
   SELECT lower(personVId) AS pk, memberAid FROM membership WHERE personVId IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY lower(personVId) ORDER BY idd DESC) = 1
@@ -352,7 +352,7 @@ FROM u
 """
 
 
-def invoice_checks(units: DataFrame, t: Tables, settings: Settings, creator_col: str) -> DataFrame:
+def invoice_checks(units: DataFrame, t: Tables, creator_col: str) -> DataFrame:
     """Header checks shared by both invoice kinds: organisation, creator and bank account statuses."""
     m = t["code_mapping"]
     units = ops.mapping_status(units, m, "Organization", "OrganizationID", "o_")
@@ -375,7 +375,7 @@ def store_invoice_units(t: Tables) -> DataFrame:
     line_fail = ops.first_line_failure(lines)
     units = units.join(line_fail, guid("invoiceVID") == F.col("_ik"), "left")
     units = ops.resolve_contact(units, t["membership"], "PersonVID", settings.lookup_key)
-    units = invoice_checks(units, t, settings, "CreatorUserVID")
+    units = invoice_checks(units, t, "CreatorUserVID")
     header = ops.first_failure([
         ("items", F.when(F.col("_ik").isNull(), F.lit(ops.FAILED))),
         ("contact", F.col("contact_status")),
@@ -412,8 +412,8 @@ def _header_joins_sql(alias: str, person: str, creator: str) -> str:
 
 
 VALIDATE_STORE_INVOICES_SQL = f"""
-WITH units AS ({_units_sql(STORE_INVOICES)}), {_newest_member_sql()}, {_NEWEST_SERVICE},
-{_map_sql('org', 'Organization')}, {_map_sql('cu', 'CreatorUser')}, {_map_sql('pu', 'ProductUnit')}, {_BANKS},
+WITH units AS ({units_sql(STORE_INVOICES)}), {_newest_member_sql()}, {_NEWEST_SERVICE},
+{mapping_sql('org', 'Organization')}, {mapping_sql('cu', 'CreatorUser')}, {mapping_sql('pu', 'ProductUnit')}, {_BANKS},
 lines AS (
   SELECT i.idd, lower(i.invoiceVID) AS ik,
          CASE WHEN s.serviceAid IS NULL OR s.serviceAid = 0 THEN 'FAILED' END AS l_product,
@@ -454,7 +454,7 @@ def service_invoice_units(t: Tables) -> DataFrame:
     units = _units(t, SERVICE_INVOICES)
     units = ops.resolve_contact(units, t["membership"], "personid", settings.lookup_key)
     units = ops.resolve_product(units, t["services"], "ProducVtID")
-    units = invoice_checks(units, t, settings, "CreatorUser")
+    units = invoice_checks(units, t, "CreatorUser")
     units = ops.mapping_status(units, m, "ProductUnit", "ProductUnitVID", "pu_", stringify_null=True)
     return units.withColumn("check", ops.first_failure([
         ("contact", F.col("contact_status")),
@@ -473,8 +473,8 @@ def validate_service_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VALIDATE_SERVICE_INVOICES_SQL = f"""
-WITH units AS ({_units_sql(SERVICE_INVOICES)}), {_newest_member_sql()}, {_NEWEST_SERVICE},
-{_map_sql('org', 'Organization')}, {_map_sql('cu', 'CreatorUser')}, {_map_sql('pu', 'ProductUnit')}, {_BANKS},
+WITH units AS ({units_sql(SERVICE_INVOICES)}), {_newest_member_sql()}, {_NEWEST_SERVICE},
+{mapping_sql('org', 'Organization')}, {mapping_sql('cu', 'CreatorUser')}, {mapping_sql('pu', 'ProductUnit')}, {_BANKS},
 u AS (
   SELECT u.unit_id, u.send_idd,
          {_header_checks_sql('h', 'personid', 'CreatorUser')},
