@@ -56,3 +56,17 @@ def test_sync_stream_checks_equal_batch_checks(spark, sf001):
 
     streamed = sync_stream(spark, sf001).select("person_vid", "action", "status", "failed_check")
     assert rows_of_spark(streamed) == rows_of_spark(validate_contacts(spark, sf001))
+
+
+def test_receipt_stream_equals_batch_plan(spark, sf001, scratch_dir):
+    from versync.model import RECEIPTS
+    from versync.operators.mappings import Settings
+    from versync.plans.versions import plan_receipt_work_units
+
+    t = Tables(spark, sf001)
+    source = inc.split_for_stream(t["receipt"], os.path.join(scratch_dir, "src"), 2)
+    floor_plan = plan_receipt_work_units(spark, sf001)
+    floor = Settings.read(t["code_mapping"]).floor("receipt")
+    streamed = inc.stream_units(spark, RECEIPTS, source, os.path.join(scratch_dir, "state"),
+                                os.path.join(scratch_dir, "ckpt"), floor)
+    assert rows_of_spark(streamed) == rows_of_spark(floor_plan)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
-from versync.model import MEMBERS, SCHEMAS
+from versync.model import MEMBERS, SCHEMAS, EntitySpec
 from versync.operators import deals as deal_ops
 from versync.operators.versions import plan_work_units
 
@@ -91,66 +91,80 @@ class Derived:
         self.name, self.schema, self.compute = name, schema, compute
 
 
-def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS,
-                      derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` handler that keeps the member work-unit table up to date.
+def unit_schema(spec: EntitySpec) -> str:
+    """Schema of the maintained work-unit table of one entity kind."""
+    return (f"{spec.unit_column} STRING, action STRING, target_id {spec.target_type.upper()}, send_idd BIGINT, "
+            "group_keys ARRAY<STRING>")
+
+
+def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets: int = BUCKETS,
+               derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` handler that keeps one entity kind's work-unit table up to date.
 
     New versions are appended to the stored versions (rows already stored
-    are skipped, so a replayed batch adds nothing); the units of the persons
-    the batch touched are planned again from their stored versions and
-    replace those persons' units.  A ``derived`` result is recomputed for
-    the same persons in the same micro-batch.
+    are skipped, so a replayed batch adds nothing); the units of the
+    entities the batch touched are planned again from their stored versions
+    and replace those entities' units.  A ``derived`` result is recomputed
+    for the same entities in the same micro-batch.
     """
-    schema = SCHEMAS["membership"]
+    schema = SCHEMAS[spec.table]
+    units_schema = unit_schema(spec)
+    key = spec.unit_column
     versions_path, units_path = f"{state.root}/versions", f"{state.root}/units"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["idd"]).withColumn(BUCKET, bucket_of(guid("personVId"), buckets))
+        fresh = batch.dropDuplicates([spec.version]).withColumn(BUCKET, bucket_of(guid(spec.entity_key), buckets))
         touched = _touched(fresh)
         if not touched:
             state.commit(batch_id)
             return
         stored = _read_buckets(spark, versions_path, schema, touched)
-        new = fresh.join(stored.select("idd"), "idd", "left_anti")
+        new = fresh.join(stored.select(spec.version), spec.version, "left_anti")
         new.write.mode("append").partitionBy(BUCKET).parquet(versions_path)
         versions = _read_buckets(spark, versions_path, schema, touched)
-        persons = fresh.filter(F.col("personVId").isNotNull()).select(guid("personVId").alias("person_vid")).distinct()
+        entities = fresh.filter(F.col(spec.entity_key).isNotNull()).select(guid(spec.entity_key).alias(key)).distinct()
         replanned = plan_work_units(
-            versions.join(persons, guid("personVId") == F.col("person_vid"), "left_semi"), MEMBERS, floor
-        ).withColumn(BUCKET, bucket_of(F.col("person_vid"), buckets))
-        current = _read_buckets(spark, units_path, UNIT_SCHEMA, touched)
-        kept = current.join(persons, "person_vid", "left_anti")
+            versions.join(entities, guid(spec.entity_key) == F.col(key), "left_semi"), spec, floor
+        ).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+        current = _read_buckets(spark, units_path, units_schema, touched)
+        kept = current.join(entities, key, "left_anti")
         _overwrite_buckets(kept.unionByName(replanned), units_path)
         if derived is not None:
             path = f"{state.root}/{derived.name}"
             fresh_rows = derived.compute(replanned.drop(BUCKET), versions.drop(BUCKET)).withColumn(
-                BUCKET, bucket_of(F.col("person_vid"), buckets))
-            old_rows = _read_buckets(spark, path, derived.schema, touched).join(persons, "person_vid", "left_anti")
+                BUCKET, bucket_of(F.col(key), buckets))
+            old_rows = _read_buckets(spark, path, derived.schema, touched).join(entities, key, "left_anti")
             _overwrite_buckets(old_rows.unionByName(fresh_rows), path)
         state.commit(batch_id)
 
     return handle
 
 
+def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS,
+                      derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
+    """:func:`unit_batch` for members."""
+    return unit_batch(state, MEMBERS, floor, buckets, derived)
+
+
 def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(f"{schema}, {BUCKET} INT").parquet(path).drop(BUCKET)
 
 
-def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
-    """Plans member work units from a stream of membership files until the stream is drained.
+def stream_units(spark: SparkSession, spec: EntitySpec, source_dir: str, state_dir: str, checkpoint_dir: str,
+                 floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
+    """Plans one entity kind's work units from a stream of its version files until the stream is drained.
 
     Returns the maintained units, or the maintained ``derived`` result when one is given.
     """
     state = StreamState(spark, state_dir)
-    stream = spark.readStream.schema(SCHEMAS["membership"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(SCHEMAS[spec.table]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(member_unit_batch(state, floor, derived=derived))
+        stream.writeStream.foreachBatch(unit_batch(state, spec, floor, derived=derived))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -158,7 +172,13 @@ def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, ch
     query.awaitTermination()
     if derived is not None:
         return _read_all(spark, f"{state.root}/{derived.name}", derived.schema)
-    return _read_all(spark, f"{state.root}/units", UNIT_SCHEMA)
+    return _read_all(spark, f"{state.root}/units", unit_schema(spec))
+
+
+def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
+                        floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
+    """:func:`stream_units` for members."""
+    return stream_units(spark, MEMBERS, source_dir, state_dir, checkpoint_dir, floor, files_per_trigger, derived)
 
 
 def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame,
