@@ -228,18 +228,23 @@ FROM routes
 # ------------------------------------------------------------------ validations
 
 
-def _units(t: Tables, spec, cols: list[str] | None = None) -> DataFrame:
-    """Work units of a table with the columns of their send rows (all columns by default)."""
-    floor = Settings.read(t["code_mapping"]).floor(spec.table)
-    df = t[spec.table]
-    units = plan_work_units(df, spec, floor)
-    return with_send_rows(units, df, cols or [c for c in df.columns if c != "idd"])
+def _units(t: Tables, spec, cols: list[str] | None = None, planned: DataFrame | None = None,
+           rows: DataFrame | None = None) -> DataFrame:
+    """Work units of a table with the columns of their send rows (all columns by default).
 
+    ``planned`` units and the ``rows`` holding their send rows can be given,
+    as a stream does for the entities one micro-batch touched.
+    """
+    df = t[spec.table] if rows is None else rows
+    if planned is None:
+        planned = plan_work_units(df, spec, Settings.read(t["code_mapping"]).floor(spec.table))
+    return with_send_rows(planned, df, cols or [c for c in df.columns if c != "idd"])
 
-def contact_units(t: Tables) -> DataFrame:
+
+def contact_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Member units with their send rows, the mapped gender and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
-    units = _units(t, MEMBERS)
+    units = _units(t, MEMBERS, planned=planned, rows=rows)
     units = ops.mapping_status(units, t["code_mapping"], "Gender", "gender", "g_", stringify_null=True)
     city = ops.setting_status(settings, "DefaultCityID")
     needs_city = (F.col("action") == "CREATE") | ~blank("Address1")
@@ -275,9 +280,9 @@ FROM u
 """
 
 
-def product_units(t: Tables) -> DataFrame:
+def product_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Service units with their send rows, mapped type and unit and the ``check`` result."""
-    units = _units(t, SERVICES)
+    units = _units(t, SERVICES, planned=planned, rows=rows)
     units = ops.mapping_status(units, t["code_mapping"], "ProductType", "type", "t_", stringify_null=True)
     units = ops.mapping_status(units, t["code_mapping"], "ProductUnit", "unitref", "u_", stringify_null=True)
     category = F.when(blank("serviceGroup"), F.lit(ops.FAILED))
@@ -309,10 +314,10 @@ FROM u
 """
 
 
-def receipt_units(t: Tables) -> DataFrame:
+def receipt_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Receipt units with their send rows, contact, routed account and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
-    units = _units(t, RECEIPTS)
+    units = _units(t, RECEIPTS, planned=planned, rows=rows)
     units = ops.resolve_contact(units, t["membership"], "personid", "personVId")
     units = ops.route_receipt_account(units, t["code_mapping"], settings)
     amount = F.when(F.col("Amount").isNull(), F.lit(ops.UNCHANGED))
@@ -361,12 +366,12 @@ def invoice_checks(units: DataFrame, t: Tables, creator_col: str) -> DataFrame:
     return units
 
 
-def store_invoice_units(t: Tables) -> DataFrame:
+def store_invoice_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Store invoice units with their send rows, resolved dependencies and the ``check`` result:
     header checks first, then the live lines by ascending idd."""
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
-    units = _units(t, STORE_INVOICES)
+    units = _units(t, STORE_INVOICES, planned=planned, rows=rows)
     # Repeated line rows are harmless here: only the first failing line per invoice is kept.
     lines = live_rows(t["invoice_item"]).filter(F.col("invoiceVID").isNotNull())
     lines = ops.resolve_product(lines, t["services"])
@@ -447,11 +452,11 @@ FROM u
 """
 
 
-def service_invoice_units(t: Tables) -> DataFrame:
+def service_invoice_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Service invoice units with their send rows, resolved dependencies and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
-    units = _units(t, SERVICE_INVOICES)
+    units = _units(t, SERVICE_INVOICES, planned=planned, rows=rows)
     units = ops.resolve_contact(units, t["membership"], "personid", settings.lookup_key)
     units = ops.resolve_product(units, t["services"], "ProducVtID")
     units = invoice_checks(units, t, "CreatorUser")

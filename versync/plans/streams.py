@@ -12,7 +12,7 @@ from versync.sources.tables import Tables
 from versync.streaming import incremental as inc
 
 # Micro-batches the replayed tables are split into.
-STREAM_PARTS = 4
+STREAM_PARTS = 2
 
 
 def stream_member_work_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,33 +35,46 @@ def stream_deal_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHECK_SCHEMA = (
-    "person_vid STRING, action STRING, target_id INT, send_idd BIGINT, status STRING, failed_check STRING"
+    "entity STRING, unit_key STRING, action STRING, target_id BIGINT, send_idd BIGINT, status STRING, failed_check STRING"
 )
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Contact sync driven by the member stream: each micro-batch re-plans the persons it touched
-    against the stored versions and checks their units (gender mapping, default city) in the same
-    batch; the result is the maintained check table, one row per unit."""
-    from versync.functions.keys import blank
-    from versync.operators import resolve as ops
-    from versync.operators.versions import with_send_rows
+    """The sync driven by streams of source row versions, one stream per entity kind.
+
+    Each micro-batch stores its new versions, re-plans the entities it
+    touched against the stored versions and runs their checks (mappings,
+    dependencies, defaults, bank accounts) in the same batch; the result is
+    the maintained check table of every kind, one row per unit.
+    """
+    from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_INVOICES
+    from versync.plans import resolve
 
     t = Tables(spark, folder)
     settings = Settings.read(t["code_mapping"])
-    mappings = t["code_mapping"]
-    city = ops.setting_status(settings, "DefaultCityID")
-
-    def checks(units: DataFrame, versions: DataFrame) -> DataFrame:
-        rows = with_send_rows(units, versions, ["gender", "Address1"])
-        rows = ops.mapping_status(rows, mappings, "Gender", "gender", "g_", stringify_null=True)
-        needs_city = (F.col("action") == "CREATE") | ~blank("Address1")
-        fail = ops.first_failure([("gender", F.col("g_status")), ("city", F.when(needs_city, city))])
-        return rows.select("person_vid", "action", "target_id", "send_idd",
-                           fail.getField("status").alias("status"), fail.getField("failed_check").alias("failed_check"))
-
-    floor = settings.floor("membership")
+    kinds = [
+        (MEMBERS, resolve.contact_units), (SERVICES, resolve.product_units),
+        (STORE_INVOICES, resolve.store_invoice_units), (SERVICE_INVOICES, resolve.service_invoice_units),
+        (RECEIPTS, resolve.receipt_units),
+    ]
     work = stage_folder(spark, "sync-stream")
-    source = inc.split_for_stream(t["membership"], f"{work}/source", STREAM_PARTS)
-    derived = inc.Derived("contact_checks", CHECK_SCHEMA, checks)
-    return inc.stream_member_units(spark, source, f"{work}/state", f"{work}/checkpoint", floor, derived=derived)
+    results = []
+    for spec, units_of in kinds:
+        def checks(units: DataFrame, versions: DataFrame, spec=spec, units_of=units_of) -> DataFrame:
+            checked = units_of(t, planned=units, rows=versions)
+            return checked.select(
+                F.lit(spec.table).alias("entity"), F.col(spec.unit_column).alias("unit_key"), "action",
+                F.col("target_id").cast("bigint").alias("target_id"), "send_idd",
+                F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"),
+                F.col(spec.unit_column),
+            )
+
+        source = inc.split_for_stream(t[spec.table], f"{work}/{spec.table}/source", STREAM_PARTS)
+        derived = inc.Derived("checks", f"{CHECK_SCHEMA}, {spec.unit_column} STRING", checks)
+        results.append(inc.stream_units(spark, spec, source, f"{work}/{spec.table}/state",
+                                        f"{work}/{spec.table}/checkpoint", settings.floor(spec.table),
+                                        derived=derived).drop(spec.unit_column))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
