@@ -59,8 +59,10 @@ def apply_outcomes(df: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> Data
     ``outcomes`` has ``row_key`` (lower-cased), ``outcome``, ``target_id``,
     ``reason``, ``received_at`` and ``response_id``.  Per entity only the
     latest answer applies: rows with the answered row key get SYNCED and the
-    new id, or FAILED and the entity's known id; the entity's other rows
-    become SUPERSEDED with their ids intact.  Returns the changed rows:
+    new id, or FAILED and the entity's known id (a failure that still carries
+    a new id, such as a failed confirmation of an accepted invoice, keeps
+    it, so a retry updates); the entity's other rows become SUPERSEDED with
+    their ids intact.  Returns the changed rows:
     ``idd``, status, message and target id.
     """
     ent = guid(spec.entity_key)
@@ -89,7 +91,7 @@ def apply_outcomes(df: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> Data
     )
     new_target = (
         F.when(processed & success, F.col("_a.target_id"))
-        .when(processed, F.col("_known"))
+        .when(processed, F.coalesce(F.col("_a.target_id"), F.col("_known")))
         .otherwise(target)
     )
     new_target = F.when(processed, new_target.cast(stored_type)).otherwise(F.col(spec.target_id))

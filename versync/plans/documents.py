@@ -54,6 +54,16 @@ def member_bodies(t: Tables, units: DataFrame | None = None) -> DataFrame:
     ).unionByName(updates.select("send_idd", F.col("memberVId").alias("row_key"), "action", F.to_json(core).alias("body")))
 
 
+def member_follow_ups(t: Tables, units: DataFrame | None = None) -> DataFrame:
+    """Custom-field requests of the UPDATE member units that have fields: ``send_idd``, ``row_key``,
+    ``step``, ``body``.  A failed custom-field step fails its unit."""
+    updates = member_documents(t, units).filter(F.col("action") == "UPDATE")
+    custom = docs.contact_update_steps(updates)["custom_fields"]
+    return updates.select(
+        "send_idd", F.col("memberVId").alias("row_key"), F.lit("custom_fields").alias("step"), F.to_json(custom).alias("body")
+    ).filter(F.col("body").isNotNull())
+
+
 def contact_create_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The nested contact document of every CREATE member unit that passes its checks."""
     units = member_documents(Tables(spark, folder)).filter(F.col("action") == "CREATE")
@@ -237,6 +247,22 @@ def outbox(bodies: DataFrame, entity: str, run_id: int, job_id: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+# Route of each follow-up step: (method, path).
+FOLLOW_UP_ROUTES = {
+    "custom_fields": ("PUT", "/api/asanito/CustomField/EditCustomFields"),
+    "confirm": ("PUT", "/api/asanito/Invoice/ChangeStatus"),
+}
+
+
+def follow_up_outbox(follow_ups: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
+    """Outbox rows of follow-up requests (``send_idd``, ``row_key``, ``step``, ``body``), one step at a time."""
+    rows = follow_ups.withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json("body"))
+    parts = []
+    for step, (method, path) in FOLLOW_UP_ROUTES.items():
+        parts.append(to_requests(rows.filter(F.col("step") == step), run_id, job_id, entity, path, method, step))
+    return parts[0].unionByName(parts[1])
+
+
 def build_requests(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """The outbox of one run over every entity kind: request key, step, method, path and exact JSON body."""
     t = Tables(spark, folder)

@@ -91,32 +91,63 @@ def _check_changes(checked: DataFrame, narrow: DataFrame, spec: EntitySpec) -> D
     return skipped.unionByName(failed)
 
 
-def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_id: str, run_id: int) -> DataFrame:
+def unit_outcomes(classified: DataFrame) -> DataFrame:
+    """One outcome per sent unit version: the create or update answer, turned into a failure when a
+    follow-up step (custom fields, confirmation) failed; the new id is kept either way."""
+    primary = classified.filter(F.col("step").isin("create", "update"))
+    follow = classified.filter(F.col("step").isin("custom_fields", "confirm") & (F.col("outcome") == "failure"))
+    failed = follow.groupBy("row_key", "idd").agg(F.min_by("reason", "response_id").alias("_follow_reason"))
+    merged = primary.join(failed, ["row_key", "idd"], "left")
+    lost = (F.col("outcome") == "success") & F.col("_follow_reason").isNotNull()
+    return merged.select(
+        "response_id", "entity", "row_key", "idd", "step", "received_at",
+        F.when(lost, F.lit("failure")).otherwise(F.col("outcome")).alias("outcome"),
+        "target_id",
+        F.when(lost, F.col("_follow_reason")).otherwise(F.col("reason")).alias("reason"),
+    )
+
+
+def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_id: str, run_id: int,
+          follow_ups: DataFrame | None = None) -> DataFrame:
     """Write-back of one sync run: local check failures, then the outcomes of the delivered requests.
 
     ``units`` carry the ``check`` result per unit; ``bodies`` the request
-    bodies of the passing units.  The table is read once (its narrow state
-    columns, checkpointed); a row touched by both keeps the answer-driven
-    change.
+    bodies of the passing units; ``follow_ups`` the requests that follow an
+    accepted write (custom fields, confirmations).  The table is read once
+    (its narrow state columns, checkpointed); a row touched by both keeps
+    the answer-driven change.
     """
     narrow = narrow_state(t[spec.table], spec)
     checked = units.select("send_idd", F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"))
     requests = docs.outbox(bodies, spec.table, run_id, job_id)
+    if follow_ups is not None:
+        requests = requests.unionByName(docs.follow_up_outbox(follow_ups, spec.table, run_id, job_id))
     answers = recorded_answers(requests, t["crm_response"])
-    outcomes = dlv.classify_responses(answers.withColumn("entity", F.lit(spec.table))).filter(
-        F.col("step").isin("create", "update")
-    )
+    outcomes = unit_outcomes(dlv.classify_responses(answers.withColumn("entity", F.lit(spec.table))))
     changes = _check_changes(checked, narrow, spec).unionByName(state.apply_outcomes(narrow, spec, outcomes))
     ranked = changes.withColumn("_o", F.when(F.col(spec.status).isin("SYNCED", "FAILED", "SUPERSEDED"), 2).otherwise(1))
     best = ranked.groupBy(spec.version).agg(F.max_by(F.struct(spec.status, spec.message, spec.target_id), "_o").alias("_c"))
     return best.select(spec.version, "_c.*")
 
 
+def confirmations(bodies: DataFrame, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """The status-change request that follows each invoice write: status 3 and the Jalali run time.
+
+    The target's invoice id comes from the write's answer when the request
+    is sent; the request identity is the invoice version and the step.
+    """
+    from versync.functions.jalali import jalali_literal_stamp
+
+    body = F.to_json(F.struct(F.lit(3).alias("status"), F.lit(jalali_literal_stamp(as_of)).alias("sellDate")))
+    return bodies.select("send_idd", "row_key", F.lit("confirm").alias("step"), body.alias("body"))
+
+
 def sync_contacts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Member units to contacts: local checks, create or update documents, answers, written-back state."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.contact_units(t))
-    return _sync(t, MEMBERS, units, docs.member_bodies(t, units), "sync_contacts", run_id)
+    return _sync(t, MEMBERS, units, docs.member_bodies(t, units), "sync_contacts", run_id,
+                 follow_ups=docs.member_follow_ups(t, units))
 
 
 def sync_products(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -141,14 +172,16 @@ def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> Da
     """Store invoice units to invoices; deals for trigger lines follow in :func:`create_invoice_deals`."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.store_invoice_units(t))
-    return _sync(t, STORE_INVOICES, units, docs.store_invoice_bodies(t, units), "sync_store_invoices", run_id)
+    bodies = docs.store_invoice_bodies(t, units)
+    return _sync(t, STORE_INVOICES, units, bodies, "sync_store_invoices", run_id, follow_ups=confirmations(bodies))
 
 
 def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
     """Service invoice units to invoices."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.service_invoice_units(t))
-    return _sync(t, SERVICE_INVOICES, units, docs.service_invoice_bodies(t, units), "sync_service_invoices", run_id)
+    bodies = docs.service_invoice_bodies(t, units)
+    return _sync(t, SERVICE_INVOICES, units, bodies, "sync_service_invoices", run_id, follow_ups=confirmations(bodies))
 
 
 def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
