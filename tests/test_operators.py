@@ -185,3 +185,24 @@ def test_outcome_write_back_is_stable(spark, sf001, scratch_dir):
     joined = again.join(written.select("idd", F.col("fetchStatus").alias("s0"), F.col("memberAid").alias("a0")), "idd")
     changed = ~F.col("fetchStatus").eqNullSafe(F.col("s0")) | ~F.col("memberAid").eqNullSafe(F.col("a0"))
     assert joined.filter(changed).count() == 0
+
+
+def test_failed_follow_up_fails_the_unit_but_keeps_the_new_id(spark):
+    from versync.model import STORE_INVOICES
+    from versync.plans.sync import unit_outcomes
+
+    classified = spark.createDataFrame(
+        [(1, "invoice_hed", "inv-1", 10, "create", "success", 555, None),
+         (2, "invoice_hed", "inv-1", 10, "confirm", "failure", None, "Entity not found"),
+         (3, "invoice_hed", "inv-2", 20, "create", "success", 777, None)],
+        "response_id BIGINT, entity STRING, row_key STRING, idd BIGINT, step STRING, outcome STRING, "
+        "target_id BIGINT, reason STRING",
+    ).withColumn("received_at", F.lit("2024-01-01 00:00:00").cast("timestamp"))
+    merged = {r.row_key: (r.outcome, r.target_id, r.reason) for r in unit_outcomes(classified).collect()}
+    assert merged == {"inv-1": ("failure", 555, "Entity not found"), "inv-2": ("success", 777, None)}
+    headers = spark.createDataFrame(
+        [(10, "INV-1", None, None, None), (20, "inv-2", None, None, None)],
+        "idd BIGINT, invoiceVID STRING, invoiceAID INT, fetchStatus STRING, fetchMessage STRING",
+    )
+    changed = {r.idd: (r.fetchStatus, r.invoiceAID) for r in state.apply_outcomes(headers, STORE_INVOICES, unit_outcomes(classified)).collect()}
+    assert changed == {10: ("FAILED", 555), 20: ("SYNCED", 777)}
