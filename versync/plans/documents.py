@@ -116,6 +116,19 @@ def product_fields(t: Tables, units: DataFrame) -> DataFrame:
     )
 
 
+def category_creations(t: Tables, units: DataFrame) -> DataFrame:
+    """One create request body per distinct new root category title of the passing service units.
+
+    A title is created once however many services name it; the services
+    wait for the next run, when the category is known.
+    """
+    units = resolve.resolve_categories(_passing(units), t["crm_response"]).filter(F.col("category_action") == "create")
+    titles = units.select(F.col("serviceGroup").alias("title")).distinct()
+    return titles.select(
+        "title", F.to_json(F.struct(F.col("title"), F.lit(0).alias("parentId"))).alias("body")
+    )
+
+
 def product_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Product document fields of every service unit that passes its checks and has a known category."""
     t = Tables(spark, folder)

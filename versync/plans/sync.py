@@ -130,6 +130,17 @@ def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_
     return best.select(spec.version, "_c.*")
 
 
+def recreated(units: DataFrame, t: Tables, spec: EntitySpec) -> DataFrame:
+    """UPDATE units whose update the target answered with 404, turned into CREATE units.
+
+    Their create documents go out in a second pass; the update's answer and
+    the create's answer are told apart by their step.
+    """
+    missing = dlv.recreate_missing(t["crm_response"], (spec.table,)).select(F.col("idd").alias("send_idd"))
+    return units.filter(F.col("action") == "UPDATE").join(missing, "send_idd", "left_semi").withColumn(
+        "action", F.lit("CREATE"))
+
+
 def confirmations(bodies: DataFrame, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
     """The status-change request that follows each invoice write: status 3 and the Jalali run time.
 
@@ -173,7 +184,9 @@ def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> Da
     t = Tables(spark, folder)
     units = cut_lineage(checks.store_invoice_units(t))
     bodies = docs.store_invoice_bodies(t, units)
-    return _sync(t, STORE_INVOICES, units, bodies, "sync_store_invoices", run_id, follow_ups=confirmations(bodies))
+    bodies = bodies.unionByName(docs.store_invoice_bodies(t, recreated(units, t, STORE_INVOICES)), allowMissingColumns=True)
+    return _sync(t, STORE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"), "sync_store_invoices",
+                 run_id, follow_ups=confirmations(bodies))
 
 
 def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -181,7 +194,9 @@ def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) ->
     t = Tables(spark, folder)
     units = cut_lineage(checks.service_invoice_units(t))
     bodies = docs.service_invoice_bodies(t, units)
-    return _sync(t, SERVICE_INVOICES, units, bodies, "sync_service_invoices", run_id, follow_ups=confirmations(bodies))
+    bodies = bodies.unionByName(docs.service_invoice_bodies(t, recreated(units, t, SERVICE_INVOICES)), allowMissingColumns=True)
+    return _sync(t, SERVICE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"),
+                 "sync_service_invoices", run_id, follow_ups=confirmations(bodies))
 
 
 def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
