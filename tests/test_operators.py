@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+
+import pytest
 import os
 
 from pyspark.sql import functions as F
@@ -206,3 +208,30 @@ def test_failed_follow_up_fails_the_unit_but_keeps_the_new_id(spark):
     )
     changed = {r.idd: (r.fetchStatus, r.invoiceAID) for r in state.apply_outcomes(headers, STORE_INVOICES, unit_outcomes(classified)).collect()}
     assert changed == {10: ("FAILED", 555), 20: ("SYNCED", 777)}
+
+
+def test_requests_keep_nulls_and_encode_query(spark):
+    docs = spark.createDataFrame(
+        [("r1", 1, "a b&c", True, None), ("r2", 2, None, False, 5)],
+        "row_key STRING, idd BIGINT, q STRING, flag BOOLEAN, n INT",
+    ).withColumn("document", F.struct(F.col("q").alias("title"), F.col("n").alias("count")))
+    out = delivery.to_requests(docs, 9, "job", "services", "/api/x", "GET", "create", "document",
+                               query={"q": F.col("q"), "flag": F.col("flag")})
+    rows = {r.row_key: r for r in out.collect()}
+    assert json.loads(rows["r1"].body) == {"title": "a b&c", "count": None}
+    assert rows["r1"].path == "/api/x?q=a+b%26c&flag=true"
+    assert rows["r2"].path == "/api/x?flag=false"
+    assert rows["r1"].request_key != rows["r2"].request_key
+
+
+def test_reports_reject_what_is_not_allowed(spark):
+    from versync.operators import reports
+
+    df = spark.createDataFrame([(1, "x", "FAILED")], "idd BIGINT, name STRING, fetchStatus STRING")
+    with pytest.raises(ValueError):
+        reports.records_by_status(df, "SYNCED")
+    with pytest.raises(ValueError):
+        reports.search_table(df, "membership", "Address1", "x")
+    with pytest.raises(ValueError):
+        reports.search_table(df, "unknown_table", "name", "x")
+    assert reports.records_by_status(df, " failed ").count() == 1
