@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import json
-
-import pytest
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from versync.model import MEMBERS, SCHEMAS
