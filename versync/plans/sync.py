@@ -183,8 +183,8 @@ def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> Da
     """Store invoice units to invoices; deals for trigger lines follow in :func:`create_invoice_deals`."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.store_invoice_units(t))
-    bodies = docs.store_invoice_bodies(t, units)
-    bodies = bodies.unionByName(docs.store_invoice_bodies(t, recreated(units, t, STORE_INVOICES)), allowMissingColumns=True)
+    # One document pass over the units and the 404-recreated ones: the lines are grouped once.
+    bodies = docs.store_invoice_bodies(t, units.unionByName(recreated(units, t, STORE_INVOICES)))
     return _sync(t, STORE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"), "sync_store_invoices",
                  run_id, follow_ups=confirmations(bodies))
 
@@ -193,8 +193,7 @@ def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) ->
     """Service invoice units to invoices."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.service_invoice_units(t))
-    bodies = docs.service_invoice_bodies(t, units)
-    bodies = bodies.unionByName(docs.service_invoice_bodies(t, recreated(units, t, SERVICE_INVOICES)), allowMissingColumns=True)
+    bodies = docs.service_invoice_bodies(t, units.unionByName(recreated(units, t, SERVICE_INVOICES)))
     return _sync(t, SERVICE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"),
                  "sync_service_invoices", run_id, follow_ups=confirmations(bodies))
 
