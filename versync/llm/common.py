@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Distinct words (or text pieces) that one Python worker remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:

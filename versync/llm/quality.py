@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,26 +53,26 @@ class QualityModel:
     intercept: float
 
 
-def _fit(texts: list[tuple[int, bytes]], alpha: float = 0.5, beta: float = 0.02, l1: float = 1e-4,
+def _fit(texts: Iterable[tuple[int, bytes]], alpha: float = 0.5, beta: float = 0.02, l1: float = 1e-4,
          l2: float = 1e-3, passes: int = 3) -> tuple[np.ndarray, float]:
     """FTRL-proximal: per-coordinate learning rates, with L1 leaving rare n-grams at zero."""
     features = _Features()
-    examples = []
+    examples, seen, positive = [], 0, 0
     for label, text in texts:
+        seen, positive = seen + 1, positive + label
         ids, counts = np.unique(features.buckets(text), return_counts=True)
         if len(ids):
-            examples.append((label, ids.astype(np.int32), (10 * counts / counts.sum()).astype(np.float32)))
+            examples.append((label, ids.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)))
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    positive = sum(label for label, _ in texts)
-    bias = float(np.log((positive + 1) / (len(texts) - positive + 1)))
+    bias = float(np.log((positive + 1) / (seen - positive + 1)))
 
     def weights(at) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     for _ in range(passes):
-        for label, ids, x in examples:
-            w = weights(ids)
+        for label, ids, counts in examples:
+            w, x = weights(ids), counts * (10 / counts.sum())
             gradient = (1 / (1 + np.exp(-np.clip(bias + w @ x, -35, 35))) - label) * x
             squared = gradient * gradient
             z[ids] += gradient - (np.sqrt(n[ids] + squared) - np.sqrt(n[ids])) / alpha * w
@@ -93,9 +94,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
               .orderBy("_order_", "text").limit(rows).coalesce(1))
 
     def fit(batches):
-        texts = [(row["_label_"], row["text"]) for batch in batches for row in batch.to_pylist()]
-        if texts:
-            weights, bias = _fit(texts)
+        weights, bias = _fit((label.as_py(), text.as_py()) for batch in batches for label, text in zip(batch[0], batch[1]))
+        if weights.any():
             yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float32).tobytes()], "intercept": [bias]})
 
     fitted = sample.mapInArrow(fit, "weights binary, intercept double").collect()

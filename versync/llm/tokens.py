@@ -47,6 +47,8 @@ class PieceEncoder:
         self.known: dict[str, tuple[str, int, str]] = {}
         self.older: dict[str, tuple[str, int, str]] = {}
         self.compatible: dict[tuple[str, str], bool] = {}
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.longest = max(map(len, self.scores))
 
     def _parts_pattern(self) -> re.Pattern:
         """Cuts a text where no piece can reach across: before spaces and, if the vocabulary allows, around letters."""
@@ -58,48 +60,85 @@ class PieceEncoder:
         letters = re.escape("".join(sorted({c for piece in self.scores for c in piece if c.isalpha()})))
         return re.compile(f"{SPACE}*[{letters}]+|{SPACE}*[^{SPACE}{letters}]+|{SPACE}+")
 
-    def merge(self, text: str) -> list[str]:
-        """Plain merging: join the best-scored neighbours, leftmost first, until no pair is a piece."""
-        symbols, scores = list(text), self.scores
-        while True:
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two symbols whose merge completes ``piece``, found by merging its characters anew.
+
+        The best-scored neighbours join first, the leftmost of equals.  None if merging ends elsewhere.
+        """
+        symbols, scores, last = list(piece), self.scores, None
+        while len(symbols) > 1:
             best, at = None, 0
             for i in range(len(symbols) - 1):
                 score = scores.get(symbols[i] + symbols[i + 1])
                 if score is not None and (best is None or score > best):
                     best, at = score, i
             if best is None:
-                return symbols
+                return None
+            last = symbols[at], symbols[at + 1]
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        return last
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        if piece not in self.halves:
+            self.halves[piece] = self._last_merge(piece)
+        return self.halves[piece]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces anew never joins symbols across their border.
+
+        Goes back in time: undoes the later merge of the two pieces, and looks at each moment whether
+        the symbols that then met at the border would have joined before that merge.
+        """
+        scores, limit, ties_join = self.scores, float("-inf"), True
+        while True:
+            joined = scores.get(left + right)
+            if joined is not None and (joined > limit or (ties_join and joined == limit)):
+                return False
+            of_left = scores[left] if len(left) > 1 else float("inf")
+            of_right = scores[right] if len(right) > 1 else float("inf")
+            if of_left == of_right == float("inf"):
+                return True
+            # Of equal merges the leftmost comes first, so the right piece's is the later one.
+            if of_left < of_right:
+                limit, ties_join, left = of_left, False, self._halves(left)[1]
+            else:
+                limit, ties_join, right = of_right, True, self._halves(right)[0]
 
     def _fits(self, last: str, piece: str) -> bool:
-        """Whether merging both pieces' text anew gives these two pieces (without ``last``: this one)."""
+        """Whether ``piece`` can follow ``last``, or start a part if that is empty."""
+        if len(piece) > 1 and self._halves(piece) is None:
+            return False
+        if not last:
+            return True
         fits = self.compatible.get((last, piece))
         if fits is None:
             if len(self.compatible) > CACHE_ENTRIES:
                 self.compatible.clear()
-            fits = self.compatible[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
+            fits = self.compatible[last, piece] = self._stay_apart(last, piece)
         return fits
 
     def split(self, text: str) -> list[str]:
         """The pieces of one part; a character outside the vocabulary is a piece of its own."""
-        longest = [1] * len(text)
-        for end, size in self.automaton.iter(text):
-            longest[end - size + 1] = size
         failed = bytearray(len(text) + 1)
         path: list[str] = []
-        at, size = 0, longest[0]
+        scores, reach, longest = self.scores, self.automaton.longest_prefix, self.longest
+        at, size = 0, 0
         while at < len(text):
+            if not size:
+                size = reach(text[at:at + longest]) or 1
             last = path[-1] if path else ""
             while size:
                 piece = text[at:at + size]
-                if not failed[at + size] and (size == 1 or piece in self.scores) and self._fits(last, piece):
+                if (size == 1 or piece in scores) and not failed[at + size] and self._fits(last, piece):
                     break
                 size -= 1
             if size:
                 path.append(piece)
                 at += size
-                size = longest[at] if at < len(text) else 0
-            else:
+                size = 0
+                continue
+            # Nothing fits here: give the last piece back and try a shorter one in its place.
+            while not size:
                 failed[at] = 1
                 size = len(path.pop())
                 at -= size
