@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Distinct words (or text pieces) that one Python worker remembers before it starts afresh.
-CACHE_ENTRIES = 150_000
+CACHE_ENTRIES = 100_000
+# Rows that go to a Python worker at once; texts are long, and both sides hold a whole batch.
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -42,6 +44,13 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batch size to one that suits rows with whole texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[object], tuple]], results: str,
               keep: list[str] | None = None, text: str = "text", as_bytes: bool = True) -> DataFrame:
     """Adds the columns ``results`` (DDL), computed from each row's text by one Python function.
@@ -50,6 +59,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[object], tuple]], re
     ``str``), with null read as empty, and returns one value per result column.  A column of
     ``docs`` that has the name of a result is replaced.  ``keep`` limits the columns carried along.
     """
+    small_batches(docs.sparkSession)
     fields = T._parse_datatype_string(results).fields
     taken = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versync.llm.common import WordHashes, map_texts, materialise, mix, ngrams, table
+from versync.llm.common import WordHashes, map_texts, materialise, mix, ngrams, small_batches, table
 from versync.llm.components import connected_components
 
 # Minhashes per half key and half keys per collection: two texts at a similarity of 0.8 share a table
@@ -90,6 +90,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
                 keep.append(100 * shared >= percent * (len(known) + len(other) - shared) > 0)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    small_batches(docs.sparkSession)
     return both.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
 
 

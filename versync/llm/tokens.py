@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -194,12 +193,6 @@ class PieceEncoder:
         return "".join(out) + raw.decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> PieceEncoder:
-    """One encoder per worker process, so that its memory of words outlives a task."""
-    return PieceEncoder(model)
-
-
 def encode(docs: DataFrame, model_file: str, keep: list[str] | None = None, digests: bool = False) -> DataFrame:
     """Adds to each row ``n_tokens`` and ``ids`` (with the end id) and ``decoded``, the text the ids stand for.
 
@@ -211,7 +204,7 @@ def encode(docs: DataFrame, model_file: str, keep: list[str] | None = None, dige
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        encoder = _encoder(shared.value)
+        encoder = PieceEncoder(shared.value)
         sha = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
 
         def one(text: str) -> tuple:
