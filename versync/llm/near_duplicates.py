@@ -19,6 +19,8 @@ from versync.llm.components import connected_components
 # Minhashes per half key and half keys per collection: two texts at a similarity of 0.8 share a table
 # with a probability of 0.998, at 0.85 of 0.9998, unrelated ones at 0.05 of 0.000002.
 ROWS, HALVES = 3, 10
+# Buckets of up to so many sets have all pairs compared; larger ones go leader by leader.
+SMALL_BUCKET = 6
 
 
 def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
@@ -57,18 +59,21 @@ def _with_partner(sets: DataFrame, side: str) -> DataFrame:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """Members of every table key that several sets share: (bucket, leader, node, n_shingles).
+    """Members of every table key that several sets share: (bucket, members, node, n_shingles, rank).
 
     Half keys without a partner are dropped before the rest is combined into table keys.  Tables
-    with the same members become one bucket; its leader is the smallest node.
+    with the same members become one bucket.  ``rank`` is high for sets that share many tables, such
+    as the text that all others of a bucket were copied from.
     """
     members = (_with_partner(sets, "first").join(_with_partner(sets, "second").drop("n_shingles"), "node")
                .select("node", "n_shingles", F.xxhash64("first", "second").alias("key")))
-    groups = (members.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n"),
-                                         F.bit_xor(F.xxhash64("node")).alias("x"), F.max("node").alias("last"))
-              .where("n > 1 and leader < last")
-              .select("key", "leader", F.xxhash64("leader", "last", "n", "x").alias("bucket")))
-    return members.join(groups, "key").select("bucket", "leader", "node", "n_shingles").distinct()
+    groups = (members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"),
+                                         F.bit_xor(F.xxhash64("node")).alias("x"))
+              .where("low < high").select("key", "members", F.xxhash64("low", "high", "members", "x").alias("bucket")))
+    shared = members.join(groups, "key").groupBy("bucket", "members", "node", "n_shingles").agg(F.count("*").alias("tables"))
+    shared = materialise(shared)
+    ranks = shared.groupBy("node").agg(F.sum(F.col("tables") * F.col("members")).alias("rank"))
+    return shared.drop("tables").join(ranks, "node")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -99,6 +104,20 @@ def _similar_size(percent: int):
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _open_pairs(placed: DataFrame, percent: int, first: bool) -> DataFrame:
+    """Pairs (a, b) to compare: members of other groups with each bucket's leader, and all of small buckets."""
+    member = F.struct("node", "n_shingles", "component")
+    leaders = placed.groupBy("bucket").agg(F.max_by(member, F.struct("rank", "node")).alias("leader"),
+                                           F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    led = placed.join(leaders, "bucket").where("node <> leader.node AND component <> leader.component").select(
+        F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
+    if first:
+        few = placed.where(F.col("members").between(3, SMALL_BUCKET)).select("bucket", "node", "n_shingles")
+        other = few.withColumnsRenamed({"node": "b", "n_shingles": "n_b"})
+        led = led.union(few.join(other, "bucket").where("node < b").select("node", "b", "n_shingles", "n_b"))
+    return led.where(_similar_size(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles overlap by ``percent`` of the union or more.
 
@@ -106,9 +125,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     the smallest doc_id of the group.  A text of fewer words is one shingle; a text without words
     (or null) is linked with nothing.  Rows without a doc_id take their text's group.
 
-    First every bucket's members are compared with its leader.  Buckets whose members then still lie
-    in different groups have their remaining pairs across groups compared, so that each pair in a
-    bucket is either compared or already joined.
+    Each round compares a bucket's members with its leader, the highest-ranked set that hasn't led yet
+    and isn't in the last leader's group; small buckets have all their pairs compared at once.  Sets
+    that are in one group already aren't compared again.  It ends when a round links nothing new.
     """
     prints = materialise(fingerprints(docs, size))
     sets = prints.where("set_id is not null").groupBy("set_id").agg(
@@ -118,24 +137,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # Different sets of so few shingles can't be similar enough.
     least = -(-percent // (100 - percent)) if percent < 100 else 1
     found = materialise(buckets(sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))))
-    sized = found.groupBy("node").agg(F.max("n_shingles").alias("n_b"))
-    near = (found.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"),
-                                                 F.col("n_shingles").alias("n_b")).distinct()
-            .join(sized.withColumnsRenamed({"node": "a", "n_b": "n_a"}), "a").where(_similar_size(percent)).select("a", "b"))
-    links = materialise(confirm(near, docs, size, percent))
-    groups = materialise(connected_components(links))
-
-    placed = (found.join(groups.withColumnRenamed("id", "node"), "node", "left")
-              .select("bucket", "leader", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(mixed.select("bucket"), "bucket")
-    one = open_members.where("node <> leader").select("bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"),
-                                                      F.col("component").alias("c_a"))
-    two = one.withColumnsRenamed({"a": "b", "n_a": "n_b", "c_a": "c_b"})
-    rest = materialise(one.join(two, "bucket").where(F.expr("a < b and c_a <> c_b") & _similar_size(percent))
-                       .select("a", "b").distinct())
-    if not rest.isEmpty():
-        groups = connected_components(links.union(confirm(rest, docs, size, percent)))
+    links, groups = None, found.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
+    while True:
+        placed = found.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        pairs = materialise(_open_pairs(placed, percent, first=links is None))
+        new = materialise(confirm(pairs, docs, size, percent))
+        if new.isEmpty():
+            break
+        links = new if links is None else links.union(new)
+        groups = materialise(connected_components(links))
+        led = placed.groupBy("bucket").agg(F.max_by("node", F.struct("rank", "node")).alias("node"))
+        found = materialise(found.where(F.col("members") > SMALL_BUCKET).join(led, ["bucket", "node"], "left_anti"))
     named = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))
     return (prints.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
