@@ -199,13 +199,16 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, cover
     item).  A document with at least ``coverage`` of its words in passages is dropped.  All other
     rows stay, with the columns of ``docs``; texts without a passage are unchanged.
     """
-    found = find_items(docs, items, window)
+    # Columns of the documents that have the name of a result step aside meanwhile.
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in ("n_words", "hits", "item_ids")}
+    found = find_items(docs.withColumnsRenamed(aside), items, window)
     hit = F.size("hits") > 0
     share = F.expr("aggregate(hits, 0L, (n, run) -> n + run.end - run.start)") / F.col("n_words")
     kept = found.where(~hit | (share < coverage))
     # Only texts with a passage go through the function.
     shorter = F.udf(lambda text, runs: cut(text, runs), "string")(F.when(hit, F.col("text")), "hits")
-    return kept.withColumn("text", F.coalesce(shorter, "text")).select(docs.columns)
+    return kept.withColumn("text", F.coalesce(shorter, "text")).select(
+        [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,12 +200,12 @@ def _apart(span: Column, others: Column) -> Column:
     return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Adds ``spans``: (start, kind_no, end, kind, strict) of personal data in ``text``, by start, then kind.
+def find_personal_data(docs: DataFrame, model: SpanModel, name: str = "spans") -> DataFrame:
+    """Adds the column ``name``: (start, kind_no, end, kind, strict) of personal data in ``text``, by start, then kind.
 
     Every valid strict match is there; loose matches are added if the model's score reaches their
     kind's threshold and they overlap nothing found before.  Positions are code points, the end is
-    exclusive.  Null and empty texts have no spans; a column named ``spans`` is replaced.
+    exclusive.  Null and empty texts have no spans; a column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     as_span = lambda kind, strict: lambda m: F.struct(
@@ -213,7 +213,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         F.lit(kind).alias("kind"), F.lit(strict).alias("strict"))
     holds = lambda kind: lambda m: valid(kind, m["value"])
     strict = [F.transform(F.filter(found(text, STRICT[kind], may_hold(text, kind, False)), holds(kind)), as_span(kind, True)) for kind in KINDS]
-    out = docs.withColumn("_has_digits_", F.regexp_like(text, F.lit("[0-9]"))).withColumn("spans", F.concat(*strict))
+    out = docs.withColumn("_has_digits_", F.regexp_like(text, F.lit("[0-9]"))).withColumn(name, F.concat(*strict))
     for kind in KINDS:
         if model.thresholds[kind] == float("inf"):
             continue
@@ -221,11 +221,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         def chosen(m: Column) -> Column:
             before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
             features = F.array(*_features(kind, before, m["value"], F.substring(text, m["end"] + 1, F.lit(1))))
-            return (F.transform(F.array(features), model.score)[0] >= model.thresholds[kind]) & _apart(m, F.col("spans"))
+            return (F.transform(F.array(features), model.score)[0] >= model.thresholds[kind]) & _apart(m, F.col(name))
 
         loose = F.filter(found(text, LOOSE[kind], may_hold(text, kind, True)), chosen)
-        out = out.withColumn("spans", F.concat("spans", F.transform(loose, as_span(kind, False))))
-    return out.withColumn("spans", F.array_sort("spans")).drop("_has_digits_")
+        out = out.withColumn(name, F.concat(name, F.transform(loose, as_span(kind, False))))
+    return out.withColumn(name, F.array_sort(name)).drop("_has_digits_")
 
 
 def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -233,7 +233,7 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
 
     Overlapping spans are replaced together, under the kind of the first.  Null texts stay null.
     """
-    found_spans = find_personal_data(docs, model or train(docs.sparkSession))
+    found_spans = find_personal_data(docs, model or train(docs.sparkSession), "_spans_")
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("out"))
     step = lambda s, m: F.struct(
         F.greatest(s["at"], m["end"]).alias("at"),
@@ -241,7 +241,7 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
             F.substring(F.col("text"), s["at"] + 1, m["start"] - s["at"]),
             F.concat(F.lit("["), F.upper(m["kind"]), F.lit("]"))))).alias("out"))
     rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    text = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
+    text = F.when(F.size("_spans_") > 0, F.aggregate("_spans_", start, step, rest)).otherwise(F.col("text"))
     return found_spans.withColumn("text", text).select(docs.columns)
 
 
