@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-# Size-check decisions per plan (semantic hash): a dimension checked once in a
-# session is not counted again.  Only the join strategy depends on it.
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast only after counting it under ``limit`` rows.
 
     The count reads at most ``limit + 1`` rows, so the check stays cheap even
     when the side turns out to be large; then the join is left to a shuffle.
+    It is made for every join, since a table can grow between two jobs.
     """
-    key = (df.semanticHash(), limit)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SMALL[key] else df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def newest(df: DataFrame, key: Column | str, order: Column | str = "idd", cols: list[str] | None = None,

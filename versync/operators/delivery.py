@@ -47,14 +47,17 @@ def error_text(body: Column, status_code: Column) -> Column:
     return F.coalesce(message, error, raw)
 
 
+def integer_at(v: Column, path: str) -> Column:
+    """The integer at a path; NULL for booleans, fractions and anything else."""
+    return F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+
+
 def answer_id(entity: Column, step: Column, body: Column) -> Column:
     """The target id an answer carries, NULL when it carries no usable one."""
     v = _body_json(body)
-    object_id = F.try_variant_get(v, "$.id", "bigint")
-    income_id = F.when(
-        F.try_variant_get(v, "$.error", "string").isNull(),
-        F.try_variant_get(v, "$.addedIncomes[0].id", "bigint"),
-    )
+    object_id = integer_at(v, "$.id")
+    # A receipt's answer with an "error" key failed, even if its value is null.
+    income_id = F.when(F.try_variant_get(v, "$.error", "variant").isNull(), integer_at(v, "$.addedIncomes[0].id"))
     deal_id = F.when(body.rlike(BARE_INTEGER), F.trim(body).try_cast("bigint"))
     return (
         F.when(step == "deal", F.when(deal_id > 0, deal_id))
@@ -113,7 +116,7 @@ def load_target_dimensions(responses: DataFrame) -> DataFrame:
     ok = responses.filter((F.col("status_code") < 300) & F.col("step").isin(*LISTING_STEPS))
     base = ["received_at", "response_id"]
     cats = (
-        ok.filter(F.col("step") == "categories")
+        ok.filter((F.col("step") == "categories") & F.ltrim("body").startswith("["))
         .select(*base, F.posexplode(F.from_json("body", CATEGORY_LIST)).alias("pos", "e"))
         .filter((F.col("e.parentId") == 0) & F.col("e.title").isNotNull() & (F.col("e.title") != ""))
         .select(
@@ -269,7 +272,7 @@ def to_requests(docs: DataFrame, run_id: int, job_id: str, entity: str, path: st
                 step: str, doc_col: str = "document", query: dict[str, Column] | None = None) -> DataFrame:
     """Serialises typed documents into outbox rows of key, step, method, path and exact JSON body.
 
-    Explicit nulls are kept in the JSON.  ``query`` parameters drop NULLs,
+    Explicit nulls are kept in the JSON; without a document column, ``body`` is taken as it is.  ``query`` parameters drop NULLs,
     print booleans lower-case and are URL-encoded onto the path.
     """
     full_path = F.lit(path)
@@ -282,7 +285,8 @@ def to_requests(docs: DataFrame, run_id: int, job_id: str, entity: str, path: st
             parts.append(F.when(text.isNotNull(), F.concat(F.lit(f"{name}="), F.url_encode(text))))
         qs = F.concat_ws("&", *parts)
         full_path = F.when(qs != "", F.concat(full_path, F.lit("?"), qs)).otherwise(full_path)
-    body = F.to_json(F.col(doc_col), {"ignoreNullFields": "false"})
+    given = "body" in docs.columns and doc_col not in docs.columns
+    body = F.col("body") if given else F.to_json(F.col(doc_col), {"ignoreNullFields": "false"})
     return docs.select(
         request_key(F.lit(run_id), F.lit(entity), F.col("row_key"), F.col("idd"), F.lit(step)).alias("request_key"),
         F.lit(run_id).cast("bigint").alias("run_id"),

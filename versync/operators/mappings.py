@@ -11,6 +11,7 @@ broadcast dimensions behind a size check.
 from __future__ import annotations
 
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,6 @@ from versync.functions.keys import DIGITS_ONLY, col, integer_text, loose
 from versync.operators.common import bounded_broadcast, page_of
 
 SETTING_TYPES = ("SystemSettings", "Defaults", "MinimumIddFilter")
-# A settings table is a few dozen rows; more than this is a malformed input.
-SETTINGS_ROW_LIMIT = 10_000
 
 # The default settings and mappings every installation starts with, as
 # (map_type, source_id, display name, target_id).
@@ -42,7 +41,8 @@ DEFAULT_MAPPINGS = [
 ]
 
 
-_SETTINGS: dict[int, "Settings"] = {}
+# Settings of the mapping tables that jobs hold open; a job that opens the table anew reads them anew.
+_SETTINGS: WeakKeyDictionary[DataFrame, "Settings"] = WeakKeyDictionary()
 
 
 class Settings:
@@ -53,22 +53,19 @@ class Settings:
 
     @classmethod
     def read(cls, mappings: DataFrame) -> "Settings":
-        """Reads the settings rows once per mapping-table plan in a session."""
-        key = mappings.semanticHash()
-        if key not in _SETTINGS:
-            _SETTINGS[key] = cls._read(mappings)
-        return _SETTINGS[key]
+        """Reads the named settings once for each opened mapping table, so that one job sees one state."""
+        if mappings not in _SETTINGS:
+            _SETTINGS[mappings] = cls._read(mappings)
+        return _SETTINGS[mappings]
 
     @classmethod
     def _read(cls, mappings: DataFrame) -> "Settings":
+        names = [name.lower() for kind, name, _, _ in DEFAULT_MAPPINGS if kind in SETTING_TYPES]
         rows = (
-            mappings.filter(F.col("map_type").isin(*SETTING_TYPES))
-            .select("map_type", "source_id", "target_id")
-            .limit(SETTINGS_ROW_LIMIT + 1)
+            mappings.filter(F.col("map_type").isin(*SETTING_TYPES) & F.lower(F.rtrim("source_id")).isin(names))
+            .groupBy("map_type", "source_id").agg(F.min(F.coalesce("target_id", F.lit(""))).alias("target_id"))
             .collect()
         )
-        if len(rows) > SETTINGS_ROW_LIMIT:
-            raise ValueError("settings table is larger than expected")
         values: dict[tuple[str, str], str] = {}
         for r in sorted(rows, key=lambda r: (r.map_type, r.source_id or "", r.target_id or "")):
             if r.source_id is None:

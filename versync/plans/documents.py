@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
@@ -23,6 +25,11 @@ from versync.plans.resolve import (
 from versync.sources.tables import Tables, unique_versions
 
 
+def exact_json(document: Column) -> Column:
+    """The JSON text of a request body; NULL fields are sent, so that an update can clear them."""
+    return F.to_json(document, {"ignoreNullFields": "false"})
+
+
 def _passing(units: DataFrame) -> DataFrame:
     """Units whose every check passed."""
     return units.filter(F.col("check.status").isNull())
@@ -50,8 +57,8 @@ def member_bodies(t: Tables, units: DataFrame | None = None) -> DataFrame:
     updates = members.filter(F.col("action") == "UPDATE")
     core = docs.contact_update_steps(updates)["update"]
     return creates.select(
-        "send_idd", F.col("memberVId").alias("row_key"), "action", F.to_json(docs.contact_create_document(creates)).alias("body")
-    ).unionByName(updates.select("send_idd", F.col("memberVId").alias("row_key"), "action", F.to_json(core).alias("body")))
+        "send_idd", F.col("memberVId").alias("row_key"), "action", exact_json(docs.contact_create_document(creates)).alias("body")
+    ).unionByName(updates.select("send_idd", F.col("memberVId").alias("row_key"), "action", exact_json(core).alias("body")))
 
 
 def member_follow_ups(t: Tables, units: DataFrame | None = None) -> DataFrame:
@@ -60,7 +67,7 @@ def member_follow_ups(t: Tables, units: DataFrame | None = None) -> DataFrame:
     updates = member_documents(t, units).filter(F.col("action") == "UPDATE")
     custom = docs.contact_update_steps(updates)["custom_fields"]
     return updates.select(
-        "send_idd", F.col("memberVId").alias("row_key"), F.lit("custom_fields").alias("step"), F.to_json(custom).alias("body")
+        "send_idd", F.col("memberVId").alias("row_key"), F.lit("custom_fields").alias("step"), exact_json(custom).alias("body")
     ).filter(F.col("body").isNotNull())
 
 
@@ -88,7 +95,7 @@ def contact_update_documents(spark: SparkSession, folder: str) -> DataFrame:
     units = units.join(latest, guid("memberVId") == F.col("_rk"), "left")
     steps = docs.contact_update_steps(units)
     rows = [
-        units.select("person_vid", "send_idd", F.lit(name).alias("step"), F.to_json(doc).alias("body"))
+        units.select("person_vid", "send_idd", F.lit(name).alias("step"), exact_json(doc).alias("body"))
         .filter(doc.isNotNull())
         for name, doc in steps.items()
     ]
@@ -125,10 +132,22 @@ def category_creations(t: Tables, units: DataFrame) -> DataFrame:
     units = resolve.resolve_categories(_passing(units), t["crm_response"]).filter(F.col("category_action") == "create")
     titles = units.select(F.col("serviceGroup").alias("title")).distinct()
     return titles.select(
-        "title", F.to_json(F.struct(F.col("title"), F.lit(0).alias("parentId"))).alias("body")
+        "title", exact_json(F.struct(F.col("title"), F.lit(0).alias("parentId"))).alias("body")
     )
 
 
+def create_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories to create before any product is sent: title, parent_id (0) and waiting_units.
+
+    A title counts whether or not its units pass their other checks, since the category comes first.
+    """
+    t = Tables(spark, folder)
+    units = resolve.resolve_categories(product_units(t), t["crm_response"])
+    missing = units.filter(F.col("category_id").isNull() & (F.col("serviceGroup") != ""))
+    return missing.groupBy(F.col("serviceGroup").alias("title")).agg(
+        F.lit(0).alias("parent_id"), F.count(F.lit(1)).alias("waiting_units"))
+
+
 def product_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Product document fields of every service unit that passes its checks and has a known category."""
     t = Tables(spark, folder)
@@ -185,7 +204,7 @@ def store_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
     units = units.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(units))
     units = units.join(store_invoice_lines(t, settings), F.col("invoice_vid") == F.col("_items_ik"), "left")
     doc = docs.invoice_document("IssueDate")
-    body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
+    body = F.when(F.col("action") == "UPDATE", exact_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(exact_json(doc))
     return units.select("invoice_vid", "send_idd", F.col("invoiceVID").alias("row_key"), "action", body.alias("body"))
 
 
@@ -210,14 +229,14 @@ def service_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
     units = _passing(units)
     lines = docs.price_lines(
         units.withColumn("DiscountAmount", F.col("discount")).withColumn("product_unit_id", F.col("pu_int"))
-        .withColumn("Title", F.col("ServiceTitle"))
+        .withColumn("invoice_title", F.col("title")).withColumn("Title", F.col("ServiceTitle"))
     ).withColumn("line_no", F.coalesce(F.when(F.col("index") != 0, F.col("index").cast("bigint")), F.lit(1).cast("bigint")))
     warehouse = setting_int(settings.default("HostWarehouseID"))
     lines = lines.withColumn("items", F.array(docs.invoice_line_item(lines, warehouse)))
     lines = lines.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(lines, with_amount=False))
-    lines = lines.withColumn("Title", F.col("title"))
+    lines = lines.withColumn("Title", F.col("invoice_title"))
     doc = docs.invoice_document("IssueDate")
-    body = F.when(F.col("action") == "UPDATE", F.to_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(F.to_json(doc))
+    body = F.when(F.col("action") == "UPDATE", exact_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(exact_json(doc))
     return lines.select("unit_id", "send_idd", F.col("id").alias("row_key"), "action", body.alias("body"))
 
 
@@ -231,7 +250,7 @@ def receipt_bodies(units: DataFrame) -> DataFrame:
     """Wallet-charge request bodies of the passing receipt units (always created)."""
     units = _passing(units).withColumn("account_int", F.trim("account_id").try_cast("int"))
     return units.select("receipt_vid", "send_idd", F.col("vID").alias("row_key"), F.lit("CREATE").alias("action"),
-                        F.to_json(docs.receipt_document(units)).alias("body"))
+                        exact_json(docs.receipt_document(units)).alias("body"))
 
 
 def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,40 +258,42 @@ def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
     return receipt_bodies(receipt_units(Tables(spark, folder))).drop("row_key", "action")
 
 
-# Route of each entity's write requests: (create path, update path).
-ROUTES = {
-    "membership": ("/api/asanito/Person/addLean", "/api/asanito/Person/editLean"),
-    "services": ("/api/asanito/Product/AddNew", "/api/asanito/Product/Edit"),
-    "invoice_hed": ("/api/asanito/Invoice/AddNew", "/api/asanito/Invoice/Edit"),
-    "service_invoice": ("/api/asanito/Invoice/AddNew", "/api/asanito/Invoice/Edit"),
-    "receipt": ("/api/asanito/OperatingIncome/addNew", "/api/asanito/OperatingIncome/addNew"),
-}
+# Last part of a request's path where it isn't the name of the step.
+STEP_PATHS = {"custom_fields": "fields", "confirm": "status"}
+
+
+def route(entity: str, step: str) -> str:
+    """The target's path for one step of an entity's requests."""
+    return f"/api/{entity}/{STEP_PATHS.get(step, step)}"
+
+
+def product_bodies(t: Tables, units: DataFrame) -> DataFrame:
+    """Create and update request bodies of the passing service units whose category is known."""
+    fields = product_fields(t, units)
+    body = exact_json(F.struct(
+        F.col("title"), F.col("category_id").alias("categoryID"), F.col("type_id").alias("type"),
+        F.col("unit_id").alias("unitID"), F.col("sell_price").alias("sellPrice"), F.col("code").alias("abbreviationCode"),
+        F.col("initial_buy_price").alias("initialBuyPrice"), F.col("end_price").alias("endPrice"), F.col("id"),
+    ))
+    action = F.when(F.col("id").isNotNull(), F.lit("UPDATE")).otherwise(F.lit("CREATE"))
+    return fields.select("send_idd", "row_key", action.alias("action"), body.alias("body"))
 
 
 def outbox(bodies: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
     """Outbox rows of one entity's request bodies (``send_idd``, ``row_key``, ``action``, ``body``)."""
-    create, update = ROUTES[entity]
-    rows = bodies.withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json("body"))
+    rows = bodies.withColumn("idd", F.col("send_idd"))
     parts = [
-        to_requests(rows.filter(F.col("action") == action), run_id, job_id, entity, path, method, step)
-        for action, path, method, step in (("CREATE", create, "POST", "create"), ("UPDATE", update, "PUT", "update"))
+        to_requests(rows.filter(F.col("action") == action), run_id, job_id, entity, route(entity, step), method, step)
+        for action, method, step in (("CREATE", "POST", "create"), ("UPDATE", "PUT", "update"))
     ]
     return parts[0].unionByName(parts[1])
 
 
-# Route of each follow-up step: (method, path).
-FOLLOW_UP_ROUTES = {
-    "custom_fields": ("PUT", "/api/asanito/CustomField/EditCustomFields"),
-    "confirm": ("PUT", "/api/asanito/Invoice/ChangeStatus"),
-}
-
-
 def follow_up_outbox(follow_ups: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
     """Outbox rows of follow-up requests (``send_idd``, ``row_key``, ``step``, ``body``), one step at a time."""
-    rows = follow_ups.withColumn("idd", F.col("send_idd")).withColumn("document", F.parse_json("body"))
-    parts = []
-    for step, (method, path) in FOLLOW_UP_ROUTES.items():
-        parts.append(to_requests(rows.filter(F.col("step") == step), run_id, job_id, entity, path, method, step))
+    rows = follow_ups.withColumn("idd", F.col("send_idd"))
+    parts = [to_requests(rows.filter(F.col("step") == step), run_id, job_id, entity, route(entity, step), "PUT", step)
+             for step in STEP_PATHS]
     return parts[0].unionByName(parts[1])
 
 
@@ -281,8 +302,10 @@ def build_requests(spark: SparkSession, folder: str, run_id: int = 0) -> DataFra
     t = Tables(spark, folder)
     parts = [
         outbox(member_bodies(t), "membership", run_id, "sync_contacts"),
+        follow_up_outbox(member_follow_ups(t), "membership", run_id, "sync_contacts"),
+        outbox(product_bodies(t, product_units(t)), "services", run_id, "sync_products"),
         outbox(store_invoice_bodies(t, store_invoice_units(t)), "invoice_hed", run_id, "sync_store_invoices"),
         outbox(service_invoice_bodies(t, service_invoice_units(t)), "service_invoice", run_id, "sync_service_invoices"),
         outbox(receipt_bodies(receipt_units(t)), "receipt", run_id, "sync_receipts"),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return reduce(DataFrame.unionByName, parts)

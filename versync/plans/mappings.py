@@ -81,6 +81,21 @@ SELECT lower(rtrim(code, ' ')) AS source_id, min(name) AS source_name FROM (
 """
 
 
+def manual_mapping_worksheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The settings and mappings that users fill in by hand: saved or default value, and the allowed values."""
+    defaults = spark.createDataFrame([(kind, key, value) for kind, key, _, value in ops.DEFAULT_MAPPINGS],
+                                     "map_type STRING, source_id STRING, preset STRING")
+    saved = (Tables(spark, folder)["code_mapping"].groupBy("map_type", "source_id")
+             .agg(F.min(F.struct("target_id")).alias("row")))
+    choices = (F.when(F.col("source_id") == "InvoicePersonLookupKey", F.array(F.lit("memberVId"), F.lit("personVId")))
+               .when(F.col("source_id") == "DealCreationEnabled", F.array(F.lit("1"), F.lit("0")))
+               .otherwise(F.expr("CAST(array() AS ARRAY<STRING>)")))
+    found = F.col("row").isNotNull()
+    return saved.join(F.broadcast(defaults), ["map_type", "source_id"], "right").select(
+        "map_type", "source_id", F.when(found, F.col("row.target_id")).otherwise(F.col("preset")).alias("target_id"),
+        found.alias("saved"), choices.alias("options"))
+
+
 def mapping_worksheet(spark: SparkSession, folder: str) -> DataFrame:
     """Page 1 of the Organization mapping worksheet: discovered codes overlaid with saved rows."""
     t = Tables(spark, folder)

@@ -124,8 +124,8 @@ def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_
         requests = requests.unionByName(docs.follow_up_outbox(follow_ups, spec.table, run_id, job_id))
     answers = recorded_answers(requests, t["crm_response"])
     outcomes = unit_outcomes(dlv.classify_responses(answers.withColumn("entity", F.lit(spec.table))))
-    changes = _check_changes(checked, narrow, spec).unionByName(state.apply_outcomes(narrow, spec, outcomes))
-    ranked = changes.withColumn("_o", F.when(F.col(spec.status).isin("SYNCED", "FAILED", "SUPERSEDED"), 2).otherwise(1))
+    ranked = _check_changes(checked, narrow, spec).withColumn("_o", F.lit(1)).unionByName(
+        state.apply_outcomes(narrow, spec, outcomes).withColumn("_o", F.lit(2)))
     best = ranked.groupBy(spec.version).agg(F.max_by(F.struct(spec.status, spec.message, spec.target_id), "_o").alias("_c"))
     return best.select(spec.version, "_c.*")
 
@@ -165,15 +165,7 @@ def sync_products(spark: SparkSession, folder: str, run_id: int = 0) -> DataFram
     """Service units to products, with updates answered 404 sent again as creates."""
     t = Tables(spark, folder)
     units = cut_lineage(checks.product_units(t))
-    fields = docs.product_fields(t, units)
-    body = F.to_json(F.struct(
-        F.col("title"), F.col("category_id").alias("categoryID"), F.col("type_id").alias("type"),
-        F.col("unit_id").alias("unitID"), F.col("sell_price").alias("sellPrice"), F.col("code").alias("abbreviationCode"),
-        F.col("initial_buy_price").alias("initialBuyPrice"), F.col("end_price").alias("endPrice"), F.col("id"),
-    ), {"ignoreNullFields": "false"})
-    bodies = fields.select(
-        "send_idd", "row_key", F.when(F.col("id").isNotNull(), F.lit("UPDATE")).otherwise(F.lit("CREATE")).alias("action"),
-        body.alias("body"))
+    bodies = docs.product_bodies(t, units)
     missing = dlv.recreate_missing(t["crm_response"], ("services",)).select(F.col("idd").alias("send_idd"))
     retried = bodies.join(missing, "send_idd", "left_semi").withColumn("action", F.lit("CREATE"))
     return _sync(t, SERVICES, units, bodies.unionByName(retried), "sync_products", run_id)

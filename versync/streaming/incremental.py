@@ -30,18 +30,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class StreamState:
-    """The state folder of one streaming job: stored tables plus one commit marker per micro-batch."""
+    """The state folder of one streaming job, which holds its stored tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self, batch_id: int) -> bool:
-        return _exists(self.spark, f"{self.root}/_commits/{batch_id}")
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch BIGINT").write.mode("overwrite").parquet(f"{self.root}/_commits/{batch_id}")
-
 
 UNIT_SCHEMA = "person_vid STRING, action STRING, target_id INT, send_idd BIGINT, group_keys ARRAY<STRING>"
 LINK_SCHEMA = "source_invoice_vid STRING, source_item_pk STRING, deal_id INT, created_on TIMESTAMP"
@@ -113,13 +107,10 @@ def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets:
     versions_path, units_path = f"{state.root}/versions", f"{state.root}/units"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.committed(batch_id):
-            return
         spark = batch.sparkSession
         fresh = batch.dropDuplicates([spec.version]).withColumn(BUCKET, bucket_of(guid(spec.entity_key), buckets))
         touched = _touched(fresh)
         if not touched:
-            state.commit(batch_id)
             return
         stored = _read_buckets(spark, versions_path, schema, touched)
         new = fresh.join(stored.select(spec.version), spec.version, "left_anti")
@@ -138,7 +129,6 @@ def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets:
                 BUCKET, bucket_of(F.col(key), buckets))
             old_rows = _read_buckets(spark, path, derived.schema, touched).join(entities, key, "left_anti")
             _overwrite_buckets(old_rows.unionByName(fresh_rows), path)
-        state.commit(batch_id)
 
     return handle
 
@@ -191,8 +181,6 @@ def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame,
     links_path = f"{state.root}/links"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if state.committed(batch_id):
-            return
         spark = batch.sparkSession
         links = deal_ops.deal_links(deal_ops.deal_answers(batch), lines).withColumn(
             BUCKET, bucket_of(F.concat_ws("|", "source_invoice_vid", "source_item_pk"), buckets))
@@ -202,7 +190,6 @@ def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame,
             known = ledger.select("source_invoice_vid", "source_item_pk").unionByName(
                 written.select("source_invoice_vid", "source_item_pk"))
             deal_ops.record_deal_links(links, known).write.mode("append").partitionBy(BUCKET).parquet(links_path)
-        state.commit(batch_id)
 
     return handle
 
