@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versync.llm.common import WordHashes, map_texts, materialise, mix, ngrams, small_batches, table
+from versync.llm.common import WordHashes, map_texts, materialise, mix, ngrams, small_batches, stored, table
 from versync.llm.components import connected_components
 
 # Minhashes per half key and half keys per collection: two texts at a similarity of 0.8 share a table
@@ -76,9 +76,15 @@ def buckets(sets: DataFrame) -> DataFrame:
     return shared.drop("tables").join(ranks, "node")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap by ``percent`` of their union or more."""
+def candidate_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of all sets in buckets, stored once for every round of comparisons: (doc_id, text)."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return stored(texts.join(found.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                  .dropDuplicates(["doc_id", "text"]))
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets overlap by ``percent`` of their union or more."""
     both = (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").select("a", "b", "text_a", "text_b"))
 
@@ -95,7 +101,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
                 keep.append(100 * shared >= percent * (len(known) + len(other) - shared) > 0)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    small_batches(docs.sparkSession)
+    small_batches(texts.sparkSession)
     return both.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
 
 
@@ -137,12 +143,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # Different sets of so few shingles can't be similar enough.
     least = -(-percent // (100 - percent)) if percent < 100 else 1
     found = materialise(buckets(sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))))
+    texts = candidate_texts(found, docs)
     links, groups = None, found.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
     while True:
         placed = found.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         pairs = materialise(_open_pairs(placed, percent, first=links is None))
-        new = materialise(confirm(pairs, docs, size, percent))
+        new = materialise(confirm(pairs, texts, size, percent))
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
