@@ -142,7 +142,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     nodes = sets.select("set_id", "node")
     # Different sets of so few shingles can't be similar enough.
     least = -(-percent // (100 - percent)) if percent < 100 else 1
-    found = materialise(buckets(sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))))
+    found = stored(buckets(sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))))
     texts = candidate_texts(found, docs)
     links, groups = None, found.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
     while True:
@@ -154,8 +154,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             break
         links = new if links is None else links.union(new)
         groups = materialise(connected_components(links))
+        # Only large buckets that still span several groups go on, without the leaders they had.
         led = placed.groupBy("bucket").agg(F.max_by("node", F.struct("rank", "node")).alias("node"))
-        found = materialise(found.where(F.col("members") > SMALL_BUCKET).join(led, ["bucket", "node"], "left_anti"))
+        rest = (found.where(F.col("members") > SMALL_BUCKET).join(led, ["bucket", "node"], "left_anti")
+                .join(groups.withColumnRenamed("id", "node"), "node", "left"))
+        group = F.coalesce("component", "node")
+        mixed = rest.groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low < high")
+        found = stored(rest.join(mixed.select("bucket"), "bucket").select(found.columns))
     named = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))
     return (prints.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
