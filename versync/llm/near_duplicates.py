@@ -7,6 +7,8 @@ Candidates are compared on their full shingle sets, and linked documents form gr
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,8 +21,13 @@ from versync.llm.components import connected_components
 # Minhashes per half key and half keys per collection: two texts at a similarity of 0.8 share a table
 # with a probability of 0.998, at 0.85 of 0.9998, unrelated ones at 0.05 of 0.000002.
 ROWS, HALVES = 3, 10
-# Buckets of up to so many sets have all pairs compared; larger ones go leader by leader.
-SMALL_BUCKET = 6
+# A sketch keeps so many bits of each minhash, in columns of 64 bits.
+SKETCH_BITS = 4
+SKETCH = [f"sketch{i}" for i in range(-(-2 * HALVES * ROWS * SKETCH_BITS // 64))]
+# Shingles of compared texts that one Python worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+# Each round of comparisons has so many times the leaders of the last.
+GROWTH = 4
 
 
 def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
@@ -29,7 +36,7 @@ def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id (equal for equal sets), both collections of half keys."""
+    """Per document: doc_id, n_shingles, set_id (equal for equal sets), both collections of half keys, the sketch."""
 
     def make():
         words = WordHashes()
@@ -38,17 +45,22 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
         def one(text: bytes) -> tuple:
             found = shingles(text, words, size)
             if not len(found):
-                return 0, None, None, None
+                return 0, None, None, None, *[None] * len(SKETCH)
             least = np.min([((found[i:i + 2048] ^ seeds) * seeds).min(axis=1) for i in range(0, len(found), 2048)], axis=0)
             keys = np.zeros(2 * HALVES, np.uint64)
             for column in least.reshape(-1, ROWS).T:
                 keys = mix(keys + column)
             keys = keys.view(np.int64)
-            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys[:HALVES], keys[HALVES:]
+            bits = np.zeros(64 * len(SKETCH), np.uint8)
+            few = (mix(least)[:, None] >> np.arange(SKETCH_BITS, dtype=np.uint64)) & np.uint64(1)
+            bits[:few.size] = few.ravel()
+            sketch = np.packbits(bits).view(np.int64).tolist()
+            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys[:HALVES], keys[HALVES:], *sketch
 
         return one
 
-    return map_texts(docs, make, "n_shingles long, set_id binary, first array<long>, second array<long>", ["doc_id"])
+    sketch = "".join(f", {name} long" for name in SKETCH)
+    return map_texts(docs, make, "n_shingles long, set_id binary, first array<long>, second array<long>" + sketch, ["doc_id"])
 
 
 def _with_partner(sets: DataFrame, side: str) -> DataFrame:
@@ -89,39 +101,66 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").select("a", "b", "text_a", "text_b"))
 
     def compare(batches):
-        words, last, known = WordHashes(), None, None
+        words, known, held = WordHashes(), {}, 0
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                left = left.as_py()
-                if left != last:
-                    last, known = left, shingles(left, words, size)
-                other = shingles(right.as_py(), words, size)
-                shared = len(np.intersect1d(known, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(known) + len(other) - shared) > 0)
+            for pair in zip(batch.column(2), batch.column(3), strict=True):
+                sets = []
+                for text in (pair[0].as_py(), pair[1].as_py()):
+                    found = known.get(text)
+                    if found is None:
+                        if held > REMEMBERED:
+                            known, held = {}, 0
+                        found = known[text] = shingles(text, words, size)
+                        held += len(found)
+                    sets.append(found)
+                both = np.concatenate(sets)
+                both.sort()
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                keep.append(100 * shared >= percent * (len(both) - shared) > 0)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     small_batches(texts.sparkSession)
     return both.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
 
 
-def _similar_size(percent: int):
-    """Sets whose sizes differ more than this can't overlap enough."""
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def _may_be_similar(percent: int):
+    """Whether set sizes and sketches of ``leader`` and ``member`` allow an overlap of ``percent``.
+
+    Minhashes that differ have half their sketch bits different.  The limit lies 4.5 standard
+    deviations above what pairs at exactly ``percent`` have on average.
+    """
+    hashes, share = 2 * HALVES * ROWS, 1 - percent / 100
+    differing = hashes * share
+    spread = math.sqrt(differing * (1 - share) * SKETCH_BITS ** 2 / 4 + differing * SKETCH_BITS / 4)
+    limit = differing * SKETCH_BITS / 2 + 4.5 * spread
+    sizes = F.col("leader.n_shingles"), F.col("member.n_shingles")
+    bits = sum(F.bit_count(F.col(f"leader.{name}").bitwiseXOR(F.col(f"member.{name}"))) for name in SKETCH)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (bits <= limit)
 
 
-def _open_pairs(placed: DataFrame, percent: int, first: bool) -> DataFrame:
-    """Pairs (a, b) to compare: members of other groups with each bucket's leader, and all of small buckets."""
-    member = F.struct("node", "n_shingles", "component")
-    leaders = placed.groupBy("bucket").agg(F.max_by(member, F.struct("rank", "node")).alias("leader"),
-                                           F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    led = placed.join(leaders, "bucket").where("node <> leader.node AND component <> leader.component").select(
-        F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
-    if first:
-        few = placed.where(F.col("members").between(3, SMALL_BUCKET)).select("bucket", "node", "n_shingles")
-        other = few.withColumnsRenamed({"node": "b", "n_shingles": "n_b"})
-        led = led.union(few.join(other, "bucket").where("node < b").select("node", "b", "n_shingles", "n_b"))
-    return led.where(_similar_size(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _open_pairs(placed: DataFrame, percent: int, number: int) -> DataFrame:
+    """The pairs (a, b) that round ``number`` compares.
+
+    Only buckets that span several groups count.  Their highest-ranked set leads first; later rounds
+    have ``GROWTH`` times as many leaders, drawn by hash, until all members have led.  Leaders meet
+    the members outside the first leader's group, so that a large group isn't compared with itself.
+    """
+    tops = placed.groupBy("bucket").agg(
+        F.max_by(F.struct("node", "component"), F.struct("rank", "node")).alias("top"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "top")
+    mixed = placed.join(tops, "bucket")
+    if number:
+        draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
+        leads = (draw < GROWTH ** number) & (draw >= (GROWTH ** (number - 1) if number > 1 else 0))
+    else:
+        leads = F.col("node") == F.col("top.node")
+    leaders = mixed.where(leads).alias("leader")
+    others = mixed.where("component <> top.component").alias("member")
+    return (leaders.join(others, F.col("leader.bucket") == F.col("member.bucket"))
+            .where((F.col("leader.component") != F.col("member.component")) & _may_be_similar(percent))
+            .select(F.least("leader.node", "member.node").alias("a"), F.greatest("leader.node", "member.node").alias("b"))
+            .distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -131,36 +170,33 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     the smallest doc_id of the group.  A text of fewer words is one shingle; a text without words
     (or null) is linked with nothing.  Rows without a doc_id take their text's group.
 
-    Each round compares a bucket's members with its leader, the highest-ranked set that hasn't led yet
-    and isn't in the last leader's group; small buckets have all their pairs compared at once.  Sets
-    that are in one group already aren't compared again.  It ends when a round links nothing new.
+    Each round compares some leaders of every bucket with its members of other groups, first by sketch,
+    then by full sets.  Buckets whose members are all in one group are done.  It ends when none is left
+    or all members have led, so every pair of a bucket is either in one group or has been compared.
     """
     prints = materialise(fingerprints(docs, size))
     sets = prints.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-        F.first("first").alias("first"), F.first("second").alias("second"))
+        F.first("first").alias("first"), F.first("second").alias("second"), *[F.first(name).alias(name) for name in SKETCH])
     nodes = sets.select("set_id", "node")
     # Different sets of so few shingles can't be similar enough.
     least = -(-percent // (100 - percent)) if percent < 100 else 1
-    found = stored(buckets(sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))))
+    sets = sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))
+    found = stored(buckets(sets).join(sets.select("node", *SKETCH), "node"))
     texts = candidate_texts(found, docs)
+    largest = found.agg(F.max("members")).first()[0] or 0
     links, groups = None, found.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
-    while True:
+    number = 0
+    while largest and (number < 2 or GROWTH ** (number - 1) < largest):
         placed = found.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
-        pairs = materialise(_open_pairs(placed, percent, first=links is None))
-        new = materialise(confirm(pairs, texts, size, percent))
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        groups = materialise(connected_components(links))
-        # Only large buckets that still span several groups go on, without the leaders they had.
-        led = placed.groupBy("bucket").agg(F.max_by("node", F.struct("rank", "node")).alias("node"))
-        rest = (found.where(F.col("members") > SMALL_BUCKET).join(led, ["bucket", "node"], "left_anti")
-                .join(groups.withColumnRenamed("id", "node"), "node", "left"))
-        group = F.coalesce("component", "node")
-        mixed = rest.groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low < high")
-        found = stored(rest.join(mixed.select("bucket"), "bucket").select(found.columns))
+        # A stored table has a known size, so that few pairs are broadcast and the texts stay where they are.
+        pairs = stored(_open_pairs(placed, percent, number))
+        new = stored(confirm(pairs, texts, size, percent))
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            groups = stored(connected_components(links))
+        number += 1
     named = nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))
     return (prints.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
