@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 
@@ -146,6 +147,93 @@ def test_stored_delivery_resumes_without_resending(spark, scratch_dir):
     assert second.select("request_key").distinct().count() == 6
 
 
+class StoppingTransport:
+    """Notes every request as a file; the seventh ends its task while the file "stop" exists (test only)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, method, path, body):
+        seen = os.listdir(self.folder)
+        if "stop" in seen and sum(name.startswith("sent-") for name in seen) > 5:
+            raise KeyboardInterrupt
+        with open(os.path.join(self.folder, f"sent-{path}"), "a", encoding="utf-8") as sent:
+            sent.write("x")
+        return 201, json.dumps({"id": 7})
+
+
+def test_answers_of_finished_waves_survive_a_stop(spark, scratch_dir):
+    outbox = spark.createDataFrame(
+        [(f"k{i}", 1, "j", "receipt", f"r{i}", i, "create", "POST", f"k{i}", "{}") for i in range(12)],
+        "request_key STRING, run_id BIGINT, job_id STRING, entity STRING, row_key STRING, idd BIGINT, step STRING, "
+        "http_method STRING, path STRING, body STRING",
+    )
+    path, stop = os.path.join(scratch_dir, "answers"), os.path.join(scratch_dir, "stop")
+    open(stop, "w", encoding="utf-8").close()
+    send = functools.partial(StoppingTransport, scratch_dir)
+    with pytest.raises(Exception):
+        delivery.deliver_and_store(outbox, send, lambda: None, path, wave=1)
+    stored = {r.request_key for r in spark.read.schema(delivery.RESPONSE_SCHEMA).parquet(path).collect()}
+    assert 0 < len(stored) < 12
+    os.remove(stop)
+    keys = [r.request_key for r in delivery.deliver_and_store(outbox, send, lambda: None, path, wave=1).collect()]
+    assert sorted(keys) == sorted(f"k{i}" for i in range(12))
+    assert all(os.path.getsize(os.path.join(scratch_dir, f"sent-{key}")) == 1 for key in stored)
+
+
+class ExpiringTransport:
+    """Refuses requests until its login is renewed (test only)."""
+
+    renewed = 0
+
+    def send(self, method, path, body):
+        return (200, json.dumps({"id": self.renewed})) if self.renewed and path != "/refused" else (401, None)
+
+    def renew_login(self):
+        self.renewed += 1
+
+
+def test_refused_login_is_renewed_and_the_request_sent_once_more(spark):
+    outbox = spark.createDataFrame(
+        [("a", 1, "j", "services", "a", 1, "create", "POST", "/x", "{}"), ("b", 1, "j", "services", "b", 2, "create", "POST", "/refused", "{}")],
+        "request_key STRING, run_id BIGINT, job_id STRING, entity STRING, row_key STRING, idd BIGINT, step STRING, "
+        "http_method STRING, path STRING, body STRING",
+    ).coalesce(1)
+    got = {r.request_key: (r.status_code, r.body) for r in delivery.deliver(outbox, ExpiringTransport, lambda: None).collect()}
+    assert got == {"a": (200, '{"id": 1}'), "b": (401, None)}
+
+
+def test_confirmation_names_the_accepted_invoice(spark):
+    from versync.plans.sync import confirmations
+
+    bodies = spark.createDataFrame(
+        [(1, "INV-1", "UPDATE", "{}"), (1, "INV-1", "CREATE", "{}"), (2, "INV-2", "CREATE", "{}"), (3, "INV-3", "CREATE", "{}")],
+        "send_idd BIGINT, row_key STRING, action STRING, body STRING")
+    responses = spark.createDataFrame(
+        [(1, "invoice_hed", "inv-1", 1, "update", 404, None), (2, "invoice_hed", "inv-1", 1, "create", 200, '{"id": 31}'),
+         (3, "invoice_hed", "inv-1", 1, "create", 200, '{"id": 32}'), (4, "invoice_hed", "inv-2", 2, "create", 500, None)],
+        "response_id BIGINT, entity STRING, row_key STRING, idd BIGINT, step STRING, status_code INT, body STRING",
+    ).withColumn("received_at", F.timestamp_seconds("response_id"))
+    rows = confirmations(bodies, responses, "invoice_hed").collect()
+    assert [(r.send_idd, r.row_key, r.step) for r in rows] == [(1, "INV-1", "confirm")]
+    document = json.loads(rows[0].body)
+    assert document["invoiceIDs"] == [32] and document["status"] == 3 and document["sellDate"]
+
+
+def test_interrupted_run_is_the_newest_without_an_end(spark):
+    from versync.plans.sync import interrupted_run
+
+    def newest(rows):
+        run = interrupted_run(spark.createDataFrame(rows, "id BIGINT, job_id STRING, status STRING"))
+        return run and (run.id, run.job_id)
+
+    log = [(1, "sync_products", "STARTED"), (2, "sync_contacts", "STARTED"), (3, "sync_products", "SUCCESS"),
+           (4, "sync_contacts", "STARTED"), (5, "sync_contacts", "FAILURE"), (6, "deduplicate_members", "STARTED")]
+    assert newest(log) == (2, "sync_contacts")
+    assert newest([*log, (7, "sync_receipts", "STARTED")]) == (7, "sync_receipts")
+    assert newest([log[0], log[2]]) is None
+
+
 def test_conformed_snapshot_is_idempotent(spark, sf001, scratch_dir):
     from oracle import rows_of_spark
     from versync.sources.tables import Tables, conform, write_conformed

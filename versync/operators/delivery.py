@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from versync.functions.jalali import jalali_literal_stamp
 from versync.functions.keys import guid
+from versync.operators.common import cut_lineage
 
 WRITE_STEPS = ("create", "update")
 FOLLOW_UP_STEPS = ("address", "custom_fields", "confirm")
@@ -180,11 +181,23 @@ def invoice_confirmations(responses: DataFrame, as_of, entity: str = "invoice_he
 
 
 class Transport(Protocol):
-    """Sends one request and returns (status_code, body text)."""
+    """Sends one request and returns (status_code, body text).
+
+    A transport may also have ``renew_login()``, which is called when an answer has status 401.
+    """
 
     def send(self, method: str, path: str, body: str | None) -> tuple[int, str | None]: ...
 
 
+def _send(transport: Transport, method: str, path: str, body: str | None) -> tuple[int, str | None]:
+    """The answer to one request; after a 401 the login is renewed and the request sent once more."""
+    code, text = transport.send(method, path, body)
+    if code == 401 and hasattr(transport, "renew_login"):
+        transport.renew_login()
+        code, text = transport.send(method, path, body)
+    return code, text
+
+
 def _deliver_partition(factory: Callable[[], Transport], clock: Callable[[], Any]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = factory()
@@ -192,7 +205,7 @@ def _deliver_partition(factory: Callable[[], Transport], clock: Callable[[], Any
             codes, bodies, times = [], [], []
             for method, path, body in zip(batch["http_method"], batch["path"], batch["body"]):
                 try:
-                    code, text = transport.send(method, path, body)
+                    code, text = _send(transport, method, path, body)
                 except TimeoutError:
                     code, text = 504, json.dumps({"error": "The request timed out."})
                 except ConnectionError:
@@ -237,6 +250,7 @@ def _ship_by_value(factory: Callable) -> None:
 
     from pyspark import cloudpickle
 
+    factory = getattr(factory, "func", factory)  # what a functools.partial calls
     for name in {__name__, getattr(factory, "__module__", None)}:
         module = sys.modules.get(name) if name else None
         if module is not None and name != "__main__":
@@ -244,13 +258,14 @@ def _ship_by_value(factory: Callable) -> None:
 
 
 def deliver_and_store(outbox: DataFrame, transport_factory: Callable[[], Transport], clock: Callable[[], Any],
-                      answers_path: str, partitions: int | None = None) -> DataFrame:
+                      answers_path: str, partitions: int | None = None, wave: int = 100_000) -> DataFrame:
     """Sends what has no stored answer yet, appends the answers to ``answers_path`` and reads them back.
 
-    Answers are written before anything reads them, so recomputing a later
-    stage never sends a request again; rerunning the call after a stop sends
-    only the requests still unanswered.  Speculative execution must be off:
-    a speculative copy of a delivery task would send its requests twice.
+    Requests go out in waves of about ``wave``, and each wave's answers are
+    stored before the next starts: a call that is stopped has to repeat one
+    wave at most, and running it again sends only what is still unanswered.
+    Speculative execution must be off: a speculative copy of a delivery task
+    would send its requests twice.
     """
     spark = outbox.sparkSession
     if spark.conf.get("spark.speculation", "false").lower() == "true":
@@ -258,8 +273,14 @@ def deliver_and_store(outbox: DataFrame, transport_factory: Callable[[], Transpo
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(answers_path)
     exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    answered = spark.read.schema(RESPONSE_SCHEMA).parquet(answers_path) if exists else None
-    deliver(outbox, transport_factory, clock, answered, partitions).write.mode("append").parquet(answers_path)
+    if exists:
+        answered = spark.read.schema(RESPONSE_SCHEMA).parquet(answers_path).select("request_key").distinct()
+        outbox = outbox.join(answered, "request_key", "left_anti")
+    todo = cut_lineage(outbox)
+    waves = max(1, -(-todo.count() // wave))
+    for number in range(waves):
+        part = todo.filter(F.pmod(F.xxhash64("request_key"), F.lit(waves)) == number)
+        deliver(part, transport_factory, clock, partitions=partitions).write.mode("append").parquet(answers_path)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(answers_path)
 
 

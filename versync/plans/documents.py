@@ -13,10 +13,10 @@ from versync.operators import documents as docs
 from versync.operators import resolve
 from versync.operators.delivery import to_requests
 from versync.operators.mappings import Settings, map_codes, setting_int
-from versync.operators.versions import live_rows
 from versync.plans.resolve import (
     VALIDATE_PRODUCTS_SQL,
     contact_units,
+    pending_invoice_lines,
     product_units,
     receipt_units,
     service_invoice_units,
@@ -179,9 +179,8 @@ PRODUCT_DOCUMENTS_SQL = _product_documents_sql()
 
 
 def store_invoice_lines(t: Tables, settings: Settings) -> DataFrame:
-    """Priced, numbered lines of every store invoice, each as a document element, grouped per invoice."""
-    lines = live_rows(unique_versions(t["invoice_item"])).filter(F.col("invoiceVID").isNotNull())
-    lines = resolve.resolve_product(lines, t["services"])
+    """Priced, numbered lines of every pending store invoice, each as a document element, grouped per invoice."""
+    lines = resolve.resolve_product(unique_versions(pending_invoice_lines(t)), t["services"])
     lines = map_codes(lines, t["code_mapping"], "ProductUnit", "ProductUnitVID", prefix="_pu_", stringify_null=True)
     lines = docs.number_lines(docs.price_lines(lines.withColumn("product_unit_id", F.col("_pu_int"))))
     warehouse = setting_int(settings.default("HostWarehouseID"))

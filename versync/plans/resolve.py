@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versync.functions.keys import blank, guid
+from versync.functions.keys import blank, guid, is_exactly_pending, is_pending
 from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_INVOICES
 from versync.operators import resolve as ops
 from versync.operators.mappings import Settings
@@ -238,7 +238,8 @@ def _units(t: Tables, spec, cols: list[str] | None = None, planned: DataFrame |
     df = t[spec.table] if rows is None else rows
     if planned is None:
         planned = plan_work_units(df, spec, Settings.read(t["code_mapping"]).floor(spec.table))
-    return with_send_rows(planned, df, cols or [c for c in df.columns if c != "idd"])
+    # Only pending rows are ever sent, so the filter spares the scan the rest of the history.
+    return with_send_rows(planned, df.filter(is_exactly_pending(spec.status)), cols or [c for c in df.columns if c != "idd"])
 
 
 def contact_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
@@ -366,15 +367,21 @@ def invoice_checks(units: DataFrame, t: Tables, creator_col: str) -> DataFrame:
     return units
 
 
-def store_invoice_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+def pending_invoice_lines(t: Tables, headers: DataFrame | None = None) -> DataFrame:
+    """Live lines of the store invoices that have a pending version; no others can be sent."""
+    headers = t[STORE_INVOICES.table] if headers is None else headers
+    pending = headers.filter(is_pending(STORE_INVOICES.status)).select(guid("invoiceVID").alias("_pending_ik"))
+    return live_rows(t["invoice_item"]).join(pending, guid("invoiceVID") == F.col("_pending_ik"), "left_semi")
+
+
+def store_invoice_units(t: Tables,planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Store invoice units with their send rows, resolved dependencies and the ``check`` result:
     header checks first, then the live lines by ascending idd."""
     settings = Settings.read(t["code_mapping"])
     m = t["code_mapping"]
     units = _units(t, STORE_INVOICES, planned=planned, rows=rows)
     # Repeated line rows are harmless here: only the first failing line per invoice is kept.
-    lines = live_rows(t["invoice_item"]).filter(F.col("invoiceVID").isNotNull())
-    lines = ops.resolve_product(lines, t["services"])
+    lines = ops.resolve_product(pending_invoice_lines(t, rows), t["services"])
     lines = ops.mapping_status(lines, m, "ProductUnit", "ProductUnitVID", "pu_", stringify_null=True)
     lines = lines.withColumn("unit_status", F.col("pu_status"))
     line_fail = ops.first_line_failure(lines)

@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
@@ -141,16 +141,21 @@ def recreated(units: DataFrame, t: Tables, spec: EntitySpec) -> DataFrame:
         "action", F.lit("CREATE"))
 
 
-def confirmations(bodies: DataFrame, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
-    """The status-change request that follows each invoice write: status 3 and the Jalali run time.
+def confirmations(bodies: DataFrame, responses: DataFrame, entity: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """The status-change request that follows each accepted invoice: its target id, status 3 and the Jalali run time.
 
-    The target's invoice id comes from the write's answer when the request
-    is sent; the request identity is the invoice version and the step.
+    The id comes from the latest successful answer to the invoice's create or update.
     """
     from versync.functions.jalali import jalali_literal_stamp
 
-    body = F.to_json(F.struct(F.lit(3).alias("status"), F.lit(jalali_literal_stamp(as_of)).alias("sellDate")))
-    return bodies.select("send_idd", "row_key", F.lit("confirm").alias("step"), body.alias("body"))
+    writes = responses.filter((F.col("entity") == entity) & F.col("step").isin(*dlv.WRITE_STEPS))
+    accepted = dlv.classify_responses(writes).filter(F.col("outcome") == "success").withColumn("send_idd", F.col("idd"))
+    ids = dlv.latest_per(accepted, ["row_key", "send_idd"], ["received_at", "response_id"], ["target_id"])
+    sent = bodies.select("send_idd", F.col("row_key").alias("sent_key"), guid("row_key").alias("row_key")).distinct()
+    body = F.to_json(F.struct(F.array("target_id").alias("invoiceIDs"), F.lit(3).alias("status"),
+                              F.lit(jalali_literal_stamp(as_of)).alias("sellDate")))
+    return sent.join(ids, ["row_key", "send_idd"]).select(
+        "send_idd", F.col("sent_key").alias("row_key"), F.lit("confirm").alias("step"), body.alias("body"))
 
 
 def sync_contacts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -178,7 +183,7 @@ def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> Da
     # One document pass over the units and the 404-recreated ones: the lines are grouped once.
     bodies = docs.store_invoice_bodies(t, units.unionByName(recreated(units, t, STORE_INVOICES)))
     return _sync(t, STORE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"), "sync_store_invoices",
-                 run_id, follow_ups=confirmations(bodies))
+                 run_id, follow_ups=confirmations(bodies, t["crm_response"], STORE_INVOICES.table))
 
 
 def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -187,7 +192,8 @@ def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) ->
     units = cut_lineage(checks.service_invoice_units(t))
     bodies = docs.service_invoice_bodies(t, units.unionByName(recreated(units, t, SERVICE_INVOICES)))
     return _sync(t, SERVICE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"),
-                 "sync_service_invoices", run_id, follow_ups=confirmations(bodies))
+                 "sync_service_invoices", run_id,
+                 follow_ups=confirmations(bodies, t["crm_response"], SERVICE_INVOICES.table))
 
 
 def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -297,17 +303,28 @@ class ReplayTransport:
         return int(recorded.get("status_code", 500)), recorded.get("body")
 
 
+def interrupted_run(log: DataFrame) -> Row | None:
+    """The newest run of a sync job that has no end row: its next log row, if any, starts another run.
+
+    Log order is by id, since an end row's clock can be earlier than its start.
+    """
+    following = F.lead("status").over(Window.partitionBy("job_id").orderBy("id"))
+    runs = log.filter(F.col("job_id").startswith("sync_")).select("id", "job_id", "status", following.alias("following"))
+    open_runs = runs.filter((F.col("status") == "STARTED") & F.coalesce(F.col("following") == "STARTED", F.lit(True)))
+    return open_runs.orderBy(F.desc("id")).first()
+
+
 def resume_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests an interrupted run still has to send: the run's outbox minus stored answers.
+    """The requests an interrupted run still has to send: its job's outbox minus the answers stored for it.
 
-    The run is the newest started run in the log; its outbox is rebuilt from
-    the current documents under the same run id, so requests already
-    answered are skipped.
+    The outbox is rebuilt from the current documents under the same run id.
+    No rows when every run has ended.
     """
     t = Tables(spark, folder)
-    newest = t["sync_log"].filter(F.col("status") == "STARTED").agg(F.max_by("id", F.struct("timestamp", "id"))).first()
-    run = int(newest[0]) if newest and newest[0] is not None else 0
-    return unanswered(docs.build_requests(spark, folder, run_id=run), t["crm_response"])
+    run = interrupted_run(t["sync_log"])
+    run_id, job_id = (run.id, run.job_id) if run else (0, "")
+    requests = docs.build_requests(spark, folder, run_id=run_id).filter(F.col("job_id") == job_id)
+    return unanswered(requests, t["crm_response"].filter(F.col("run_id") == run_id))
 
 
 def append_run_log(spark: SparkSession, folder: str) -> DataFrame:
