@@ -74,6 +74,18 @@ def test_redaction_keeps_the_rest(spark):
     assert found[2].text == rows[1][1] and found[3].text is None
 
 
+def test_national_numbers_and_short_host_addresses_are_found(spark):
+    # Made-up numbers and addresses.
+    texts = {"call me: 212-555-0187 now": "212-555-0187", "phone 212.555.0187.": "212.555.0187", "tel: 612 345 678": "612 345 678",
+             "mobile 212 5550187": "212 5550187", "call 1-800-555-0199": "1-800-555-0199", "and 2001:db8::1 was": "2001:db8::1",
+             "server fe80::1ff:fe23:4567:890a": "fe80::1ff:fe23:4567:890a", "host ::1": "::1", "at 2001:db8::.": "2001:db8::",
+             "order no. 212-555-0187": None, "the 212-555-0187 thing": None, "call us on 12.05.2020": None, "during 2019-05-12 we": None,
+             "client ad::be": None, "std::add": None, "version 2001:db8::1": None, "called for 12 500 000 euros": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = personal_data.find_personal_data(docs, personal_data.train(spark)).collect()
+    assert {r.text: [r.text[s.start:s.end] for s in r.spans] for r in found} == {t: [v] if v else [] for t, v in texts.items()}
+
+
 def test_blocks_are_labelled_on_unseen_pages():
     model = main_text.train()
     right = total = 0

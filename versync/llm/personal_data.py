@@ -31,15 +31,21 @@ STRICT = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
-# Loose formats: spelled-out mail addresses, colon-separated host addresses, cards with other
-# separators, a mistyped digit or more digits beside them, and phone numbers without a country code
-# or next to other numbers.
+# Loose formats: spelled-out mail addresses, colon-separated host addresses in full or shortened by
+# ::, cards with other separators, a mistyped digit or more digits beside them, and phone numbers
+# without a country code or next to other numbers.
+_HEX = "[0-9a-f]{1,4}"
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?(?:\[at\]|\(at\)|\{at\}) ?[a-z0-9-]{1,63}+(?: ?(?:\[dot\]|\(dot\)|\{dot\}|\.) ?[a-z0-9-]{2,63}){1,4}",
-    "ip": r"(?i)(?<![0-9a-f:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-f:])",
+    "ip": rf"(?i)(?<![0-9a-f:])(?:{_HEX}:){{7}}{_HEX}(?![0-9a-f:])"
+          rf"|(?<![0-9a-z_])(?:{_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?|(?<!:)::{_HEX}(?::{_HEX}){{0,6}})(?![0-9a-z_:])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ ./_-][0-9]{4}){3}|[0-9]{13,19})(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ ./-]?[0-9]{2,4}(?:[ ./-][0-9]{2,4}){1,3}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ ./-]?[0-9]{2,4}(?:[ ./-][0-9]{2,4}){1,3}(?![0-9A-Za-z])"
+             r"|(?<![0-9A-Za-z+])(?=(?:[0-9][ ./-]?){7})[1-9][0-9]{0,4}(?:(?:[ ./-][0-9]{2,4}){2,4}|[ /-][0-9]{6,8})(?![0-9A-Za-z])",
 }
+# Dates, round amounts and qualified names in program code look alike, but are never personal.
+_LOOKALIKE = ("(?i)^(?:(?:19|20)[0-9]{2}[ ./-][01]?[0-9][ ./-][0-3]?[0-9]|[0-3]?[0-9][ ./-][0-3]?[0-9][ ./-](?:19|20)[0-9]{2}"
+              "|[0-9]{1,3}(?:[ .][0-9]{3})*[ .]000|[a-f]*::[a-f]*)$")
 _FOR = {"email": "mail|contact|write|reach", "ip": "host|server|addr|client|login", "card": "card|visa|credit|pay|charge",
         "phone": "phone|tel|call|mobile|fax|ring|whatsapp"}
 _AGAINST = "order|invoice|version|isbn|serial|part|ref|tracking|model|case|page|section|build"
@@ -100,38 +106,48 @@ def _features(kind: str, before: Column, value: Column, after: Column) -> list[C
     return [F.lit(float(KINDS.index(kind))), F.length(value).cast("double"), F.length(number).cast("double"),
             F.size(F.array_distinct(F.split(number, ""))).cast("double"), flag(luhn(value)),
             flag(F.regexp_like(before, F.lit(f"(?i)(?:{_FOR[kind]})"))), flag(F.regexp_like(before, F.lit(f"(?i)(?:{_AGAINST})"))),
-            flag(F.regexp_like(after, F.lit("^[0-9A-Za-z]"))), flag(F.startswith(value, F.lit("+")))]
+            flag(F.regexp_like(after, F.lit("^[0-9A-Za-z]"))), flag(F.startswith(value, F.lit("+"))),
+            flag(F.regexp_like(value, F.lit(_LOOKALIKE)))]
 
 
-def labelled_examples(count: int = 480, seed: int = 7) -> list[tuple[str, str, str, str, int]]:
+def labelled_examples(count: int = 960, seed: int = 7) -> list[tuple[str, str, str, str, int]]:
     """(kind, text before, value, text after, label): invented spans in telling and misleading surroundings."""
     rng = random.Random(seed)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    groups = lambda n: ":".join(f"{rng.randrange(65536):x}" for _ in range(n))
 
     def checksum_fits(value: str) -> bool:
         doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(value))]
         return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
     make = {
-        "email": lambda: f"{rng.choice(['ann', 'j.doe', 'sales7'])} [at] mail{number(1)} [dot] com",
-        "ip": lambda: ":".join(f"{rng.randrange(65536):x}" for _ in range(8)),
+        "email": lambda: f"{rng.choice(['ann', 'j.doe', 'sales7'])} [at] mail{number(rng.randrange(2))} [dot] com",
+        "ip": lambda: rng.choice([groups(8), f"2001:{groups(rng.randint(1, 3))}::{groups(rng.randint(1, 3))}", f"fe80::{groups(4)}",
+                                  f"2a0{number(1)}:{groups(2)}::", f"::{rng.randint(1, 9)}"]),
         "card": lambda: rng.choice([
             rng.choice([" ", ".", "-", "/"]).join(number(4) for _ in range(4)), number(16),
             next(value for last in "0123456789" if checksum_fits(value := f"{stem}{last}")) if (stem := number(15)) else ""]),
         "phone": lambda: rng.choice([f"({number(3)}) {number(3)}-{number(4)}", f"0{number(2)} {number(3)} {number(4)}",
-                                     f"0{number(3)}-{number(3)}-{number(3)}", f"+1 ({number(3)}) {number(3)}-{number(4)}"]),
+                                     f"0{number(3)}-{number(3)}-{number(3)}", f"+1 ({number(3)}) {number(3)}-{number(4)}",
+                                     *[rng.choice(" .-").join([f"{rng.randint(2, 9)}{number(sizes[0] - 1)}", *map(number, sizes[1:])])
+                                       for sizes in ((3, 3, 4), (3, 3, 3), (2, 2, 2, 2), (3, 7))], f"1-{number(3)}-{number(3)}-{number(4)}"]),
     }
+    name = lambda: "".join(rng.choice("abcdef") for _ in range(rng.randint(1, 4)))
+    lookalike = {"ip": lambda: f"{name()}::{name()}",
+                 "phone": lambda: rng.choice("./- ").join(
+                     [f"{rng.randint(1, 28):02}", f"{rng.randint(1, 12):02}", f"{rng.randint(1900, 2099)}"][::rng.choice([1, -1])])}
     out = []
     for i in range(count):
         kind = KINDS[i % len(KINDS)]
         helpful, misleading = rng.choice(_FOR[kind].split("|")), rng.choice(_AGAINST.split("|"))
         setting = rng.choice(("for", "against", "none"))
         before = {"for": f"you can {helpful} us: ", "against": f"see {misleading} no. ", "none": "and then the other one was "}[setting]
-        # Spelled-out addresses and long host addresses speak for themselves, as do
+        # Spelled-out addresses and host addresses speak for themselves, as do
         # country codes and right checksums; other numbers need context.
-        value = make[kind]()
-        label = setting == "for" or (setting == "none" and (kind in ("email", "ip") or value.startswith("+")
-                                                           or (value.isdigit() and checksum_fits(value))))
+        personal = kind not in lookalike or rng.random() < 0.75
+        value = (make if personal else lookalike)[kind]()
+        label = personal and (setting == "for" or (setting == "none" and (
+            kind in ("email", "ip") or value.startswith("+") or (value.isdigit() and checksum_fits(value)))))
         out.append((kind, before, value, rng.choice([" and more", ".", ", thanks"]), int(label)))
     return out
 
@@ -184,7 +200,7 @@ def train(spark: SparkSession, examples: list[tuple[str, str, str, str, int]] |
                for kind in KINDS]
     data = data.select("i", "kind", F.col("label").cast("double").alias("label"), F.coalesce(*by_kind).alias("f")).cache()
     fitting = data.where("i % 3 <> 0").select("label", array_to_vector("f").alias("features"))
-    model = GBTClassifier(maxIter=6, maxDepth=3, seed=1).fit(fitting)
+    model = GBTClassifier(maxIter=6, maxDepth=4, seed=1).fit(fitting)
     trees = [(weight, _parse_tree(tree.toDebugString)) for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
     scored = data.where("i % 3 = 0").select("kind", "label", SpanModel(trees, {}).score(F.col("f")).alias("score")).collect()
     data.unpersist()
