@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from versync.llm import main_text, personal_data, quality, rules
+from versync.llm import html_blocks, main_text, personal_data, quality, rules
 
 DOCS = "doc_id long, text string"
 
@@ -95,6 +95,18 @@ def test_blocks_are_labelled_on_unseen_pages():
     assert right / total > 0.98
 
 
+def test_text_after_unclosed_drawings_and_in_formulas_stays():
+    texts = lambda page: [block.text for block in html_blocks.blocks(page)]
+    assert texts("<p>One <svg><title>t</title><path d='M0'><p>two<div>three</div><svg><text>no</text></svg> four") == ["One", "two", "three", "four"]
+    assert texts("<div>a <svg><g><text>no</text></g></svg> b</div>") == ["a b"]
+    assert texts("<div>a <svg><path></div>b") == ["a", "b"]
+    assert texts("<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds.") == ["If x=2 holds."]
+    assert texts("<p>If <math><mi>x<p>two<p>three") == ["If x", "two", "three"]
+    for tag in ("canvas", "object", "select", "template"):
+        assert texts(f"<p>a <{tag}>no <{tag}>no</{tag}> no</{tag}> b<{tag}><p>two<{tag}>no</{tag}>") == ["a b", "two"]
+    assert texts("<p>a<script>no <p>no") == ["a"]
+
+
 def test_main_text_of_broken_pages(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=x>Home</a></ul></nav>"
             "<article><h1>A &amp; B</h1><p><b>One  two<br>three<p>fo<i>ur</i>&nbsp;five &lt;six.<div class='ad'>Buy this now.</div></article>"

@@ -14,10 +14,20 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements that stand in the line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr img br".split())
+                   "span strike strong sub sup time tt u var wbr img br "
+                   "math semantics maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never text of the page.
-UNSEEN = frozenset("script style template title noframes svg math textarea select object iframe canvas".split())
+# Elements whose content is never text of the page.  Browsers read no tags in the raw ones, so without
+# an end tag those reach to the end of the page; the others hide only what their own end tag encloses.
+RAW = frozenset("script style title textarea noframes iframe".split())
+UNSEEN = frozenset("template select object canvas".split())
+# Drawings and the source of formulas: the tags of ordinary text end them too.
+DRAWN = frozenset("svg annotation annotation-xml".split())
+_AFTER_DRAWN = re.compile(
+    r"</(?:svg|annotation|annotation-xml)(?![^\s/>])[^>]*>?|(?=</?(?:svg|math|semantics|address|article|aside|b|big|blockquote|body|br|center|code|"
+    r"dd|details|div|dl|dt|em|figcaption|figure|footer|form|h[1-6]|header|hr|html|i|img|li|main|nav|ol|p|pre|section|small|span|strike|"
+    r"strong|sub|sup|table|tbody|td|th|tr|tt|u|ul|var)(?![^\s/>]))", re.IGNORECASE)
 # Elements that end an open one of the same kind.
 CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _PHRASES = re.compile("cookie|subscribe|newsletter|copyright|all rights|sign in|log in|share|advert|sponsor|privacy|reply", re.IGNORECASE)
@@ -54,6 +64,18 @@ def _text_features(text: str, linked: int) -> tuple[str, ...]:
     return tuple(found)
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element of that kind starts and ends; those without an end tag of their own are left out."""
+    found, opened = {}, []
+    for token in re.finditer(rf"<(/?){tag}(?![^\s/>])[^>]*>?", page, re.IGNORECASE):
+        if not token[1]:
+            if not token[0].endswith("/>"):
+                opened.append(token.start())
+        elif opened:
+            found[opened.pop()] = token.end()
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order: references decoded, white space reduced to single spaces.
 
@@ -65,6 +87,7 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, frozenset[str]]] = [("", root)]
     open_tags: dict[str, int] = {}
     pieces: list[str] = []
+    unseen: dict[str, dict[int, int]] = {}
     linked = at = 0
 
     def flush() -> None:
@@ -90,13 +113,24 @@ def blocks(page: str) -> list[Block]:
         at = token.end()
         if not (tag := (token[2] or "").lower()):
             continue
-        if tag in UNSEEN and not token[1] and not token[3].endswith("/"):
-            ends = re.compile(f"</{re.escape(tag)}[^>]*>?", re.IGNORECASE).search(page, at)
-            at = ends.end() if ends else len(page)
-            continue
+        if not token[1] and not token[3].endswith("/"):
+            if tag in RAW:
+                ends = re.compile(f"</{tag}[^>]*>?", re.IGNORECASE).search(page, at)
+                at = ends.end() if ends else len(page)
+                continue
+            if tag in DRAWN:
+                ends = _AFTER_DRAWN.search(page, at)
+                at = ends.end() if ends else at
+                continue
+            if tag in UNSEEN:
+                if tag not in unseen:
+                    unseen[tag] = _ends(page, tag)
+                if token.start() in unseen[tag]:
+                    at = unseen[tag][token.start()]
+                    continue
         if tag not in INLINE:
             flush()
-        elif tag == "br":
+        elif tag in ("br", "mtd"):
             pieces.append(" ")
         if token[1]:
             if open_tags.get(tag):
