@@ -58,6 +58,14 @@ def test_one_row_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    one, two, three = "a b c d e f g", "other words are in here now", "the third text is not like them"
+    rows = [(1, one), (1, two), (2, three), (2, one), (3, two), (3, three), (4, one), (1, two), (5, None), (5, "fifth"), (None, one)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [
+        (1, one), (1, two), (2, three), (5, None), (5, "fifth"), (None, one)])
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(7, i) for i in range(100, 130)] + [(3, 7), (5, 5)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

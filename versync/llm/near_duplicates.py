@@ -206,18 +206,27 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Keeps the row with the smallest doc_id of each group; other columns stay.
 
-    Repeated rows of a kept id are reduced to one.  Rows without a doc_id, and texts without words,
-    are in no group and stay.
+    Rows that repeat both id and text of a kept one are reduced to one.  Where different texts share an
+    id, a hash of both tells them apart.  Rows without a doc_id, and texts without words, are in no group
+    and stay.
     """
-    ids = near_duplicate_groups(docs.select("doc_id", "text"), size, percent)
-    copies = materialise(ids.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = ids.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    repeated = materialise(repeated)
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    keys = docs.select("doc_id", key.alias("_key_")).where("doc_id is not null")
+    shared = not keys.groupBy("doc_id").agg(F.min("_key_").alias("low"), F.max("_key_").alias("high")).where("low < high").isEmpty()
+    keyed = docs.withColumn("_key_", key if shared else F.col("doc_id"))
+    ids = near_duplicate_groups(keyed.select(F.col("_key_").alias("doc_id"), "text"), size, percent).select(
+        F.col("doc_id").alias("_key_"), "component_id").where("_key_ is not null")
+    if shared:
+        first = ids.distinct().join(keys.distinct(), "_key_").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key_")).alias("first"))
+        copies = ids.join(first.select("first._key_"), "_key_", "left_anti")
+    else:
+        copies = ids.where("_key_ <> component_id")
+    kept = keyed.join(materialise(copies.select("_key_").distinct()), "_key_", "left_anti")
+    repeated = materialise(ids.groupBy("_key_").agg(F.count("*").alias("n")).where("n > 1").select("_key_"))
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    once = kept.join(repeated, "_key_", "left_semi").dropDuplicates(["_key_"])
+    return kept.join(repeated, "_key_", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
