@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Container
 from dataclasses import dataclass
 
 _TOKEN = re.compile(
@@ -76,9 +77,11 @@ def _ends(page: str, tag: str) -> dict[int, int]:
     return found
 
 
-def blocks(page: str) -> list[Block]:
+def blocks(page: str, features: Container[str] | None = None) -> list[Block]:
     """The page's blocks with text, in order: references decoded, white space reduced to single spaces.
 
+    Elements keep only the given ``features`` (default: all), so that pages with many open elements stay small.
+
     Unclosed, crossed and cut-off tags are taken as browsers take them, roughly: a paragraph or list
     item ends the last one, an end tag closes everything inside its element.
     """
@@ -144,7 +147,7 @@ def blocks(page: str) -> list[Block]:
                     if stack[i][0] not in INLINE and stack[i][0] not in CLOSING:
                         break
             above = stack[-1][1]
-            own = _element_features(tag, token[3])
+            own = [name for name in _element_features(tag, token[3]) if features is None or name in features]
             stack.append((tag, above if above.issuperset(own) else above.union(own)))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     flush()

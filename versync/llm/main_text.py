@@ -174,7 +174,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel | None = None, html: s
         known: dict[frozenset, float] = {}
 
         def one(page: str) -> tuple[str]:
-            found = blocks(page)
+            found = blocks(page, shared.value.features)
             return ("\n".join(block.text for block, label in zip(found, shared.value.label(found, known)) if label),)
 
         return one

@@ -50,6 +50,8 @@ _FOR = {"email": "mail|contact|write|reach", "ip": "host|server|addr|client|logi
         "phone": "phone|tel|call|mobile|fax|ring|whatsapp"}
 _AGAINST = "order|invoice|version|isbn|serial|part|ref|tracking|model|case|page|section|build"
 CONTEXT = 40
+# Matches whose positions are gathered at once.
+CHUNK = 128
 
 
 def may_hold(text: Column, kind: str, loose: bool) -> Column:
@@ -64,20 +66,26 @@ def found(text: Column, pattern: str, gate: Column) -> Column:
     """All matches of ``pattern`` as (start, end, value), in code points.
 
     The gaps between matches are what a split by the same pattern leaves, so their lengths give
-    the positions.
+    the positions.  Matches are placed in chunks, since a list is copied whenever it grows.
     """
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
                          F.slice(F.split(text, pattern, -1), 1, F.regexp_count(text, F.lit(pattern))).alias("gap"))
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int,value:string>>)")
+    span = "struct<start:int,end:int,value:string>"
+    none = F.expr(f"CAST(array() AS array<{span}>)")
+    chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(CHUNK)), lambda first: F.slice(pairs, first, CHUNK))
+
+    def add(state: Column, pair: Column) -> Column:
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        match = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["chunk"], F.array(match)).alias("chunk"), state["done"].alias("done"))
+
     steps = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda state, pair: F.struct(
-            (state["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("at"),
-            F.concat(state["out"], F.array(F.struct(
-                (state["at"] + F.length(pair["gap"])).alias("start"),
-                (state["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("end"),
-                pair["value"].alias("value")))).alias("out")),
-        lambda state: state["out"])
+        chunks, F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<array<{span}>>)").alias("done")),
+        lambda state, chunk: F.aggregate(
+            chunk, F.struct(state["at"].alias("at"), none.alias("chunk"), state["done"].alias("done")), add,
+            lambda end: F.struct(end["at"].alias("at"), F.concat(end["done"], F.array(end["chunk"])).alias("done"))),
+        lambda state: F.flatten(state["done"]))
     return F.when(gate & F.regexp_like(text, F.lit(pattern)), steps).otherwise(none)
 
 
