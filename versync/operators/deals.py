@@ -22,11 +22,11 @@ UNKNOWN_ITEM = "نامشخص"
 SERVICES_TITLE = "خدمات"
 
 
-def synced_invoices(headers: DataFrame, key: str) -> DataFrame:
-    """The newest version of each invoice (lower-cased key), kept when its status is SYNCED."""
-    best = F.max_by(F.struct(*[F.col(c) for c in headers.columns]), "idd")
+def synced_invoices(headers: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The given columns of each invoice's newest version (lower-cased key ``_inv``), if its status is SYNCED."""
+    best = F.max_by(F.struct("fetchStatus", *[c for c in cols if c != "fetchStatus"]), "idd")
     newest = headers.filter(F.col(key).isNotNull()).groupBy(guid(key).alias("_inv")).agg(best.alias("_h"))
-    return newest.filter(status_is(F.col("_h.fetchStatus"), "SYNCED")).select("_inv", "_h.*")
+    return newest.filter(status_is(F.col("_h.fetchStatus"), "SYNCED")).select("_inv", *[f"_h.{c}" for c in cols])
 
 
 def active_triggers(triggers: DataFrame) -> DataFrame:
@@ -43,10 +43,10 @@ def match_deal_triggers(headers: DataFrame, live_lines: DataFrame, services: Dat
     Returns ``invoice_vid``, ``item_vid``, ``item_idd``, ``product_id`` and
     ``funnel_level_id``; nothing when deal creation is switched off.
     """
-    invoices = synced_invoices(headers, "invoiceVID").select("_inv")
-    lines = live_lines.join(invoices, guid("invoiceVID") == F.col("_inv"), "inner")
-    lines = resolve_product(lines, services, "ProducVtID").filter(F.col("product_id").isNotNull())
-    matched = lines.join(active_triggers(triggers), F.col("product_id") == F.col("target_product_id"), "inner")
+    # Few products are triggers, so most lines go before the invoices come in.
+    lines = resolve_product(live_lines.select("idd", "invoiceVID", "itemVID", "ProducVtID"), services, "ProducVtID")
+    lines = lines.join(active_triggers(triggers), F.col("product_id") == F.col("target_product_id"), "inner")
+    matched = lines.join(synced_invoices(headers, "invoiceVID", []), guid("invoiceVID") == F.col("_inv"), "inner")
     out = matched.select(
         F.col("_inv").alias("invoice_vid"),
         guid("itemVID").alias("item_vid"),
@@ -72,7 +72,7 @@ def exclude_linked(candidates: DataFrame, ledger: DataFrame, invoice_col: str, i
 
 def service_candidates(service_invoices: DataFrame, services: DataFrame, triggers: DataFrame, deals_on: bool) -> DataFrame:
     """Synced service invoices whose product is a trigger: pair (id, id)."""
-    inv = synced_invoices(service_invoices, "id")
+    inv = synced_invoices(service_invoices, "id", ["idd", "ProducVtID"])
     inv = resolve_product(inv, services, "ProducVtID").filter(F.col("product_id").isNotNull())
     matched = inv.join(active_triggers(triggers), F.col("product_id") == F.col("target_product_id"), "inner")
     out = matched.select(
@@ -117,7 +117,9 @@ def deal_documents(candidates: DataFrame, headers: DataFrame, lines: DataFrame,
                          F.col("UnitPrice").cast("decimal(38,2)").alias("_price"), F.col("count").alias("_count")),
         "source_idd", "left",
     )
-    newest_headers = newest_by(headers, "invoiceVID", ["Title", "PersonVID", "CreatorUserVID"], "_h")
+    invoices = store_candidates.select(F.col("source_invoice_vid").alias("_inv")).distinct()
+    own_headers = headers.join(invoices, guid("invoiceVID") == F.col("_inv"), "left_semi")
+    newest_headers = newest_by(own_headers, "invoiceVID", ["Title", "PersonVID", "CreatorUserVID"], "_h")
     store = store.join(newest_headers, F.col("source_invoice_vid") == F.col("_hkey"), "left").select(
         *candidates.columns, "_item_title", "_price", "_count",
         F.col("_hTitle").alias("_invoice_title"), F.col("_hPersonVID").alias("_person"),

@@ -125,7 +125,7 @@ def load_target_dimensions(responses: DataFrame) -> DataFrame:
             F.col("e.title").alias("title"), F.lit(None).cast("string").alias("category"), *base, "pos",
         )
     )
-    bank_id = F.try_variant_get(F.try_parse_json("body"), "$.defaultBankAccountID", "bigint")
+    bank_id = integer_at(F.try_parse_json("body"), "$.defaultBankAccountID")
     banks = (
         ok.filter((F.col("step") == "bank_accounts") & F.col("row_key").isNotNull())
         .select(*base, F.col("row_key").alias("key"), bank_id.alias("target_id"))
@@ -165,7 +165,7 @@ def recreate_missing(responses: DataFrame, entities: tuple[str, ...] = ("service
 
 def invoice_confirmations(responses: DataFrame, as_of, entity: str = "invoice_hed") -> DataFrame:
     """One status-change request per accepted invoice: status 3 and the Jalali run time."""
-    ident = F.try_variant_get(F.try_parse_json("body"), "$.id", "bigint")
+    ident = integer_at(F.try_parse_json("body"), "$.id")
     accepted = responses.filter(
         (F.col("entity") == entity) & F.col("step").isin(*WRITE_STEPS) & (F.col("status_code") < 300)
     ).withColumn("invoice_id", ident)
@@ -207,11 +207,11 @@ def _deliver_partition(factory: Callable[[], Transport], clock: Callable[[], Any
                 try:
                     code, text = _send(transport, method, path, body)
                 except TimeoutError:
-                    code, text = 504, json.dumps({"error": "The request timed out."})
+                    code, text = 504, json.dumps({"error": "no answer within the time limit"})
                 except ConnectionError:
-                    code, text = 503, json.dumps({"error": "A network connection error occurred."})
+                    code, text = 503, json.dumps({"error": "target not reached"})
                 except Exception:
-                    code, text = 500, json.dumps({"error": "An unexpected error occurred."})
+                    code, text = 500, json.dumps({"error": "transport failed"})
                 codes.append(int(code))
                 bodies.append(text)
                 times.append(clock())

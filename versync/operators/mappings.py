@@ -24,20 +24,20 @@ SETTING_TYPES = ("SystemSettings", "Defaults", "MinimumIddFilter")
 # The default settings and mappings every installation starts with, as
 # (map_type, source_id, display name, target_id).
 DEFAULT_MAPPINGS = [
-    ("SystemSettings", "InvoicePersonLookupKey", "Person Lookup Column for Invoices", "memberVId"),
-    ("SystemSettings", "DealCreationEnabled", "Enable Deal Creation from Invoices", "0"),
-    ("Defaults", "HostWarehouseID", "Default Warehouse ID", "2082"),
-    ("Defaults", "DefaultCityID", "Default City ID for Addresses", "82"),
-    ("Defaults", "DefaultReceiptAccountID", "Fallback Account ID for Receipts", "1"),
-    ("MinimumIddFilter", "membership", "Memberships Table (membership)", ""),
-    ("MinimumIddFilter", "services", "Services Table (services)", ""),
-    ("MinimumIddFilter", "invoice_hed", "Store Invoices Table (invoice_hed)", ""),
-    ("MinimumIddFilter", "service_invoice", "Service Invoices Table (service_invoice)", ""),
-    ("MinimumIddFilter", "receipt", "Receipts Table (receipt)", ""),
-    ("Gender", "0", "Source: 0 (Men)", "1"),
-    ("Gender", "1", "Source: 1 (Women)", "2"),
-    ("ProductType", "1", "Source: 1 (کالا/Commodity)", "1"),
-    ("ProductType", "2", "Source: 2 (خدمت/Service)", "3"),
+    ("SystemSettings", "InvoicePersonLookupKey", "Member column that invoices refer to", "memberVId"),
+    ("SystemSettings", "DealCreationEnabled", "Create deals from invoices (1 = yes)", "0"),
+    ("Defaults", "HostWarehouseID", "Warehouse of invoice lines", "2082"),
+    ("Defaults", "DefaultCityID", "City of contact addresses", "82"),
+    ("Defaults", "DefaultReceiptAccountID", "Account of receipts without a mapping", "1"),
+    ("MinimumIddFilter", "membership", "First idd of membership", ""),
+    ("MinimumIddFilter", "services", "First idd of services", ""),
+    ("MinimumIddFilter", "invoice_hed", "First idd of invoice_hed", ""),
+    ("MinimumIddFilter", "service_invoice", "First idd of service_invoice", ""),
+    ("MinimumIddFilter", "receipt", "First idd of receipt", ""),
+    ("Gender", "0", "Male", "1"),
+    ("Gender", "1", "Female", "2"),
+    ("ProductType", "1", "Goods", "1"),
+    ("ProductType", "2", "Service", "3"),
 ]
 
 

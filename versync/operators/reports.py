@@ -152,5 +152,25 @@ def run_summary(outcomes: DataFrame, job_id: str) -> DataFrame:
     )
 
 
+def logged_runs(log: DataFrame) -> DataFrame:
+    """Each ended run's counts and item lists, read from the details of its end row.
+
+    A run with any failure is FAILURE, whatever its row says.  De-duplication counts its marked members as
+    successes.  Lists that a row doesn't hold are empty.
+    """
+    ended = log.filter(F.upper("status") != "STARTED")
+    kind = "success bigint, failed bigint, skipped bigint, total bigint, failed_items array<string>, skipped_items array<string>"
+    runs = ended.select("id", "job_id", "timestamp", "status", "message", "duration_s", F.from_json("details", kind).alias("d"))
+    none = F.array().cast("array<string>")
+    count = lambda *names: F.coalesce(*[F.col(f"d.{name}") for name in names], F.lit(0).cast("bigint"))
+    return runs.select(
+        "id", "job_id", "timestamp", F.when(count("failed") > 0, F.lit("FAILURE")).otherwise(F.col("status")).alias("status"),
+        F.coalesce("message", F.format_string("Processed %d: %d synced, %d failed, %d skipped",
+                                              count("success", "total") + count("failed") + count("skipped"),
+                                              count("success", "total"), count("failed"), count("skipped"))).alias("message"),
+        "duration_s", count("success", "total").alias("success"), count("failed").alias("failed"), count("skipped").alias("skipped"),
+        F.coalesce("d.failed_items", none).alias("failed_items"), F.coalesce("d.skipped_items", none).alias("skipped_items"))
+
+
 def status_label(c: Column) -> Column:
     return F.upper(F.rtrim(c))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from versync.functions.keys import blank, guid, integer_text, present_target
 from versync.operators.common import bounded_broadcast
-from versync.operators.delivery import load_target_dimensions
+from versync.operators.delivery import integer_at, load_target_dimensions
 from versync.operators.mappings import Settings, check_mapping, check_setting, map_codes
 
 FAILED = "FAILED"
@@ -110,7 +110,7 @@ def latest_bank_answers(responses: DataFrame) -> DataFrame:
     latest = answers.groupBy(F.col("row_key").alias("_org")).agg(
         F.max_by(F.struct("status_code", "body"), F.struct("received_at", "response_id")).alias("_a")
     )
-    account = F.try_variant_get(F.try_parse_json(F.col("_a.body")), "$.defaultBankAccountID", "bigint")
+    account = integer_at(F.try_parse_json(F.col("_a.body")), "$.defaultBankAccountID")
     usable = (F.col("_a.status_code") < 300) & (account > 0)
     return bounded_broadcast(latest.select("_org", F.when(usable, account).cast("int").alias("_bank")))
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from versync.functions.keys import guid
+from versync.model import STORE_INVOICES, EntitySpec
 from versync.operators import deals as ops
 from versync.operators.common import cut_lineage
 from versync.operators.mappings import Settings
@@ -123,6 +126,22 @@ def deal_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_of(t: Tables, spec: EntitySpec, invoices: DataFrame) -> DataFrame:
+    """The deal documents, with ``source_idd``, that the given invoices (``unit``, lower-cased keys) still call for."""
+    settings = Settings.read(t["code_mapping"])
+    headers = t[spec.table].join(invoices, guid(spec.entity_key) == F.col("unit"), "left_semi")
+    empty = t["service_invoice"].limit(0)
+    store, service = (headers, empty) if spec is STORE_INVOICES else (t["invoice_hed"].limit(0), headers)
+    lines = live_rows(unique_versions(t["invoice_item"]))
+    matches = ops.match_deal_triggers(store, lines, t["services"], t["deal_trigger_product"], settings.deals_on)
+    services = ops.service_candidates(service, t["services"], t["deal_trigger_product"], settings.deals_on)
+    candidates = cut_lineage(ops.deal_candidates(matches, services, t["invoice_deal_link"]))
+    documents = ops.deal_documents(candidates, t["invoice_hed"], t["invoice_item"], t["service_invoice"], t["membership"],
+                                   t["code_mapping"], settings.lookup_key)
+    pair = ["source_invoice_vid", "source_item_pk"]
+    return documents.join(candidates.select(*pair, "source_idd"), pair)
+
+
 _LOOKUP_COL = (
     "coalesce(nullif((SELECT min(target_id) FROM code_mapping WHERE map_type = 'SystemSettings' "
     "AND lower(rtrim(source_id, ' ')) = 'invoicepersonlookupkey'), ''), 'memberVId')"

@@ -11,7 +11,8 @@ from versync.functions.keys import guid
 from versync.model import SERVICES
 from versync.operators import documents as docs
 from versync.operators import resolve
-from versync.operators.delivery import to_requests
+from versync.operators.common import cut_lineage
+from versync.operators.delivery import request_key, to_requests
 from versync.operators.mappings import Settings, map_codes, setting_int
 from versync.plans.resolve import (
     VALIDATE_PRODUCTS_SQL,
@@ -25,6 +26,10 @@ from versync.plans.resolve import (
 from versync.sources.tables import Tables, unique_versions
 
 
+# What the requests that create product categories are about.
+CATEGORY = "product_category"
+
+
 def exact_json(document: Column) -> Column:
     """The JSON text of a request body; NULL fields are sent, so that an update can clear them."""
     return F.to_json(document, {"ignoreNullFields": "false"})
@@ -50,25 +55,30 @@ def member_documents(t: Tables, units: DataFrame | None = None) -> DataFrame:
     )
 
 
-def member_bodies(t: Tables, units: DataFrame | None = None) -> DataFrame:
-    """Create and core-update request bodies of the member units: ``send_idd``, ``row_key``, ``action``, ``body``."""
+def member_bodies(t: Tables, units: DataFrame | None = None, owner_id: int | None = None) -> DataFrame:
+    """Create and core-update request bodies of the member units: ``send_idd``, ``row_key``, ``action``, ``body``.
+
+    ``owner_id`` is the target's id of the user that owns the contacts.
+    """
     members = member_documents(t, units)
-    creates = members.filter(F.col("action") == "CREATE")
-    updates = members.filter(F.col("action") == "UPDATE")
-    core = docs.contact_update_steps(updates)["update"]
-    return creates.select(
-        "send_idd", F.col("memberVId").alias("row_key"), "action", exact_json(docs.contact_create_document(creates)).alias("body")
-    ).unionByName(updates.select("send_idd", F.col("memberVId").alias("row_key"), "action", exact_json(core).alias("body")))
+    create = exact_json(docs.contact_create_document(members, owner_id))
+    core = exact_json(docs.contact_update_steps(members, owner_id)["update"])
+    return members.select("send_idd", F.col("memberVId").alias("row_key"), "action",
+                          F.when(F.col("action") == "CREATE", create).otherwise(core).alias("body"))
 
 
-def member_follow_ups(t: Tables, units: DataFrame | None = None) -> DataFrame:
-    """Custom-field requests of the UPDATE member units that have fields: ``send_idd``, ``row_key``,
-    ``step``, ``body``.  A failed custom-field step fails its unit."""
+def member_follow_ups(t: Tables, units: DataFrame) -> DataFrame:
+    """The steps that follow the core update of member units: ``send_idd``, ``row_key``, ``step``, ``body``.
+
+    The address needs ``existing_address_id``, the id of an address the target holds; custom fields go out if
+    the member has any.
+    """
     updates = member_documents(t, units).filter(F.col("action") == "UPDATE")
-    custom = docs.contact_update_steps(updates)["custom_fields"]
-    return updates.select(
-        "send_idd", F.col("memberVId").alias("row_key"), F.lit("custom_fields").alias("step"), exact_json(custom).alias("body")
-    ).filter(F.col("body").isNotNull())
+    if "existing_address_id" not in updates.columns:
+        updates = updates.withColumn("existing_address_id", F.lit(None).cast("bigint"))
+    steps = docs.contact_update_steps(updates)
+    bodies = F.array(*[F.struct(F.lit(step).alias("step"), exact_json(steps[step]).alias("body")) for step in ("address", "custom_fields")])
+    return updates.select("send_idd", F.col("memberVId").alias("row_key"), F.inline(bodies)).filter(F.col("body").isNotNull())
 
 
 def contact_create_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,31 +133,30 @@ def product_fields(t: Tables, units: DataFrame) -> DataFrame:
     )
 
 
-def category_creations(t: Tables, units: DataFrame) -> DataFrame:
-    """One create request body per distinct new root category title of the passing service units.
-
-    A title is created once however many services name it; the services
-    wait for the next run, when the category is known.
-    """
-    units = resolve.resolve_categories(_passing(units), t["crm_response"]).filter(F.col("category_action") == "create")
-    titles = units.select(F.col("serviceGroup").alias("title")).distinct()
-    return titles.select(
-        "title", exact_json(F.struct(F.col("title"), F.lit(0).alias("parentId"))).alias("body")
-    )
-
-
-def create_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Product categories to create before any product is sent: title, parent_id (0) and waiting_units.
+def missing_categories(t: Tables, units: DataFrame) -> DataFrame:
+    """The root categories that service units need and the target lacks: title, parent_id (0) and waiting_units.
 
     A title counts whether or not its units pass their other checks, since the category comes first.
     """
-    t = Tables(spark, folder)
-    units = resolve.resolve_categories(product_units(t), t["crm_response"])
+    units = resolve.resolve_categories(units, t["crm_response"])
     missing = units.filter(F.col("category_id").isNull() & (F.col("serviceGroup") != ""))
     return missing.groupBy(F.col("serviceGroup").alias("title")).agg(
         F.lit(0).alias("parent_id"), F.count(F.lit(1)).alias("waiting_units"))
 
 
+def category_requests(missing: DataFrame, run_id: int, job_id: str) -> DataFrame:
+    """One create request per missing category; its row key is the exact title."""
+    body = exact_json(F.struct("title", F.col("parent_id").alias("parentId")))
+    rows = missing.select(F.col("title").alias("row_key"), F.lit(None).cast("bigint").alias("idd"), body.alias("body"))
+    return to_requests(rows, run_id, job_id, CATEGORY, route(CATEGORY, "create"), "POST", "create")
+
+
+def create_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories to create before any product is sent; :func:`versync.plans.sync.sync_products` sends them."""
+    t = Tables(spark, folder)
+    return missing_categories(t, product_units(t))
+
+
 def product_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Product document fields of every service unit that passes its checks and has a known category."""
     t = Tables(spark, folder)
@@ -197,20 +206,22 @@ def store_invoice_lines(t: Tables, settings: Settings) -> DataFrame:
 
 
 def store_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
-    """Request bodies of the passing store invoice units (edit documents for updates)."""
+    """Request bodies of the passing store invoice units: edit documents for updates, with the create
+    document (``create_body``) for those the target turns out to have lost."""
     settings = Settings.read(t["code_mapping"])
     units = _passing(units)
     units = units.withColumn("owner_id", F.col("cr_int")).withColumn("additions", docs.adjustment_values(units))
     units = units.join(store_invoice_lines(t, settings), F.col("invoice_vid") == F.col("_items_ik"), "left")
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", exact_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(exact_json(doc))
-    return units.select("invoice_vid", "send_idd", F.col("invoiceVID").alias("row_key"), "action", body.alias("body"))
+    return units.select("invoice_vid", "send_idd", F.col("invoiceVID").alias("row_key"), "action", body.alias("body"),
+                        exact_json(doc).alias("create_body"))
 
 
 def store_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The nested store invoice document of every unit that passes every check."""
     t = Tables(spark, folder)
-    return store_invoice_bodies(t, store_invoice_units(t)).drop("row_key")
+    return store_invoice_bodies(t, store_invoice_units(t)).drop("row_key", "create_body")
 
 
 def invoice_edit_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +247,14 @@ def service_invoice_bodies(t: Tables, units: DataFrame) -> DataFrame:
     lines = lines.withColumn("Title", F.col("invoice_title"))
     doc = docs.invoice_document("IssueDate")
     body = F.when(F.col("action") == "UPDATE", exact_json(docs.invoice_edit(doc, F.col("target_id")))).otherwise(exact_json(doc))
-    return lines.select("unit_id", "send_idd", F.col("id").alias("row_key"), "action", body.alias("body"))
+    return lines.select("unit_id", "send_idd", F.col("id").alias("row_key"), "action", body.alias("body"),
+                        exact_json(doc).alias("create_body"))
 
 
 def service_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice document built from one flat service invoice row."""
     t = Tables(spark, folder)
-    return service_invoice_bodies(t, service_invoice_units(t)).drop("row_key")
+    return service_invoice_bodies(t, service_invoice_units(t)).drop("row_key", "create_body")
 
 
 def receipt_bodies(units: DataFrame) -> DataFrame:
@@ -258,7 +270,7 @@ def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Last part of a request's path where it isn't the name of the step.
-STEP_PATHS = {"custom_fields": "fields", "confirm": "status"}
+STEP_PATHS = {"address": "address", "custom_fields": "fields", "confirm": "status"}
 
 
 def route(entity: str, step: str) -> str:
@@ -267,41 +279,42 @@ def route(entity: str, step: str) -> str:
 
 
 def product_bodies(t: Tables, units: DataFrame) -> DataFrame:
-    """Create and update request bodies of the passing service units whose category is known."""
+    """Request bodies of the passing service units whose category is known, as for invoices."""
     fields = product_fields(t, units)
-    body = exact_json(F.struct(
+    body = lambda ident: exact_json(F.struct(
         F.col("title"), F.col("category_id").alias("categoryID"), F.col("type_id").alias("type"),
         F.col("unit_id").alias("unitID"), F.col("sell_price").alias("sellPrice"), F.col("code").alias("abbreviationCode"),
-        F.col("initial_buy_price").alias("initialBuyPrice"), F.col("end_price").alias("endPrice"), F.col("id"),
+        F.col("initial_buy_price").alias("initialBuyPrice"), F.col("end_price").alias("endPrice"), ident.alias("id"),
     ))
     action = F.when(F.col("id").isNotNull(), F.lit("UPDATE")).otherwise(F.lit("CREATE"))
-    return fields.select("send_idd", "row_key", action.alias("action"), body.alias("body"))
+    return fields.select("send_idd", "row_key", action.alias("action"), body(F.col("id")).alias("body"),
+                         body(F.lit(None).cast("int")).alias("create_body"))
 
 
 def outbox(bodies: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
-    """Outbox rows of one entity's request bodies (``send_idd``, ``row_key``, ``action``, ``body``)."""
-    rows = bodies.withColumn("idd", F.col("send_idd"))
-    parts = [
-        to_requests(rows.filter(F.col("action") == action), run_id, job_id, entity, route(entity, step), method, step)
-        for action, method, step in (("CREATE", "POST", "create"), ("UPDATE", "PUT", "update"))
-    ]
-    return parts[0].unionByName(parts[1])
-
-
-def follow_up_outbox(follow_ups: DataFrame, entity: str, run_id: int, job_id: str) -> DataFrame:
-    """Outbox rows of follow-up requests (``send_idd``, ``row_key``, ``step``, ``body``), one step at a time."""
-    rows = follow_ups.withColumn("idd", F.col("send_idd"))
-    parts = [to_requests(rows.filter(F.col("step") == step), run_id, job_id, entity, route(entity, step), "PUT", step)
-             for step in STEP_PATHS]
-    return parts[0].unionByName(parts[1])
+    """Outbox rows of request bodies (``send_idd``, ``row_key``, ``body`` and ``action`` or ``step``), in one pass."""
+    step = F.col("step") if "step" in bodies.columns else F.lower("action")
+    path = F.lit(None).cast("string")
+    for name in ("create", "update", *STEP_PATHS, "deal"):
+        path = F.when(step == name, F.lit(route(entity, name))).otherwise(path)
+    idd = F.col("send_idd").cast("bigint")
+    return bodies.select(
+        request_key(F.lit(run_id), F.lit(entity), F.col("row_key"), idd, step).alias("request_key"),
+        F.lit(run_id).cast("bigint").alias("run_id"), F.lit(job_id).alias("job_id"), F.lit(entity).alias("entity"), "row_key",
+        idd.alias("idd"), step.alias("step"), F.when(step.isin("create", "deal"), F.lit("POST")).otherwise(F.lit("PUT")).alias("http_method"),
+        path.alias("path"), "body")
 
 
 def build_requests(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """The outbox of one run over every entity kind: request key, step, method, path and exact JSON body."""
+    """The outbox of one run over every entity kind: request key, step, method, path and exact JSON body.
+
+    Confirmations, addresses and repeated creates follow from answers; a run adds them as the answers come.
+    """
     t = Tables(spark, folder)
+    members = cut_lineage(contact_units(t))
     parts = [
-        outbox(member_bodies(t), "membership", run_id, "sync_contacts"),
-        follow_up_outbox(member_follow_ups(t), "membership", run_id, "sync_contacts"),
+        outbox(member_bodies(t, members), "membership", run_id, "sync_contacts"),
+        outbox(member_follow_ups(t, members), "membership", run_id, "sync_contacts"),
         outbox(product_bodies(t, product_units(t)), "services", run_id, "sync_products"),
         outbox(store_invoice_bodies(t, store_invoice_units(t)), "invoice_hed", run_id, "sync_store_invoices"),
         outbox(service_invoice_bodies(t, service_invoice_units(t)), "service_invoice", run_id, "sync_service_invoices"),

@@ -1,358 +1,395 @@
-"""End-to-end sync jobs: plan, validate, build, deliver, classify and write outcomes back.
-
-Each job is a chain of DataFrame stages.  Delivery has two forms: with a
-live ``transport`` the outbox is sent from the executors (one transport per
-partition) and the answers are written before they are read; without one,
-the answers already recorded for the run's requests (``crm_response``) are
-used, which is also how an interrupted run resumes.  The result of a job is
-the set of changed source rows (``idd``, status, message, target id), ready
-to be written as the table's next state.
+"""Sync jobs: plan work units, send them to the target, store what came of it.
+
+A job runs on a :class:`~versync.sources.store.TableStore` and in waves: each wave's answers are stored before
+they decide the next one.  Products wait for their new categories, updates the target has lost are created
+again, follow-up steps (addresses, custom fields, confirmations) need an accepted write, and deals need a
+synced invoice.  At the end the changed rows, the new deal links and the log rows are in the store.
+
+With a :class:`~versync.operators.targets.LiveTarget` requests are sent; without a target, a job uses the
+answers on record in ``crm_response``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from versync.functions.jalali import jalali_literal_stamp
 from versync.functions.keys import guid
-from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_INVOICES, EntitySpec
+from versync.model import (
+    FAILED, MEMBERS, RECEIPTS, SCHEMAS, SERVICE_INVOICES, SERVICES, SKIPPED, STORE_INVOICES, SYNCED, EntitySpec,
+)
 from versync.operators import deals as deal_ops
 from versync.operators import delivery as dlv
-from versync.operators import reports, state
+from versync.operators import reports
 from versync.operators.common import cut_lineage
+from versync.operators.dedupe import dedupe_members, invoice_activity
+from versync.operators.outcomes import accepted_writes, unit_outcomes, write_back
+from versync.operators.targets import RecordedTarget, ResumedTarget, Target
+from versync.plans import deals as deal_plans
 from versync.plans import documents as docs
 from versync.plans import resolve as checks
+from versync.sources.sinks import stage_folder
+from versync.sources.store import TableStore
 from versync.sources.tables import Tables
 
 RUN_CLOCK = dt.datetime(2027, 1, 1, 0, 0)
+# Runs with more units than this keep their item lists in a table of their own, which the log row names.
+LISTED_ITEMS = 10_000
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+class Run:
+    """One run of a job on a store: sends its waves and writes its log rows."""
+
+    def __init__(self, store: TableStore, job_id: str, target: Target | None = None, owner_id: int | None = None,
+                 run_id: int | None = None, clock: Callable[[], dt.datetime] = now):
+        self.store, self.job_id, self.owner_id, self.clock = store, job_id, owner_id, clock
+        self.started = clock()
+        responses = store.tables()["crm_response"]
+        self.target = target or RecordedTarget(responses)
+        if run_id is None:
+            self.run_id = self._log("STARTED", f"{job_id} started")
+        else:
+            self.run_id = run_id
+            self.target = ResumedTarget(self.target, responses.where(F.col("run_id") == run_id))
+
+    def send(self, requests: DataFrame, wave: str) -> DataFrame:
+        """The answers to one wave of requests; new ones are added to the table of answers."""
+        answers = self.target.answer(requests, f"{self.store.folder}/answers-{self.run_id}-{wave}.parquet")
+        if not self.target.stored:
+            known = self.store.tables()["crm_response"].select("response_id")
+            self.store.change(rows={"crm_response": answers.join(known, "response_id", "left_anti")})
+        return answers
+
+    def _log(self, status: str, message: str, duration: float | None = None, details: str | None = None) -> int:
+        log = self.store.tables()["sync_log"]
+        number = (log.agg(F.max("id")).first()[0] or 0) + 1
+        row = [(number, self.job_id, self.clock(), status, message, duration, details)]
+        self.store.change(rows={"sync_log": log.sparkSession.createDataFrame(row, SCHEMAS["sync_log"])})
+        return number
+
+    def end(self, status: str, message: str, details: dict) -> None:
+        """Adds the run's end row."""
+        self._log(status, message, (self.clock() - self.started).total_seconds(), json.dumps(details, ensure_ascii=False))
+
+    def logged(self, work: Callable[[Run], tuple[str, dict]]) -> None:
+        """Does the run's work and logs the message and the details it returns, or the error that ended it."""
+        try:
+            message, details = work(self)
+        except Exception as error:
+            self.end("FAILURE", f"{self.job_id} broke off: {type(error).__name__}", {"error": str(error)[:2000]})
+            raise
+        self.end("FAILURE" if details.get("failed") else "SUCCESS", message, details)
+
+
+@dataclass(frozen=True)
+class SyncJob:
+    """What sets one entity's job apart: its checked units, request bodies and follow-up steps."""
+
+    job_id: str
+    spec: EntitySpec
+    units: Callable[[Tables], DataFrame]
+    bodies: Callable[[Tables, DataFrame, Run], DataFrame]
+    follow_ups: Callable[[Tables, DataFrame, DataFrame, Run], DataFrame] | None = None
+    update_needs_id: bool = True
+    # Work before the first wave; returns the units, some of them perhaps failed.
+    prepare: Callable[[Run, DataFrame], DataFrame] | None = None
+    deals: bool = False
+
+
+def _sync(run: Run, job: SyncJob) -> tuple[str, dict]:
+    """All waves of one job; the end state is stored in one change."""
+    t = run.store.tables()
+    units = cut_lineage(job.units(t))
+    if job.prepare:
+        units = job.prepare(run, units)
+        t = run.store.tables()
+    bodies = cut_lineage(job.bodies(t, units, run))
+    answers = run.send(docs.outbox(bodies, job.spec.table, run.run_id, run.job_id), "writes")
+    if "create_body" in bodies.columns:
+        lost = answers.where("step = 'update' AND status_code = 404").select(F.col("idd").alias("send_idd")).distinct()
+        again = bodies.join(lost, "send_idd", "left_semi").select(
+            "send_idd", "row_key", F.lit("CREATE").alias("action"), F.col("create_body").alias("body"))
+        answers = answers.unionByName(run.send(docs.outbox(again, job.spec.table, run.run_id, run.job_id), "repeated"))
+    writes = cut_lineage(accepted_writes(answers))
+    later = None
+    if job.follow_ups:
+        steps = job.follow_ups(t, units, writes, run)
+        later = run.send(docs.outbox(steps, job.spec.table, run.run_id, run.job_id), "follow-ups")
+    outcomes = cut_lineage(unit_outcomes(units, job.spec, writes, later, job.update_needs_id))
+    written = run.store.change({job.spec.table: write_back(t[job.spec.table], job.spec, outcomes)}, done=job.job_id)
+    message, details = _summary(run, outcomes)
+    details["rows_written"] = written[job.spec.table]["rows"]
+    if job.deals:
+        synced = outcomes.where(F.col("status") == SYNCED).select("unit")
+        details["deals"] = send_deals(run, job.spec, synced).where("deal_id IS NOT NULL").count()
+    return message, details
+
+
+def _summary(run: Run, outcomes: DataFrame) -> tuple[str, dict]:
+    """The message, counts and item lists of a run's units."""
+    items = outcomes.select(F.col("row_key").alias("item"), "status", F.col("message").alias("reason"))
+    summary = reports.run_summary(items, run.job_id).first()
+    details = {name: summary[name] for name in ("success", "failed", "skipped")}
+    if sum(details.values()) > LISTED_ITEMS:
+        path = f"{run.store.folder}/items-{run.run_id}-{uuid.uuid4().hex}.parquet"
+        items.write.parquet(path)
+        return summary.message, details | {"items": path}
+    lists: dict = {SYNCED: [], FAILED: [], SKIPPED: []}
+    for row in items.orderBy("item").collect():
+        lists[row.status].append(row.item)
+    return summary.message, details | {f"{status.lower()}_items": found for status, found in lists.items()}
+
+
+# ------------------------------------------------------------------ steps of single jobs
+
+
+def _contact_bodies(t: Tables, units: DataFrame, run: Run) -> DataFrame:
+    """An update goes out even without a default city, which only its address step needs."""
+    late = (F.col("action") == "UPDATE") & (F.col("check.failed_check") == "city")
+    passed = F.when(~F.coalesce(late, F.lit(False)), F.col("check"))
+    return docs.member_bodies(t, units.withColumn("check", passed), run.owner_id)
+
+
+def _contact_steps(t: Tables, units: DataFrame, writes: DataFrame, run: Run) -> DataFrame:
+    """The address and custom fields of updated contacts; the address replaces the first that the target holds."""
+    held = writes.where("step = 'update' AND status_code < 300").select(
+        "send_idd", F.try_variant_get(F.try_parse_json("body"), "$.addresses[0].id", "bigint").alias("existing_address_id"))
+    return docs.member_follow_ups(t, units.join(held, "send_idd"))
+
+
+def _confirmations(t: Tables, units: DataFrame, writes: DataFrame, run: Run) -> DataFrame:
+    """The status change that follows each accepted invoice: its target id, status 3 and the Jalali run time."""
+    body = F.to_json(F.struct(F.array("new_id").alias("invoiceIDs"), F.lit(3).alias("status"),
+                              F.lit(jalali_literal_stamp(run.started.replace(tzinfo=None))).alias("sellDate")))
+    key = "invoiceVID" if "invoiceVID" in units.columns else "id"
+    return writes.where("outcome = 'success'").join(units.select("send_idd", F.col(key).alias("row_key")), "send_idd").select(
+        "send_idd", "row_key", F.lit("confirm").alias("step"), body.alias("body"))
+
+
+def _create_categories(run: Run, units: DataFrame) -> DataFrame:
+    """Creates the categories that the target lacks; a category that can't be created fails its own products only.
+
+    New categories join the listings on record, where this run and later ones find them.
+    """
+    missing = docs.missing_categories(run.store.tables(), units)
+    answers = run.send(docs.category_requests(missing, run.run_id, run.job_id), "categories")
+    judged = dlv.classify_responses(answers).select("response_id", "outcome", "target_id")
+    titles = cut_lineage(answers.join(judged, "response_id").withColumnRenamed("row_key", "title"))
+    entry = F.array(F.struct(F.col("target_id").alias("id"), "title", F.lit(0).alias("parentId")))
+    listed = titles.where("outcome = 'success'").select(
+        (F.col("response_id") + 1).alias("response_id"), "run_id", "job_id", F.lit(None).cast("string").alias("entity"),
+        F.lit(None).cast("string").alias("row_key"), F.lit(None).cast("bigint").alias("idd"), F.lit("categories").alias("step"),
+        "http_method", "path", "status_code", F.to_json(entry).alias("body"), "received_at")
+    run.store.change(rows={"crm_response": listed})
+    failed = titles.where("outcome = 'failure'").select(F.col("title").alias("serviceGroup"), F.lit(True).alias("_failed"))
+    bad = F.struct(F.lit(FAILED).alias("status"), F.lit("category").alias("failed_check"))
+    return units.join(failed, "serviceGroup", "left").withColumn(
+        "check", F.when(F.col("_failed"), bad).otherwise(F.col("check"))).drop("_failed")
+
+
+def send_deals(run: Run, spec: EntitySpec, synced: DataFrame) -> DataFrame:
+    """Creates the deals that the given invoices call for and records each in the ledger once.
+
+    Returns the deal documents, with ``deal_id`` and ``created_on`` where the target accepted them.
+    """
+    t = run.store.tables()
+    documents = cut_lineage(deal_plans.documents_of(t, spec, synced))
+    body = docs.exact_json(F.struct(
+        "title", "amount", F.col("funnel_level_id").alias("funnelLevelID"), F.array("contact_id").alias("personIDs"),
+        F.array("product_id").alias("productIDs"), F.col("owner_user_id").alias("ownerUserID")))
+    entity = "invoice_item" if spec is STORE_INVOICES else spec.table
+    rows = documents.where("error IS NULL").select(
+        F.col("source_idd").alias("send_idd"), F.col("source_item_pk").alias("row_key"), F.lit("deal").alias("step"), body.alias("body"))
+    answers = run.send(docs.outbox(rows, entity, run.run_id, run.job_id), f"{entity}-deals")
+    links = deal_ops.deal_links(deal_ops.deal_answers(answers), t["invoice_item"])
+    new = cut_lineage(deal_ops.record_deal_links(links, t["invoice_deal_link"]))
+    run.store.change(rows={"invoice_deal_link": new})
+    return documents.drop("source_idd").join(new, ["source_invoice_vid", "source_item_pk"], "left")
+
+
+CONTACTS = SyncJob("sync_contacts", MEMBERS, checks.contact_units, _contact_bodies, _contact_steps, update_needs_id=False)
+PRODUCTS = SyncJob("sync_products", SERVICES, checks.product_units, lambda t, units, run: docs.product_bodies(t, units),
+                   prepare=_create_categories)
+STORE = SyncJob("sync_store_invoices", STORE_INVOICES, checks.store_invoice_units,
+                lambda t, units, run: docs.store_invoice_bodies(t, units), _confirmations, deals=True)
+SERVICE = SyncJob("sync_service_invoices", SERVICE_INVOICES, checks.service_invoice_units,
+                  lambda t, units, run: docs.service_invoice_bodies(t, units), _confirmations, deals=True)
+INCOMES = SyncJob("sync_receipts", RECEIPTS, checks.receipt_units, lambda t, units, run: docs.receipt_bodies(units))
+SYNC_JOBS = {job.job_id: job for job in (CONTACTS, PRODUCTS, STORE, SERVICE, INCOMES)}
+
+
+def run_job(store: TableStore, job: SyncJob, target: Target | None = None, owner_id: int | None = None,
+            run_id: int | None = None, clock: Callable[[], dt.datetime] = now) -> DataFrame:
+    """Runs one job on a store and returns the source rows it changed, as stored.
+
+    ``run_id`` goes on with a run that broke off: requests it has an answer for are not sent again.
+    """
+    Run(store, job.job_id, target, owner_id, run_id, clock).logged(lambda run: _sync(run, job))
+    return changed_rows(store, job.spec.table)
 
 
-def recorded_answers(outbox: DataFrame, responses: DataFrame) -> DataFrame:
-    """The latest stored answer of each outbox request (matched on entity, row key, idd and step)."""
-    answers = responses.select(
-        "entity", guid("row_key").alias("_rk"), "idd", "step", "status_code", "body", "received_at", "response_id"
-    )
-    latest = answers.groupBy("entity", "_rk", "idd", "step").agg(
-        F.max_by(F.struct("status_code", "body", "received_at", "response_id"), F.struct("received_at", "response_id")).alias("_a")
-    )
-    return outbox.join(
-        latest,
-        (outbox["entity"] == latest["entity"]) & (guid(outbox["row_key"]) == latest["_rk"])
-        & (outbox["idd"] == latest["idd"]) & (outbox["step"] == latest["step"]),
-        "inner",
-    ).select(
-        F.col("_a.response_id").alias("response_id"), outbox["entity"], outbox["row_key"], outbox["idd"], outbox["step"],
-        F.col("_a.status_code").alias("status_code"), F.col("_a.body").alias("body"),
-        F.col("_a.received_at").alias("received_at"),
-    )
+def changed_rows(store: TableStore, table: str) -> DataFrame:
+    """The last set of changes stored for a table."""
+    return store.spark.read.parquet(store.tables().manifest.changes[table][-1])
 
 
-def unanswered(outbox: DataFrame, responses: DataFrame) -> DataFrame:
-    """Outbox requests with no stored answer yet: what a resumed run still has to send."""
-    answered = responses.select("entity", guid("row_key").alias("_rk"), "idd", "step").distinct()
-    return outbox.join(
-        answered,
-        (outbox["entity"] == answered["entity"]) & (guid(outbox["row_key"]) == answered["_rk"])
-        & (outbox["idd"] == answered["idd"]) & (outbox["step"] == answered["step"]),
-        "left_anti",
-    )
+def _on_copy(spark: SparkSession, folder: str, job: SyncJob) -> DataFrame:
+    """Runs a job on a store of its own over the tables of ``folder``, which stay as they are."""
+    return run_job(TableStore.over(spark, folder, stage_folder(spark, job.job_id)), job)
 
 
-def narrow_state(df: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The columns a write-back reads, materialised once so later stages do not rescan the table."""
-    return cut_lineage(df.select(spec.version, spec.row_key, spec.entity_key, spec.status, spec.message, spec.target_id))
+def sync_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Member units to contacts; returns the changed membership rows."""
+    return _on_copy(spark, folder, CONTACTS)
 
 
-def _check_changes(checked: DataFrame, narrow: DataFrame, spec: EntitySpec) -> DataFrame:
-    """State changes of units that fail a local check: SKIPPED touches only the send row's key;
-    FAILED also supersedes the entity's other rows."""
-    bad = checked.filter(F.col("status").isNotNull() & (F.col("status") != "UNCHANGED"))
-    sent = bad.join(
-        narrow.select(F.col(spec.version).alias("send_idd"), guid(spec.row_key).alias("_rk"), guid(spec.entity_key).alias("_ek")),
-        "send_idd", "inner",
-    )
-    rows = narrow.withColumn("_ek", guid(spec.entity_key)).withColumn("_rk", guid(spec.row_key))
-    skipped = rows.join(sent.filter(F.col("status") == "SKIPPED").select("_rk", "failed_check"), "_rk", "inner").select(
-        spec.version, F.lit("SKIPPED").alias(spec.status),
-        F.concat(F.lit("Missing mapping: "), F.col("failed_check")).alias(spec.message), F.col(spec.target_id),
-    )
-    failed_units = sent.filter(F.col("status") == "FAILED").select("_ek", F.col("_rk").alias("_sent_rk"), "failed_check")
-    failed = rows.join(failed_units, "_ek", "inner").select(
-        spec.version,
-        F.when(F.col("_rk") == F.col("_sent_rk"), F.lit("FAILED")).otherwise(F.lit("SUPERSEDED")).alias(spec.status),
-        F.when(F.col("_rk") == F.col("_sent_rk"), F.concat(F.lit("Failed check: "), F.col("failed_check")))
-        .otherwise(F.lit("Superseded by a newer entry")).alias(spec.message),
-        F.col(spec.target_id),
-    )
-    return skipped.unionByName(failed)
-
-
-def unit_outcomes(classified: DataFrame) -> DataFrame:
-    """One outcome per sent unit version: the create or update answer, turned into a failure when a
-    follow-up step (custom fields, confirmation) failed; the new id is kept either way."""
-    primary = classified.filter(F.col("step").isin("create", "update"))
-    follow = classified.filter(F.col("step").isin("custom_fields", "confirm") & (F.col("outcome") == "failure"))
-    failed = follow.groupBy("row_key", "idd").agg(F.min_by("reason", "response_id").alias("_follow_reason"))
-    merged = primary.join(failed, ["row_key", "idd"], "left")
-    lost = (F.col("outcome") == "success") & F.col("_follow_reason").isNotNull()
-    return merged.select(
-        "response_id", "entity", "row_key", "idd", "step", "received_at",
-        F.when(lost, F.lit("failure")).otherwise(F.col("outcome")).alias("outcome"),
-        "target_id",
-        F.when(lost, F.col("_follow_reason")).otherwise(F.col("reason")).alias("reason"),
-    )
+def sync_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Service units to products, new categories first; returns the changed service rows."""
+    return _on_copy(spark, folder, PRODUCTS)
 
 
-def _sync(t: Tables, spec: EntitySpec, units: DataFrame, bodies: DataFrame, job_id: str, run_id: int,
-          follow_ups: DataFrame | None = None) -> DataFrame:
-    """Write-back of one sync run: local check failures, then the outcomes of the delivered requests.
+def sync_store_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Store invoice units to confirmed invoices, then their deals; returns the changed header rows."""
+    return _on_copy(spark, folder, STORE)
 
-    ``units`` carry the ``check`` result per unit; ``bodies`` the request
-    bodies of the passing units; ``follow_ups`` the requests that follow an
-    accepted write (custom fields, confirmations).  The table is read once
-    (its narrow state columns, checkpointed); a row touched by both keeps
-    the answer-driven change.
-    """
-    narrow = narrow_state(t[spec.table], spec)
-    checked = units.select("send_idd", F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"))
-    requests = docs.outbox(bodies, spec.table, run_id, job_id)
-    if follow_ups is not None:
-        requests = requests.unionByName(docs.follow_up_outbox(follow_ups, spec.table, run_id, job_id))
-    answers = recorded_answers(requests, t["crm_response"])
-    outcomes = unit_outcomes(dlv.classify_responses(answers.withColumn("entity", F.lit(spec.table))))
-    ranked = _check_changes(checked, narrow, spec).withColumn("_o", F.lit(1)).unionByName(
-        state.apply_outcomes(narrow, spec, outcomes).withColumn("_o", F.lit(2)))
-    best = ranked.groupBy(spec.version).agg(F.max_by(F.struct(spec.status, spec.message, spec.target_id), "_o").alias("_c"))
-    return best.select(spec.version, "_c.*")
-
-
-def recreated(units: DataFrame, t: Tables, spec: EntitySpec) -> DataFrame:
-    """UPDATE units whose update the target answered with 404, turned into CREATE units.
-
-    Their create documents go out in a second pass; the update's answer and
-    the create's answer are told apart by their step.
-    """
-    missing = dlv.recreate_missing(t["crm_response"], (spec.table,)).select(F.col("idd").alias("send_idd"))
-    return units.filter(F.col("action") == "UPDATE").join(missing, "send_idd", "left_semi").withColumn(
-        "action", F.lit("CREATE"))
 
+def sync_service_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Service invoice units to confirmed invoices, then their deals; returns the changed rows."""
+    return _on_copy(spark, folder, SERVICE)
 
-def confirmations(bodies: DataFrame, responses: DataFrame, entity: str, as_of: dt.datetime = RUN_CLOCK) -> DataFrame:
-    """The status-change request that follows each accepted invoice: its target id, status 3 and the Jalali run time.
 
-    The id comes from the latest successful answer to the invoice's create or update.
-    """
-    from versync.functions.jalali import jalali_literal_stamp
-
-    writes = responses.filter((F.col("entity") == entity) & F.col("step").isin(*dlv.WRITE_STEPS))
-    accepted = dlv.classify_responses(writes).filter(F.col("outcome") == "success").withColumn("send_idd", F.col("idd"))
-    ids = dlv.latest_per(accepted, ["row_key", "send_idd"], ["received_at", "response_id"], ["target_id"])
-    sent = bodies.select("send_idd", F.col("row_key").alias("sent_key"), guid("row_key").alias("row_key")).distinct()
-    body = F.to_json(F.struct(F.array("target_id").alias("invoiceIDs"), F.lit(3).alias("status"),
-                              F.lit(jalali_literal_stamp(as_of)).alias("sellDate")))
-    return sent.join(ids, ["row_key", "send_idd"]).select(
-        "send_idd", F.col("sent_key").alias("row_key"), F.lit("confirm").alias("step"), body.alias("body"))
-
-
-def sync_contacts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Member units to contacts: local checks, create or update documents, answers, written-back state."""
-    t = Tables(spark, folder)
-    units = cut_lineage(checks.contact_units(t))
-    return _sync(t, MEMBERS, units, docs.member_bodies(t, units), "sync_contacts", run_id,
-                 follow_ups=docs.member_follow_ups(t, units))
-
-
-def sync_products(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Service units to products, with updates answered 404 sent again as creates."""
-    t = Tables(spark, folder)
-    units = cut_lineage(checks.product_units(t))
-    bodies = docs.product_bodies(t, units)
-    missing = dlv.recreate_missing(t["crm_response"], ("services",)).select(F.col("idd").alias("send_idd"))
-    retried = bodies.join(missing, "send_idd", "left_semi").withColumn("action", F.lit("CREATE"))
-    return _sync(t, SERVICES, units, bodies.unionByName(retried), "sync_products", run_id)
-
-
-def sync_store_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Store invoice units to invoices; deals for trigger lines follow in :func:`create_invoice_deals`."""
-    t = Tables(spark, folder)
-    units = cut_lineage(checks.store_invoice_units(t))
-    # One document pass over the units and the 404-recreated ones: the lines are grouped once.
-    bodies = docs.store_invoice_bodies(t, units.unionByName(recreated(units, t, STORE_INVOICES)))
-    return _sync(t, STORE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"), "sync_store_invoices",
-                 run_id, follow_ups=confirmations(bodies, t["crm_response"], STORE_INVOICES.table))
-
-
-def sync_service_invoices(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Service invoice units to invoices."""
-    t = Tables(spark, folder)
-    units = cut_lineage(checks.service_invoice_units(t))
-    bodies = docs.service_invoice_bodies(t, units.unionByName(recreated(units, t, SERVICE_INVOICES)))
-    return _sync(t, SERVICE_INVOICES, units, bodies.select("send_idd", "row_key", "action", "body"),
-                 "sync_service_invoices", run_id,
-                 follow_ups=confirmations(bodies, t["crm_response"], SERVICE_INVOICES.table))
-
-
-def sync_receipts(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
-    """Receipt units to wallet-charge incomes; receipts are always created."""
-    t = Tables(spark, folder)
-    units = cut_lineage(checks.receipt_units(t))
-    return _sync(t, RECEIPTS, units, docs.receipt_bodies(units), "sync_receipts", run_id)
-
-
-def sync_all(spark: SparkSession, folder: str) -> DataFrame:
+def sync_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt units to wallet-charge incomes, always created; returns the changed receipt rows."""
+    return _on_copy(spark, folder, INCOMES)
+
+
+def sync_all(spark: SparkSession, folder: str, work: str | None = None, target: Target | None = None) -> DataFrame:
     """De-duplication, then contacts, products, store invoices, service invoices and receipts.
 
-    Each stage runs against the tables as the earlier stages left them: a
-    stage's changed rows are laid over its table and written as a new table
-    in a run folder (under the session's checkpoint folder), and the run
-    folder's manifest points the later stages at it.  Tables no stage
-    changes are read where they are.  Returns the changed rows of every
-    stage, labelled by table.
+    All stages work on one store, so each sees what the ones before it stored.  A stage is marked as ended in the
+    same change that stores its rows: called again with the same ``work`` folder, a run that stopped goes on with the
+    stage it stopped in, and that stage sends only what it has no answer for.  Returns the changed rows by stage.
     """
-    from versync.operators.dedupe import dedupe_members, invoice_activity
-    from versync.sources.sinks import stage_folder
-    from versync.sources.tables import write_manifest
-
-    work = stage_folder(spark, "sync-all")
-    source = Tables(spark, folder)
-    names = ["membership", "services", "invoice_hed", "invoice_item", "service_invoice", "receipt", "code_mapping",
-             "deal_trigger_product", "invoice_deal_link", "crm_response", "sync_log"]
-    paths = {name: source.path(name) for name in names}
-    write_manifest(spark, work, paths)
-    t = Tables(spark, work)
+    store = TableStore.over(spark, folder, work or stage_folder(spark, "sync-all"))
+    if "deduplicate_members" not in store.tables().manifest.done:
+        Run(store, "deduplicate_members").logged(_deduplicate)
+    for job in SYNC_JOBS.values():
+        if job.job_id not in store.tables().manifest.done:
+            run_job(store, job, target, run_id=broken_run(store, job.job_id))
+    parts = []
+    for table, paths in store.tables().manifest.changes.items():
+        ident = next((job.spec.target_id for job in SYNC_JOBS.values() if job.spec.table == table))
+        for number, path in enumerate(paths):
+            rows = spark.read.parquet(path)
+            given = F.col(ident).try_cast("bigint") if ident in rows.columns else F.lit(None).cast("bigint")
+            parts.append(rows.select(F.lit(table).alias("table"), F.lit(number).alias("change"), "idd", "fetchStatus", "fetchMessage",
+                                     given.alias("target_id")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _deduplicate(run: Run) -> tuple[str, dict]:
+    """Marks duplicate members; the counts come from the write itself."""
+    t = run.store.tables()
     marks = dedupe_members(t["membership"], invoice_activity(t["invoice_hed"], t["service_invoice"]))
-    outputs = [_lay_over(spark, work, paths, "membership", "dedupe", marks.select("idd", "fetchStatus", "fetchMessage"))
-               .select(F.lit("membership").alias("table"), "idd", "fetchStatus", "fetchMessage",
-                       F.lit(None).cast("bigint").alias("target_id"))]
-    stages: list[tuple[str, EntitySpec, Callable]] = [
-        ("membership", MEMBERS, sync_contacts), ("services", SERVICES, sync_products),
-        ("invoice_hed", STORE_INVOICES, sync_store_invoices), ("service_invoice", SERVICE_INVOICES, sync_service_invoices),
-        ("receipt", RECEIPTS, sync_receipts),
-    ]
-    for table, spec, job in stages:
-        changed = _lay_over(spark, work, paths, table, job.__name__, job(spark, work))
-        outputs.append(changed.select(
-            F.lit(table).alias("table"), "idd", F.col(spec.status).alias("fetchStatus"),
-            F.col(spec.message).alias("fetchMessage"), F.col(spec.target_id).try_cast("bigint").alias("target_id")))
-    return reduce(DataFrame.unionByName, outputs)
-
-
-def _lay_over(spark: SparkSession, work: str, paths: dict[str, str], table: str, stage: str,
-              changes: DataFrame) -> DataFrame:
-    """Writes a stage's changes and the table with them applied; points the manifest at the new table.
-
-    Returns the stored changes, read back from where they were written.
-    """
-    from versync.sources.tables import write_manifest
+    passes = {"phone_duplicates": "phone", "national_code_duplicates": "national_code"}
+    counts = {name: F.count_if(F.col("pass") == which) for name, which in passes.items()}
+    seen = run.store.change({"membership": marks.select("idd", "fetchStatus", "fetchMessage", "pass")}, done=run.job_id,
+                            counts=counts)["membership"]
+    return f"Marked {seen['rows']} duplicate members", {name: seen.get(name, 0) for name in passes} | {"total": seen["rows"]}
 
-    changes.write.mode("errorifexists").parquet(f"{work}/{stage}-changes.parquet")
-    stored = spark.read.parquet(f"{work}/{stage}-changes.parquet")
-    current = Tables(spark, work)[table]
-    state.apply_changes(current, stored).write.mode("errorifexists").parquet(f"{work}/{stage}-{table}.parquet")
-    paths[table] = f"{work}/{stage}-{table}.parquet"
-    write_manifest(spark, work, paths)
-    return stored
 
-
-def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:
-    """Deals for trigger lines of synced invoices: documents, recorded answers, and the new ledger rows."""
-    t = Tables(spark, folder)
-    documents = deal_ops_documents(spark, folder)
-    links = deal_ops.deal_links(deal_ops.deal_answers(t["crm_response"]), t["invoice_item"])
-    new_links = deal_ops.record_deal_links(links, t["invoice_deal_link"])
-    return documents.join(new_links, ["source_invoice_vid", "source_item_pk"], "left").select(
-        "source_invoice_vid", "source_item_pk", "title", "amount", "funnel_level_id", "contact_id", "product_id",
-        "owner_user_id", "error", "deal_id", "created_on",
-    )
-
-
-def deal_ops_documents(spark: SparkSession, folder: str) -> DataFrame:
-    from versync.plans.deals import deal_documents
-
-    return deal_documents(spark, folder)
+# ------------------------------------------------------------------ single steps and reports
 
 
-def deliver_outbox(spark: SparkSession, folder: str, transport_factory: Callable | None = None) -> DataFrame:
-    """Sends outbox requests through a transport from the executors and returns one answer per request.
+def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sends the deals that synced invoices still call for; returns their documents and the recorded deal ids."""
+    store = TableStore.over(spark, folder, stage_folder(spark, "invoice-deals"))
+    t = store.tables()
+    parts = []
 
-    Without a transport the recorded answers are replayed: each request is
-    the request part of a stored answer and the replaying transport returns
-    that answer, so the delivery path runs end to end without a live target.
-    """
-    r = Tables(spark, folder)["crm_response"]
-    outbox = r.select(
-        dlv.request_key(F.col("run_id"), F.col("entity"), F.col("row_key"), F.col("idd"), F.col("step")).alias("request_key"),
-        "run_id", "job_id", "entity", "row_key", "idd", "step", "http_method", "path",
-        F.to_json(F.struct("status_code", "body")).alias("body"),
-    ).dropDuplicates(["request_key"])
-    factory = transport_factory or ReplayTransport
-    return dlv.deliver(outbox, factory, lambda: dt.datetime.now(dt.timezone.utc))
+    def work(run: Run) -> tuple[str, dict]:
+        for spec in (STORE_INVOICES, SERVICE_INVOICES):
+            invoices = t[spec.table].select(guid(spec.entity_key).alias("unit")).where("unit IS NOT NULL").distinct()
+            parts.append(cut_lineage(send_deals(run, spec, invoices)))
+        made = sum(part.where("deal_id IS NOT NULL").count() for part in parts)
+        return f"Created {made} deals", {"deals": made}
 
+    Run(store, "create_invoice_deals").logged(work)
+    return parts[0].unionByName(parts[1])
 
-class ReplayTransport:
-    """A transport that answers each request with the recorded answer carried in its body."""
 
-    def send(self, method: str, path: str, body: str | None) -> tuple[int, str | None]:
-        import json
+def deliver_outbox(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Sends the outbox of all entities to a target and returns the stored answers, one row per answered request."""
+    store = TableStore.over(spark, folder, stage_folder(spark, "outbox"))
+    run = Run(store, "deliver_outbox", target)
+    answers = run.send(docs.build_requests(spark, folder, run.run_id), "writes")
+    path = f"{store.folder}/delivered.parquet"
+    answers.write.parquet(path)
+    run.end("SUCCESS", "delivered", {})
+    return spark.read.parquet(path)
 
-        recorded = json.loads(body) if body else {}
-        return int(recorded.get("status_code", 500)), recorded.get("body")
 
-
-def interrupted_run(log: DataFrame) -> Row | None:
-    """The newest run of a sync job that has no end row: its next log row, if any, starts another run.
+def open_runs(log: DataFrame) -> DataFrame:
+    """Runs of sync jobs without an end row: their job's next log row, if any, starts another run.
 
     Log order is by id, since an end row's clock can be earlier than its start.
     """
     following = F.lead("status").over(Window.partitionBy("job_id").orderBy("id"))
     runs = log.filter(F.col("job_id").startswith("sync_")).select("id", "job_id", "status", following.alias("following"))
-    open_runs = runs.filter((F.col("status") == "STARTED") & F.coalesce(F.col("following") == "STARTED", F.lit(True)))
-    return open_runs.orderBy(F.desc("id")).first()
+    return runs.filter((F.col("status") == "STARTED") & F.coalesce(F.col("following") == "STARTED", F.lit(True)))
 
 
-def resume_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests an interrupted run still has to send: its job's outbox minus the answers stored for it.
+def interrupted_run(log: DataFrame) -> Row | None:
+    """The newest run of a sync job that broke off."""
+    return open_runs(log).orderBy(F.desc("id")).first()
 
-    The outbox is rebuilt from the current documents under the same run id.
-    No rows when every run has ended.
+
+def broken_run(store: TableStore, job_id: str) -> int | None:
+    """The last run that the job began on this store; called while the job's stage has not ended."""
+    own = [path for path in store.tables().manifest.rows.get("sync_log", []) if path.startswith(f"{store.folder}/")]
+    if not own:
+        return None
+    log = store.spark.read.schema(SCHEMAS["sync_log"]).parquet(*own)
+    return log.where((F.col("job_id") == job_id) & (F.col("status") == "STARTED")).agg(F.max("id")).first()[0]
+
+
+def resume_delivery_run(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Goes on with the newest sync run that broke off, under its run id, and returns the rows it changed.
+
+    Requests that the run has an answer for are not sent again.  No rows if every run has ended.
     """
-    t = Tables(spark, folder)
-    run = interrupted_run(t["sync_log"])
-    run_id, job_id = (run.id, run.job_id) if run else (0, "")
-    requests = docs.build_requests(spark, folder, run_id=run_id).filter(F.col("job_id") == job_id)
-    return unanswered(requests, t["crm_response"].filter(F.col("run_id") == run_id))
+    store = TableStore.over(spark, folder, stage_folder(spark, "resumed"))
+    run = interrupted_run(store.tables()["sync_log"])
+    job = SYNC_JOBS[run.job_id] if run else CONTACTS
+    if run is None:
+        return spark.createDataFrame([], f"table STRING, run_id BIGINT, {job.spec.version} BIGINT, fetchStatus STRING, fetchMessage STRING, target_id BIGINT")
+    changed = run_job(store, job, target, run_id=run.id)
+    return changed.select(F.lit(job.spec.table).alias("table"), F.lit(run.id).alias("run_id"), job.spec.version, job.spec.status,
+                          job.spec.message, F.col(job.spec.target_id).try_cast("bigint").alias("target_id"))
 
 
 def append_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The run log after one de-duplication run: a STARTED row, then SUCCESS or FAILURE with counts."""
-    from versync.operators.dedupe import dedupe_members, invoice_activity
-    from versync.sources.sinks import run_log_rows
-
-    t = Tables(spark, folder)
-    marks = dedupe_members(t["membership"], invoice_activity(t["invoice_hed"], t["service_invoice"]))
-    counts = marks.groupBy().agg(
-        F.count_if(F.col("pass") == "phone").alias("phone"),
-        F.count_if(F.col("pass") == "national_code").alias("national_code"),
-    )
-    details = F.to_json(F.struct("phone", "national_code", (F.col("phone") + F.col("national_code")).alias("total")))
-    summary = counts.select(
-        F.lit("deduplicate_members").alias("job_id"), F.lit("SUCCESS").alias("status"),
-        F.format_string("Marked %d duplicates", F.col("phone") + F.col("national_code")).alias("message"),
-        details.alias("details"),
-    )
-    return run_log_rows(t["sync_log"], summary, started_at=RUN_CLOCK.replace(tzinfo=dt.timezone.utc),
-                        finished_at=RUN_CLOCK.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1))
+    """The log rows of one contact run: STARTED, then its end with duration, counts and item lists."""
+    store = TableStore.over(spark, folder, stage_folder(spark, "run-log"))
+    run_job(store, CONTACTS)
+    return spark.read.schema(SCHEMAS["sync_log"]).parquet(*store.tables().manifest.rows["sync_log"])
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of one contact run: success, failure and skip counts, message and run status."""
-    changed = sync_contacts(spark, folder)
-    items = changed.filter(F.col("fetchStatus") != "SUPERSEDED").select(F.col("idd").cast("string").alias("item"), F.col("fetchStatus").alias("status"))
-    return reports.run_summary(items, "sync_contacts")
+    """Each ended run of the log with its success, failure and skip counts, message and item lists."""
+    return reports.logged_runs(Tables(spark, folder)["sync_log"])
 
 
 def replace_deal_triggers(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,4 +401,3 @@ def replace_deal_triggers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("funnel_id").cast("string").alias("funnel_id"), F.col("funnel_level_id").cast("string").alias("funnel_level_id"),
     )
     return deal_ops.replace_deal_triggers(selection, RUN_CLOCK)
-

@@ -8,6 +8,8 @@ down into these scans.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,67 +31,117 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-# A folder may hold a manifest naming where each table lives ("name<TAB>path"
-# per line).  Multi-stage jobs use it to point later stages at rewritten
-# tables while unchanged tables stay where they are, never copied.
-MANIFEST = "_tables.tsv"
-
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+# A folder may hold a manifest that says what each of its tables is made of, one part per line
+# ("name<TAB>kind<TAB>path").  Each change of the folder adds a manifest with a higher number, so
+# readers see a change as a whole or not at all.
+MANIFEST = re.compile(r"_tables-([0-9]{8})\.tsv")
+
+
+@dataclass
+class Manifest:
+    """What the tables of a folder are made of, and the stages that have ended in it."""
+
+    number: int = 0
+    base: dict[str, str] = field(default_factory=dict)
+    rows: dict[str, list[str]] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
+    done: list[str] = field(default_factory=list)
+
+    def text(self) -> str:
+        lines = [f"{name}\tbase\t{path}" for name, path in self.base.items()]
+        for kind in ("rows", "changes"):
+            lines += [f"{name}\t{kind}\t{path}" for name, paths in getattr(self, kind).items() for path in paths]
+        return "".join(f"{line}\n" for line in lines + [f"{stage}\tdone\t" for stage in self.done])
+
+    @classmethod
+    def parse(cls, number: int, text: str) -> Manifest:
+        out = cls(number)
+        for line in text.splitlines():
+            name, kind, path = line.split("\t")
+            if kind == "base":
+                out.base[name] = path
+            elif kind == "done":
+                out.done.append(name)
+            else:
+                getattr(out, kind).setdefault(name, []).append(path)
+        return out
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its own type."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
-    fs, p = _filesystem(spark, f"{folder.rstrip('/')}/{MANIFEST}")
+def read_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The newest manifest of a folder; an empty one if it has none."""
+    fs, p = filesystem(spark, folder.rstrip("/"))
     if not fs.exists(p):
-        return {}
-    stream = fs.open(p)
+        return Manifest()
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    newest = max((name for name in names if MANIFEST.fullmatch(name)), default=None)
+    if newest is None:
+        return Manifest()
+    stream = fs.open(filesystem(spark, f"{folder.rstrip('/')}/{newest}")[1])
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    pairs = (line.split("\t", 1) for line in text.splitlines() if "\t" in line)
-    return {name: path for name, path in pairs}
-
-
-def write_manifest(spark: SparkSession, folder: str, paths: dict[str, str]) -> None:
-    """Writes (replaces) the manifest of a folder."""
-    fs, p = _filesystem(spark, f"{folder.rstrip('/')}/{MANIFEST}")
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray("".join(f"{k}\t{v}\n" for k, v in sorted(paths.items())), "utf-8"))
-    finally:
-        out.close()
+    return Manifest.parse(int(MANIFEST.fullmatch(newest)[1]), text)
 
 
 class Tables:
     """Lazily opened tables of one folder: ``Tables(spark, folder)["membership"]``.
 
-    A manifest in the folder, when present, names the location of each table.
+    Where the folder has a manifest, a table is what that names: its base, the rows appended to it, and
+    the changes laid over both.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
-        self._paths: dict[str, str] | None = None
+        self._manifest: Manifest | None = None
+
+    @property
+    def manifest(self) -> Manifest:
+        if self._manifest is None:
+            self._manifest = read_manifest(self.spark, self.folder)
+        return self._manifest
 
     def path(self, name: str) -> str:
-        if self._paths is None:
-            self._paths = read_manifest(self.spark, self.folder)
-        return self._paths.get(name, table_path(self.folder, name))
+        return self.manifest.base.get(name, table_path(self.folder, name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             reader = self.spark.read
             if name in SCHEMAS:
                 reader = reader.schema(SCHEMAS[name])
-            self._cache[name] = reader.parquet(self.path(name))
+            table = reader.parquet(self.path(name), *self.manifest.rows.get(name, []))
+            changes = [self.spark.read.parquet(path) for path in self.manifest.changes.get(name, [])]
+            self._cache[name] = lay_over(table, changes) if changes else table
         return self._cache[name]
 
 
+def lay_over(table: DataFrame, changes: list[DataFrame], version: str = "idd") -> DataFrame:
+    """The table with sets of changes laid over it, the last one on top.
+
+    A set has ``idd``, once each, and new values for some columns; a row that no set names stays as it is.
+    """
+    types = dict(table.dtypes)
+    changed = [c for c in table.columns if c != version and any(c in part.columns for part in changes)]
+    parts = []
+    for number, part in enumerate(changes):
+        values = [F.struct(F.col(c).cast(types[c]).alias("new")) if c in part.columns
+                  else F.lit(None).cast(f"struct<new:{types[c]}>") for c in changed]
+        parts.append(part.select(version, F.lit(number).alias("_set"), *[v.alias(f"_{c}") for v, c in zip(values, changed)]))
+    newest = [F.max_by(f"_{c}", F.when(F.col(f"_{c}").isNotNull(), F.col("_set"))).alias(f"_{c}") for c in changed]
+    merged = reduce(DataFrame.unionByName, parts).groupBy(version).agg(*newest)
+    out = table.join(merged, version, "left")
+    value = lambda c: F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.new")).otherwise(F.col(c)).alias(c)
+    return out.select(*[value(c) if c in changed else F.col(f"`{c}`") for c in table.columns])
+
+
 def unique_versions(df: DataFrame, version: str = "idd") -> DataFrame:
     """Keeps one copy of rows delivered more than once.
 
