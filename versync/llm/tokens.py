@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versync.llm.common import CACHE_ENTRIES, map_texts, table
+from versync.llm.common import map_texts, table
 
 SPACE = "▁"
+# Parts of texts, and pairs of neighbouring pieces, that one Python worker remembers.
+PARTS, PAIRS = 250_000, 500_000
 
 
 class PieceEncoder:
@@ -36,6 +38,7 @@ class PieceEncoder:
         self.pieces = [p.piece for p in proto.pieces]
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == p.NORMAL}
         self.ids = {piece: i for i, piece in enumerate(self.pieces)}
+        self.written = {piece: str(self.ids[piece]) for piece in self.scores}
         self.bytes = [self.ids[f"<0x{b:02X}>"] for b in range(256)]
         self.end = self.ids["</s>"]
         self.automaton = ahocorasick.Automaton()
@@ -104,32 +107,29 @@ class PieceEncoder:
                 limit, ties_join, right = of_right, True, self._halves(right)[0]
 
     def _fits(self, last: str, piece: str) -> bool:
-        """Whether ``piece`` can follow ``last``, or start a part if that is empty."""
-        if len(piece) > 1 and self._halves(piece) is None:
-            return False
-        if not last:
-            return True
-        fits = self.compatible.get((last, piece))
-        if fits is None:
-            if len(self.compatible) > CACHE_ENTRIES:
-                self.compatible.clear()
-            fits = self.compatible[last, piece] = self._stay_apart(last, piece)
+        """Whether ``piece``, a piece or a single character, can follow ``last``, or start a part if that is empty."""
+        if len(self.compatible) > PAIRS:
+            self.compatible.clear()
+        whole = len(piece) == 1 or (piece in self.scores and self._halves(piece) is not None)
+        fits = self.compatible[last, piece] = whole and (not last or self._stay_apart(last, piece))
         return fits
 
     def split(self, text: str) -> list[str]:
         """The pieces of one part; a character outside the vocabulary is a piece of its own."""
         failed = bytearray(len(text) + 1)
         path: list[str] = []
-        scores, reach, longest = self.scores, self.automaton.longest_prefix, self.longest
+        compatible, reach, longest = self.compatible, self.automaton.longest_prefix, self.longest
         at, size = 0, 0
         while at < len(text):
             if not size:
                 size = reach(text[at:at + longest]) or 1
             last = path[-1] if path else ""
             while size:
-                piece = text[at:at + size]
-                if (size == 1 or piece in scores) and not failed[at + size] and self._fits(last, piece):
-                    break
+                if not failed[at + size]:
+                    piece = text[at:at + size]
+                    fits = compatible.get((last, piece))
+                    if self._fits(last, piece) if fits is None else fits:
+                        break
                 size -= 1
             if size:
                 path.append(piece)
@@ -146,6 +146,9 @@ class PieceEncoder:
 
     def _encode_part(self, part: str) -> tuple[str, int, str]:
         pieces = self.split(part)
+        written = [self.written.get(piece) for piece in pieces]
+        if None not in written:
+            return " ".join(written), len(written), part.replace(SPACE, " ")
         ids: list[int] = []
         for piece in pieces:
             if piece in self.scores:
@@ -158,7 +161,7 @@ class PieceEncoder:
         """For each part of the text: its ids as text, their number, what they decode to."""
         if not text:
             return []
-        if len(self.known) > CACHE_ENTRIES // 2:
+        if len(self.known) > PARTS:
             self.known, self.older = {}, self.known
         known, found = self.known, []
         for part in self.part.findall(SPACE + text.replace(" ", SPACE)):
