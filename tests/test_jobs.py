@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from versync.functions.keys import guid
-from versync.plans import documents, mappings, sync
+from versync.plans import delivery, documents, mappings, resolve, sync, versions
 from versync.sources.tables import Tables
 
 
@@ -19,15 +19,16 @@ def folder():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_delivery_replay_round_trips_recorded_answers(spark, folder):
-    delivered = sync.deliver_outbox(spark, folder)
-    recorded = Tables(spark, folder)["crm_response"].select(
-        "run_id", "entity", "row_key", "idd", "step", F.col("status_code").alias("rec_code"), F.col("body").alias("rec_body"))
-    keys = ["run_id", "entity", "row_key", "idd", "step"]
-    joined = delivered.join(recorded, [recorded[k].eqNullSafe(delivered[k]) for k in keys], "left")
-    matched = joined.filter((F.col("status_code") == F.col("rec_code")) & F.col("body").eqNullSafe(F.col("rec_body")))
-    assert delivered.select("request_key").distinct().count() == delivered.count()
-    assert matched.select("request_key").distinct().count() == delivered.count()
+def test_each_request_gets_its_latest_recorded_answer(spark, folder):
+    delivered = sync.deliver_outbox(spark, folder).collect()
+    asked = {(r.entity, r.idd, r.step) for r in documents.build_requests(spark, folder).select("entity", "idd", "step").collect()}
+    latest = {}
+    for r in Tables(spark, folder)["crm_response"].collect():
+        key = (r.entity, r.idd, r.step)
+        if key in asked and (key not in latest or (latest[key].received_at, latest[key].response_id) < (r.received_at, r.response_id)):
+            latest[key] = r
+    assert delivered and len(delivered) == len(latest)
+    assert all(latest[r.entity, r.idd, r.step].response_id == r.response_id and latest[r.entity, r.idd, r.step].body == r.body for r in delivered)
 
 
 def test_receipt_bodies_round_trip(spark, folder):
@@ -98,10 +99,51 @@ def test_sync_changes_are_well_formed(spark, folder):
     assert synced.filter(F.col("invoiceAID").isNull() | (F.col("invoiceAID") == 0)).count() == 0
 
 
-def test_run_summary_matches_brute_force(spark, folder):
-    summary = sync.run_summary(spark, folder).first()
-    rows = [r.fetchStatus for r in sync.sync_contacts(spark, folder).collect() if r.fetchStatus != "SUPERSEDED"]
-    assert summary.success == rows.count("SYNCED")
-    assert summary.failed == rows.count("FAILED")
-    assert summary.skipped == len(rows) - rows.count("SYNCED") - rows.count("FAILED")
-    assert summary.status == ("FAILURE" if summary.failed else "SUCCESS")
+def test_run_summary_reads_the_log(spark, folder):
+    rows = {r.id: r for r in Tables(spark, folder)["sync_log"].where("status <> 'STARTED'").collect()}
+    found = sync.run_summary(spark, folder).collect()
+    assert {r.id for r in found} == set(rows)
+    for r in found:
+        details = json.loads(rows[r.id].details or "{}")
+        assert r.success == details.get("success", details.get("total", 0))
+        assert (r.failed, r.skipped) == (details.get("failed", 0), details.get("skipped", 0))
+        assert (r.failed_items, r.skipped_items) == (details.get("failed_items", []), details.get("skipped_items", []))
+        assert r.message and (r.status == "FAILURE" or not r.failed)
+
+
+def test_contact_run_writes_each_outcome_in_unit_order(spark, folder):
+    """Replays the run unit by unit, as the target's recorded answers say."""
+    t = Tables(spark, folder)
+    rows = {r.idd: r for r in t["membership"].select("idd", "memberVId", "memberAid").collect()}
+    checks = {r.person_vid: r for r in resolve.validate_contacts(spark, folder).collect()}
+    success = {r.response_id: r.target_id for r in delivery.classify_responses(spark, folder).where("outcome = 'success'").collect()}
+    answers: dict = {}
+    for r in t["crm_response"].where("entity = 'membership'").orderBy("received_at", "response_id").collect():
+        answers[r.idd, r.step] = r
+    state = {}
+
+    def write(keys, status, own, target=None):
+        for idd, row in rows.items():
+            if row.memberVId and row.memberVId.lower() in keys:
+                ident = state.get(idd, (None, row.memberAid))[1]
+                mine = own and row.memberVId.lower() == own
+                state[idd] = (status if mine else "SUPERSEDED", target if mine and status != "SKIPPED" else ident)
+
+    for unit in versions.plan_member_work_units(spark, folder).orderBy("person_vid").collect():
+        own = (rows[unit.send_idd].memberVId or "").lower()
+        check = checks[unit.person_vid]
+        if check.status and not (unit.action == "UPDATE" and check.failed_check == "city"):
+            status, target = check.status, unit.target_id
+        else:
+            answer = answers.get((unit.send_idd, unit.action.lower()))
+            if answer is None:
+                continue
+            if unit.action == "CREATE":
+                ok, target = answer.response_id in success, success.get(answer.response_id)
+            else:
+                fields = answers.get((unit.send_idd, "custom_fields"))
+                ok, target = answer.status_code < 300 and not (fields and fields.status_code >= 300), unit.target_id
+            status = "SYNCED" if ok else "FAILED"
+        write({own} if status == "SKIPPED" else {own, *unit.group_keys}, status, own, target)
+    found = {r.idd: (r.fetchStatus, r.memberAid) for r in sync.sync_contacts(spark, folder).collect()}
+    assert found == state

@@ -278,23 +278,28 @@ def test_outcome_write_back_is_stable(spark, sf001, scratch_dir):
 
 def test_failed_follow_up_fails_the_unit_but_keeps_the_new_id(spark):
     from versync.model import STORE_INVOICES
-    from versync.plans.sync import unit_outcomes
-
-    classified = spark.createDataFrame(
-        [(1, "invoice_hed", "inv-1", 10, "create", "success", 555, None),
-         (2, "invoice_hed", "inv-1", 10, "confirm", "failure", None, "Entity not found"),
-         (3, "invoice_hed", "inv-2", 20, "create", "success", 777, None)],
-        "response_id BIGINT, entity STRING, row_key STRING, idd BIGINT, step STRING, outcome STRING, "
-        "target_id BIGINT, reason STRING",
+    from versync.operators.outcomes import accepted_writes, unit_outcomes, write_back
+
+    answers = spark.createDataFrame(
+        [(1, "invoice_hed", "inv-1", 10, "create", 201, '{"id": 555}'), (2, "invoice_hed", "inv-1", 10, "confirm", 400, '{"error": "Entity not found"}'),
+         (3, "invoice_hed", "inv-2", 20, "create", 201, '{"id": 777}'), (4, "invoice_hed", "inv-3", 30, "update", 404, None),
+         (5, "invoice_hed", "inv-3", 30, "create", 201, '{"id": 888}')],
+        "response_id BIGINT, entity STRING, row_key STRING, idd BIGINT, step STRING, status_code INT, body STRING",
     ).withColumn("received_at", F.lit("2024-01-01 00:00:00").cast("timestamp"))
-    merged = {r.row_key: (r.outcome, r.target_id, r.reason) for r in unit_outcomes(classified).collect()}
-    assert merged == {"inv-1": ("failure", 555, "Entity not found"), "inv-2": ("success", 777, None)}
     headers = spark.createDataFrame(
-        [(10, "INV-1", None, None, None), (20, "inv-2", None, None, None)],
+        [(10, "INV-1", None, None, None), (20, "inv-2", None, None, None), (29, "inv-3", 3, "SYNCED", None), (30, "inv-3", None, None, None),
+         (40, "inv-4", None, None, None)],
         "idd BIGINT, invoiceVID STRING, invoiceAID INT, fetchStatus STRING, fetchMessage STRING",
     )
-    changed = {r.idd: (r.fetchStatus, r.invoiceAID) for r in state.apply_outcomes(headers, STORE_INVOICES, unit_outcomes(classified)).collect()}
-    assert changed == {10: ("FAILED", 555), 20: ("SYNCED", 777)}
+    check = "CAST(NULL AS STRUCT<status: STRING, failed_check: STRING>) AS check"
+    units = headers.where("idd <> 29").selectExpr(
+        "lower(invoiceVID) AS invoice_vid", "idd AS send_idd", "invoiceVID", "array(lower(invoiceVID)) AS group_keys",
+        "if(idd = 30, 'UPDATE', 'CREATE') AS action", "if(idd = 30, 3, NULL) AS target_id", check)
+    outcomes = unit_outcomes(units, STORE_INVOICES, accepted_writes(answers), answers.where("step = 'confirm'"))
+    merged = {r.unit: (r.status, r.target_id, r.message) for r in outcomes.collect()}
+    assert merged == {"inv-1": ("FAILED", 555, "Entity not found"), "inv-2": ("SYNCED", 777, None), "inv-3": ("SYNCED", 888, None)}
+    changed = {r.idd: (r.fetchStatus, r.invoiceAID) for r in write_back(headers, STORE_INVOICES, outcomes).collect()}
+    assert changed == {10: ("FAILED", 555), 20: ("SYNCED", 777), 29: ("SYNCED", 888), 30: ("SYNCED", 888)}
 
 
 def test_requests_keep_nulls_and_encode_query(spark):

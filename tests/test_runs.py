@@ -15,6 +15,7 @@ from versync.operators.targets import LiveTarget
 from versync.plans import sync
 from versync.sources.store import TableStore
 from versync.sources.tables import Tables
+from versync.streaming.sync import sync_streams
 
 
 class ScriptedTarget:
@@ -97,6 +98,18 @@ def _tables(spark, folder: str) -> None:
         spark.createDataFrame(data, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_plans(spark):
+    """The jobs' plans are long and these tables tiny: compiling code for them would take most of the time."""
+    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="module")
 def gym(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("gym"))
@@ -122,16 +135,30 @@ def _check_end_state(spark, work: str) -> None:
     assert links == {("i1", "l1", 4242), ("v1", "v1", 4343)}
 
 
-def test_all_jobs_end_in_a_fixed_state(spark, gym, tmp_path):
+def test_a_stopped_run_goes_on_and_ends_in_a_fixed_state(spark, gym, tmp_path, monkeypatch):
     notes, work = str(tmp_path / "sent"), str(tmp_path / "work")
     target = LiveTarget(functools.partial(ScriptedTarget, notes))
+    whole = sync.write_back
+
+    def broken(table, spec, outcomes):
+        if spec.table == "invoice_hed":
+            raise RuntimeError("the cluster went away")
+        return whole(table, spec, outcomes)
+
+    monkeypatch.setattr(sync, "write_back", broken)
+    with pytest.raises(RuntimeError):
+        sync.sync_all(spark, gym, work, target)
+    assert Tables(spark, work).manifest.done == ["deduplicate_members", "sync_contacts", "sync_products"]
+    monkeypatch.setattr(sync, "write_back", whole)
     changed = sync.sync_all(spark, gym, work, target)
     _check_end_state(spark, work)
     assert changed.where("table = 'services'").count() == 4
+
     sent = [json.loads(line) for line in _sent(notes)]
     steps: dict = {}
     for path, _ in sent:
         steps[path] = steps.get(path, 0) + 1
+    # What had an answer was not sent again, in no stage.
     assert steps == {
         "/api/membership/create": 1, "/api/membership/update": 2, "/api/membership/address": 1, "/api/membership/fields": 2,
         "/api/product_category/create": 2, "/api/services/create": 3, "/api/services/update": 1, "/api/invoice_hed/create": 2,
@@ -141,39 +168,49 @@ def test_all_jobs_end_in_a_fixed_state(spark, gym, tmp_path):
     assert bodies["/api/membership/address"] == {"id": 9, "cityID": 82, "address": "Here 1"}
     assert bodies["/api/invoice_item/deal"]["amount"] == 200 and bodies["/api/invoice_item/deal"]["funnelLevelID"] == 5
     log = Tables(spark, work)["sync_log"].orderBy("id").collect()
-    assert [r.status for r in log] == ["STARTED", "SUCCESS", "STARTED", "FAILURE", "STARTED", "FAILURE", "STARTED", "FAILURE",
-                                       "STARTED", "SUCCESS", "STARTED", "SUCCESS"]
-    assert all(r.duration_s > 0 for r in log if r.status != "STARTED")
+    assert [(r.job_id, r.status) for r in log] == [
+        ("deduplicate_members", "STARTED"), ("deduplicate_members", "SUCCESS"), ("sync_contacts", "STARTED"), ("sync_contacts", "FAILURE"),
+        ("sync_products", "STARTED"), ("sync_products", "FAILURE"), ("sync_store_invoices", "STARTED"), ("sync_store_invoices", "FAILURE"),
+        ("sync_store_invoices", "FAILURE"), ("sync_service_invoices", "STARTED"), ("sync_service_invoices", "SUCCESS"),
+        ("sync_receipts", "STARTED"), ("sync_receipts", "SUCCESS")]
+    assert all(r.duration_s > 0 for r in log if r.status != "STARTED") and "went away" in log[7].details
     contacts = json.loads(log[3].details)
     assert (contacts["success"], contacts["failed_items"], contacts["skipped_items"]) == (2, ["m5"], ["m4"])
-    # Run again, everything is done; a new run only has the failed and skipped units left.
+    # Run again, all stages have ended.
     sync.sync_all(spark, gym, work, target)
     assert len(_sent(notes)) == len(sent)
 
 
-def test_a_stopped_run_goes_on_where_it_stopped(spark, gym, tmp_path, monkeypatch):
+def test_streams_end_in_the_state_of_the_jobs_also_after_a_crash(spark, gym, tmp_path, monkeypatch):
     notes, work = str(tmp_path / "sent"), str(tmp_path / "work")
     target = LiveTarget(functools.partial(ScriptedTarget, notes))
     whole = sync.write_back
 
     def broken(table, spec, outcomes):
-        if spec.table == "invoice_hed":
+        if spec.table == "services":
             raise RuntimeError("the cluster went away")
         return whole(table, spec, outcomes)
 
     monkeypatch.setattr(sync, "write_back", broken)
-    with pytest.raises(RuntimeError):
-        sync.sync_all(spark, gym, work, target)
-    before = _sent(notes)
-    assert Tables(spark, work).manifest.done == ["deduplicate_members", "sync_contacts", "sync_products"]
-    last = Tables(spark, work)["sync_log"].orderBy("id").tail(1)[0]
-    assert last.status == "FAILURE" and "went away" in last.details
+    with pytest.raises(Exception, match="went away"):
+        sync_streams(spark, gym, work, target)
     monkeypatch.setattr(sync, "write_back", whole)
-    sync.sync_all(spark, gym, work, target)
-    _check_end_state(spark, work)
-    after = _sent(notes)
-    # What had an answer is not sent again, in no stage.
-    assert len(after) == len(set(after)) and set(before) < set(after)
+    store = sync_streams(spark, gym, work, target)
+    _check_end_state(spark, store.folder)
+    assert store.tables()["services"].count() == 4
+    sent = _sent(notes)
+    assert len(sent) == len(set(sent)) == 21
+
+
+def test_rehearsal_accepts_what_passes_its_checks(spark, gym):
+    found = {(r.entity, r.entity_key): (r.action, r.status, r.failed_check, r.deals) for r in sync.rehearse_nightly_run(spark, gym).collect()}
+    synced = lambda action: (action, "SYNCED", None, 0)
+    assert found == {
+        ("membership", "p1"): synced("CREATE"), ("membership", "p2"): synced("UPDATE"), ("membership", "p4"): synced("UPDATE"),
+        ("membership", "p3"): ("CREATE", "SKIPPED", "gender", 0), ("services", "s1"): synced("CREATE"), ("services", "s2"): synced("CREATE"),
+        ("services", "s3"): synced("CREATE"), ("services", "s4"): synced("UPDATE"), ("invoice_hed", "i1"): synced("CREATE"),
+        ("invoice_hed", "i2"): synced("CREATE"), ("invoice_hed", "i3"): ("CREATE", "FAILED", "items", 0),
+        ("service_invoice", "v1"): synced("CREATE"), ("receipt", "r1"): synced("CREATE")}
 
 
 def test_changes_are_laid_over_tables(spark, gym, tmp_path):

@@ -50,26 +50,6 @@ def test_deal_link_stream_pairs_equal_batch(spark, sf001, scratch_dir):
     assert len(pairs(links)) == len(set(pairs(links)))
 
 
-def test_sync_stream_checks_equal_batch_checks(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from versync.plans import resolve
-    from versync.plans.streams import sync_stream
-
-    streamed = sync_stream(spark, sf001)
-    batch = [
-        ("membership", resolve.validate_contacts(spark, sf001), "person_vid"),
-        ("services", resolve.validate_products(spark, sf001), "service_vid"),
-        ("invoice_hed", resolve.validate_store_invoices(spark, sf001), "invoice_vid"),
-        ("service_invoice", resolve.validate_service_invoices(spark, sf001), "unit_id"),
-        ("receipt", resolve.validate_receipts(spark, sf001), "receipt_vid"),
-    ]
-    for entity, checks, key in batch:
-        got = streamed.filter(F.col("entity") == entity).select("unit_key", "status", "failed_check")
-        want = checks.select(F.col(key).alias("unit_key"), "status", "failed_check")
-        assert rows_of_spark(got) == rows_of_spark(want), entity
-
-
 def test_receipt_stream_equals_batch_plan(spark, sf001, scratch_dir):
     from versync.model import RECEIPTS
     from versync.operators.mappings import Settings

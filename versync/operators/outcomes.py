@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versync.functions.keys import guid
-from versync.model import FAILED, SKIPPED, SUPERSEDED, SUPERSEDED_MESSAGE, SYNCED, EntitySpec
+from versync.model import FAILED, SKIPPED, SUPERSEDED, SUPERSEDED_MESSAGE, SYNCED, UNCHANGED, EntitySpec
 from versync.operators.delivery import WRITE_STEPS, classify_responses, latest_per
 
 
@@ -25,11 +25,12 @@ def accepted_writes(answers: DataFrame) -> DataFrame:
 
 def unit_outcomes(units: DataFrame, spec: EntitySpec, writes: DataFrame, follow_ups: DataFrame | None = None,
                   update_needs_id: bool = True) -> DataFrame:
-    """The outcome of each unit that has one: unit, send_idd, row_key, group_keys, status, message, target_id.
+    """The outcome of each unit that has one: unit, send_idd, action, row_key, group_keys, status, failed_check,
+    message, target_id.
 
     A unit that failed a local check takes the check's status, unless it was sent all the same: then the check
     counts after an accepted write.  A failed follow-up step fails its unit, which keeps the id it got.
-    Units that wait for an answer, or that a check leaves unchanged, have no outcome.
+    Units that wait for an answer have no outcome; those that a check leaves as they are, are UNCHANGED.
     """
     sent = units.join(writes, "send_idd", "left")
     if follow_ups is None:
@@ -50,9 +51,10 @@ def unit_outcomes(units: DataFrame, spec: EntitySpec, writes: DataFrame, follow_
                .when(check == SKIPPED, F.concat(F.lit("Missing mapping: "), F.col("check.failed_check")))
                .when(check.isNotNull(), F.concat(F.lit("Failed check: "), F.col("check.failed_check"))).otherwise(F.col("_late")))
     return sent.select(
-        F.col(spec.unit_column).alias("unit"), "send_idd", guid(spec.row_key).alias("row_key"), "group_keys",
-        status.alias("status"), message.alias("message"), F.coalesce(new, known).alias("target_id"),
-    ).where(F.col("status").isin(SYNCED, FAILED, SKIPPED))
+        F.col(spec.unit_column).alias("unit"), "send_idd", "action", guid(spec.row_key).alias("row_key"), "group_keys",
+        status.alias("status"), F.when(check == status, F.col("check.failed_check")).alias("failed_check"), message.alias("message"),
+        F.coalesce(new, known).alias("target_id"),
+    ).where("status IS NOT NULL")
 
 
 def write_back(table: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> DataFrame:
@@ -60,8 +62,9 @@ def write_back(table: DataFrame, spec: EntitySpec, outcomes: DataFrame) -> DataF
 
     SYNCED and FAILED set the status, message and id of the rows with the sent row key, and mark the unit's
     other row keys SUPERSEDED, whose ids stay; SKIPPED marks the sent row key alone.  Where units share a row
-    key, they are written in the order of their keys.
+    key, they are written in the order of their keys.  UNCHANGED units write nothing.
     """
+    outcomes = outcomes.where(F.col("status") != UNCHANGED)
     keys = F.when(F.col("status") == SKIPPED, F.array("row_key")).otherwise(F.array_union(F.array("row_key"), "group_keys"))
     marks = outcomes.select("unit", "status", "message", "target_id", "row_key", F.explode(F.array_distinct(keys)).alias("_rk"))
     own = F.col("_rk") == F.col("row_key")

@@ -202,11 +202,12 @@ def first_line_failure(lines: DataFrame) -> DataFrame:
     """Per invoice (lower-cased key), the first failing line check by ascending line ``idd``.
 
     ``lines`` carries ``product_status`` and ``unit_status``.  The result has
-    ``_ik`` and ``_line_fail`` (a ``struct(status, failed_check)``); one
-    aggregation, partial before the shuffle.
+    ``_ik``, ``_line_fail`` (a ``struct(status, failed_check)``) and
+    ``_line_idd``, the failing line; one aggregation, partial before the shuffle.
     """
     per_line = first_failure([("product", F.col("product_status")), ("unit", F.col("unit_status"))])
     flagged = lines.withColumn("_lf", per_line)
+    failing = F.when(F.col("_lf.status").isNotNull(), F.col("idd"))
     return flagged.groupBy(guid("invoiceVID").alias("_ik")).agg(
-        F.min_by("_lf", F.when(F.col("_lf.status").isNotNull(), F.col("idd"))).alias("_line_fail")
+        F.min_by("_lf", failing).alias("_line_fail"), F.min(failing).alias("_line_idd")
     )

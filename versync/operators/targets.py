@@ -82,3 +82,20 @@ class ResumedTarget:
         # The folder may also hold answers that are on record by now.
         new = self.target.answer(owed.drop("_about"), folder).join(known, "response_id", "left_anti")
         return known.unionByName(new)
+
+
+class AcceptingTarget:
+    """Stands in for the target in a rehearsal: accepts every request and gives new records ids from a range of their own."""
+
+    stored = False
+    FIRST_ID = 1_000_000_000
+
+    def answer(self, requests: DataFrame, folder: str = "") -> DataFrame:
+        new = F.lit(self.FIRST_ID) + F.pmod(F.coalesce("idd", F.xxhash64("row_key")), F.lit(self.FIRST_ID))
+        known = F.try_variant_get(F.try_parse_json("body"), "$.id", "bigint")
+        body = (F.when(F.col("step") == "deal", new.cast("string"))
+                .when(F.col("entity") == "receipt", F.to_json(F.struct(F.array(F.struct(new.alias("id"))).alias("addedIncomes"))))
+                .otherwise(F.to_json(F.struct(F.when(F.col("step") == "create", new).otherwise(known).alias("id")))))
+        return cut_lineage(requests.withColumn("body", body).select(
+            F.xxhash64("request_key").bitwiseAND(F.lit(2**63 - 1)).alias("response_id"), "run_id", "job_id", "entity", "row_key", "idd",
+            "step", "http_method", "path", F.lit(200).alias("status_code"), "body", F.current_timestamp().alias("received_at")))

@@ -74,16 +74,17 @@ QUALIFY row_number() OVER (PARTITION BY invoice_vid, item_vid ORDER BY item_idd)
 """
 
 
-def _candidates(t: Tables) -> DataFrame:
+def candidates(t: Tables, ledger: DataFrame | None = None) -> DataFrame:
+    """All deals that synced invoices call for and the ledger (by default the stored one) doesn't have."""
     settings = Settings.read(t["code_mapping"])
     store = _store_matches(t, settings)
     service = ops.service_candidates(t["service_invoice"], t["services"], t["deal_trigger_product"], settings.deals_on)
-    return ops.deal_candidates(store, service, t["invoice_deal_link"])
+    return ops.deal_candidates(store, service, t["invoice_deal_link"] if ledger is None else ledger)
 
 
 def deal_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every store line and service invoice that should get a sales deal and has none yet."""
-    return _candidates(Tables(spark, folder))
+    return candidates(Tables(spark, folder))
 
 
 _CANDIDATES = f"""
@@ -121,7 +122,7 @@ def deal_documents(spark: SparkSession, folder: str) -> DataFrame:
     # Candidates are few (trigger lines without a deal); materialising them keeps the
     # document stage from recomputing the matching over the invoice tables.
     return ops.deal_documents(
-        cut_lineage(_candidates(t)), t["invoice_hed"], t["invoice_item"], t["service_invoice"],
+        cut_lineage(candidates(t)), t["invoice_hed"], t["invoice_item"], t["service_invoice"],
         t["membership"], t["code_mapping"], settings.lookup_key,
     )
 
@@ -135,11 +136,11 @@ def documents_of(t: Tables, spec: EntitySpec, invoices: DataFrame) -> DataFrame:
     lines = live_rows(unique_versions(t["invoice_item"]))
     matches = ops.match_deal_triggers(store, lines, t["services"], t["deal_trigger_product"], settings.deals_on)
     services = ops.service_candidates(service, t["services"], t["deal_trigger_product"], settings.deals_on)
-    candidates = cut_lineage(ops.deal_candidates(matches, services, t["invoice_deal_link"]))
-    documents = ops.deal_documents(candidates, t["invoice_hed"], t["invoice_item"], t["service_invoice"], t["membership"],
+    wanted = cut_lineage(ops.deal_candidates(matches, services, t["invoice_deal_link"]))
+    documents = ops.deal_documents(wanted, t["invoice_hed"], t["invoice_item"], t["service_invoice"], t["membership"],
                                    t["code_mapping"], settings.lookup_key)
     pair = ["source_invoice_vid", "source_item_pk"]
-    return documents.join(candidates.select(*pair, "source_idd"), pair)
+    return documents.join(wanted.select(*pair, "source_idd"), pair)
 
 
 _LOOKUP_COL = (

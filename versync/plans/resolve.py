@@ -459,6 +459,18 @@ FROM u
 """
 
 
+# The first line of each store invoice that fails its product or unit check.
+FIRST_FAILING_LINES_SQL = f"""
+WITH {_NEWEST_SERVICE}, {mapping_sql('pu', 'ProductUnit')}
+SELECT lower(i.invoiceVID) AS ik, i.ProducVtID, i.ProductUnitVID FROM (SELECT DISTINCT * FROM invoice_item) i
+LEFT JOIN newest_service s ON lower(i.ProducVtID) = s.sk
+LEFT JOIN pu ON pu.k = lower(rtrim(coalesce(CAST(i.ProductUnitVID AS VARCHAR), 'None'), ' '))
+WHERE i.isDelete IS NULL AND i.invoiceVID IS NOT NULL
+  AND (coalesce(s.serviceAid, 0) = 0 OR {_map_status("coalesce(CAST(i.ProductUnitVID AS VARCHAR), 'None')", 'pu')} IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY lower(i.invoiceVID) ORDER BY i.idd) = 1
+"""
+
+
 def service_invoice_units(t: Tables, planned: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Service invoice units with their send rows, resolved dependencies and the ``check`` result."""
     settings = Settings.read(t["code_mapping"])

@@ -9,6 +9,8 @@ from versync.model import MEMBERS, SOURCE_SPECS, STORE_INVOICES
 from versync.operators import state as ops
 from versync.operators.delivery import classify_responses
 from versync.plans.delivery import CLASSIFY_RESPONSES_SQL
+from versync.sources.sinks import stage_folder
+from versync.sources.store import TableStore
 from versync.sources.tables import Tables
 
 
@@ -75,23 +77,17 @@ WHERE upper(rtrim(fetchStatus, ' ')) = 'SKIPPED'
 
 
 def write_sync_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows whose sync state a repair pass would change, per source table, with the count per write.
+    """Sends all failures back to pending and ignores all skips; reports how many rows each write changed.
 
-    Retrying failures and ignoring skips over every source table; the
-    result lists each table, the transition and how many rows it changes.
+    The changed rows of every source table are stored in a store over ``folder``.
     """
-    t = Tables(spark, folder)
-    parts = []
-    for name, spec in SOURCE_SPECS.items():
-        df = t[name]
-        for label, changes in (("retry_failed", ops.retry_failed(df, spec)), ("ignore_skipped", ops.ignore_skipped(df, spec))):
-            parts.append(changes.agg(F.count(F.lit(1)).cast("bigint").alias("rows_changed")).select(
-                F.lit(name).alias("table"), F.lit(label).alias("write"), "rows_changed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    store = TableStore.over(spark, folder, stage_folder(spark, "sync-state"))
+    written = []
+    for label, transition in (("retry_failed", ops.retry_failed), ("ignore_skipped", ops.ignore_skipped)):
+        t = store.tables()
+        seen = store.change({name: transition(t[name], spec) for name, spec in SOURCE_SPECS.items()})
+        written += [(name, label, counts["rows"]) for name, counts in seen.items()]
+    return spark.createDataFrame(written, "table STRING, write STRING, rows_changed BIGINT")
 
 
 def _write_sync_state_sql() -> str:

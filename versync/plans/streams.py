@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from versync.operators.mappings import Settings
-
+from versync.plans.sync import OUTCOMES
 from versync.sources.sinks import stage_folder
 from versync.sources.tables import Tables
 from versync.streaming import incremental as inc
+from versync.streaming.sync import sync_streams
 
 # Micro-batches the replayed tables are split into.
 STREAM_PARTS = 2
@@ -34,47 +34,7 @@ def stream_deal_links(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-CHECK_SCHEMA = (
-    "entity STRING, unit_key STRING, action STRING, target_id BIGINT, send_idd BIGINT, status STRING, failed_check STRING"
-)
-
-
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The sync driven by streams of source row versions, one stream per entity kind.
-
-    Each micro-batch stores its new versions, re-plans the entities it
-    touched against the stored versions and runs their checks (mappings,
-    dependencies, defaults, bank accounts) in the same batch; the result is
-    the maintained check table of every kind, one row per unit.
-    """
-    from versync.model import MEMBERS, RECEIPTS, SERVICE_INVOICES, SERVICES, STORE_INVOICES
-    from versync.plans import resolve
-
-    t = Tables(spark, folder)
-    settings = Settings.read(t["code_mapping"])
-    kinds = [
-        (MEMBERS, resolve.contact_units), (SERVICES, resolve.product_units),
-        (STORE_INVOICES, resolve.store_invoice_units), (SERVICE_INVOICES, resolve.service_invoice_units),
-        (RECEIPTS, resolve.receipt_units),
-    ]
-    work = stage_folder(spark, "sync-stream")
-    results = []
-    for spec, units_of in kinds:
-        def checks(units: DataFrame, versions: DataFrame, spec=spec, units_of=units_of) -> DataFrame:
-            checked = units_of(t, planned=units, rows=versions)
-            return checked.select(
-                F.lit(spec.table).alias("entity"), F.col(spec.unit_column).alias("unit_key"), "action",
-                F.col("target_id").cast("bigint").alias("target_id"), "send_idd",
-                F.col("check.status").alias("status"), F.col("check.failed_check").alias("failed_check"),
-                F.col(spec.unit_column),
-            )
-
-        source = inc.split_for_stream(t[spec.table], f"{work}/{spec.table}/source", STREAM_PARTS)
-        derived = inc.Derived("checks", f"{CHECK_SCHEMA}, {spec.unit_column} STRING", checks)
-        results.append(inc.stream_units(spark, spec, source, f"{work}/{spec.table}/state",
-                                        f"{work}/{spec.table}/checkpoint", settings.floor(spec.table),
-                                        derived=derived).drop(spec.unit_column))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    """What became of each unit when the source tables came in as streams, from the recorded answers."""
+    store = sync_streams(spark, folder, stage_folder(spark, "sync-stream"))
+    return store.tables()[OUTCOMES]

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -24,15 +23,17 @@ from pyspark.sql import functions as F
 from versync.functions.jalali import jalali_literal_stamp
 from versync.functions.keys import guid
 from versync.model import (
-    FAILED, MEMBERS, RECEIPTS, SCHEMAS, SERVICE_INVOICES, SERVICES, SKIPPED, STORE_INVOICES, SYNCED, EntitySpec,
+    FAILED, MEMBERS, RECEIPTS, SCHEMAS, SERVICE_INVOICES, SERVICES, SKIPPED, STORE_INVOICES, SYNCED, UNCHANGED, EntitySpec,
 )
 from versync.operators import deals as deal_ops
 from versync.operators import delivery as dlv
 from versync.operators import reports
 from versync.operators.common import cut_lineage
 from versync.operators.dedupe import dedupe_members, invoice_activity
+from versync.operators.mappings import Settings
 from versync.operators.outcomes import accepted_writes, unit_outcomes, write_back
-from versync.operators.targets import RecordedTarget, ResumedTarget, Target
+from versync.operators.targets import AcceptingTarget, RecordedTarget, ResumedTarget, Target
+from versync.operators.versions import plan_work_units
 from versync.plans import deals as deal_plans
 from versync.plans import documents as docs
 from versync.plans import resolve as checks
@@ -41,7 +42,9 @@ from versync.sources.store import TableStore
 from versync.sources.tables import Tables
 
 RUN_CLOCK = dt.datetime(2027, 1, 1, 0, 0)
-# Runs with more units than this keep their item lists in a table of their own, which the log row names.
+# The store's table of what became of each unit, by run.
+OUTCOMES = "run_outcome"
+# Longer item lists are left to that table, which the log row then names.
 LISTED_ITEMS = 10_000
 
 
@@ -99,19 +102,19 @@ class SyncJob:
 
     job_id: str
     spec: EntitySpec
-    units: Callable[[Tables], DataFrame]
+    units: Callable[..., DataFrame]
     bodies: Callable[[Tables, DataFrame, Run], DataFrame]
     follow_ups: Callable[[Tables, DataFrame, DataFrame, Run], DataFrame] | None = None
     update_needs_id: bool = True
-    # Work before the first wave; returns the units, some of them perhaps failed.
+    # Work before the first wave; returns the units, some of them perhaps failed by it.
     prepare: Callable[[Run, DataFrame], DataFrame] | None = None
     deals: bool = False
 
 
-def _sync(run: Run, job: SyncJob) -> tuple[str, dict]:
+def _sync(run: Run, job: SyncJob, stage: str, entities: DataFrame | None) -> tuple[str, dict]:
     """All waves of one job; the end state is stored in one change."""
     t = run.store.tables()
-    units = cut_lineage(job.units(t))
+    units = cut_lineage(job.units(t) if entities is None else _units_of(t, job, entities))
     if job.prepare:
         units = job.prepare(run, units)
         t = run.store.tables()
@@ -128,7 +131,9 @@ def _sync(run: Run, job: SyncJob) -> tuple[str, dict]:
         steps = job.follow_ups(t, units, writes, run)
         later = run.send(docs.outbox(steps, job.spec.table, run.run_id, run.job_id), "follow-ups")
     outcomes = cut_lineage(unit_outcomes(units, job.spec, writes, later, job.update_needs_id))
-    written = run.store.change({job.spec.table: write_back(t[job.spec.table], job.spec, outcomes)}, done=job.job_id)
+    listed = outcomes.select(F.lit(run.run_id).cast("bigint").alias("run_id"), F.lit(job.spec.table).alias("entity"),
+                             *[c for c in outcomes.columns if c != "group_keys"])
+    written = run.store.change({job.spec.table: write_back(t[job.spec.table], job.spec, outcomes)}, {OUTCOMES: listed}, done=stage)
     message, details = _summary(run, outcomes)
     details["rows_written"] = written[job.spec.table]["rows"]
     if job.deals:
@@ -137,16 +142,21 @@ def _sync(run: Run, job: SyncJob) -> tuple[str, dict]:
     return message, details
 
 
+def _units_of(t: Tables, job: SyncJob, entities: DataFrame) -> DataFrame:
+    """The job's units of the given entities (column ``key``, lower-cased), planned from their rows alone."""
+    rows = cut_lineage(t[job.spec.table].join(entities, guid(job.spec.entity_key) == F.col("key"), "left_semi"))
+    planned = plan_work_units(rows, job.spec, Settings.read(t["code_mapping"]).floor(job.spec.table))
+    return job.units(t, planned=planned, rows=rows)
+
+
 def _summary(run: Run, outcomes: DataFrame) -> tuple[str, dict]:
     """The message, counts and item lists of a run's units."""
     items = outcomes.select(F.col("row_key").alias("item"), "status", F.col("message").alias("reason"))
     summary = reports.run_summary(items, run.job_id).first()
     details = {name: summary[name] for name in ("success", "failed", "skipped")}
     if sum(details.values()) > LISTED_ITEMS:
-        path = f"{run.store.folder}/items-{run.run_id}-{uuid.uuid4().hex}.parquet"
-        items.write.parquet(path)
-        return summary.message, details | {"items": path}
-    lists: dict = {SYNCED: [], FAILED: [], SKIPPED: []}
+        return summary.message, details | {"items": OUTCOMES}
+    lists: dict = {SYNCED: [], FAILED: [], SKIPPED: [], UNCHANGED: []}
     for row in items.orderBy("item").collect():
         lists[row.status].append(row.item)
     return summary.message, details | {f"{status.lower()}_items": found for status, found in lists.items()}
@@ -231,12 +241,15 @@ SYNC_JOBS = {job.job_id: job for job in (CONTACTS, PRODUCTS, STORE, SERVICE, INC
 
 
 def run_job(store: TableStore, job: SyncJob, target: Target | None = None, owner_id: int | None = None,
-            run_id: int | None = None, clock: Callable[[], dt.datetime] = now) -> DataFrame:
+            run_id: int | None = None, clock: Callable[[], dt.datetime] = now, stage: str | None = None,
+            entities: DataFrame | None = None) -> DataFrame:
     """Runs one job on a store and returns the source rows it changed, as stored.
 
-    ``run_id`` goes on with a run that broke off: requests it has an answer for are not sent again.
+    ``run_id`` goes on with a run that broke off: requests it has an answer for are not sent again.  ``stage`` is
+    the mark that the store keeps with the changes (default: the job's id); ``entities`` limits the run to the
+    entities with these keys.
     """
-    Run(store, job.job_id, target, owner_id, run_id, clock).logged(lambda run: _sync(run, job))
+    Run(store, job.job_id, target, owner_id, run_id, clock).logged(lambda run: _sync(run, job, stage or job.job_id, entities))
     return changed_rows(store, job.spec.table)
 
 
@@ -299,6 +312,24 @@ def sync_all(spark: SparkSession, folder: str, work: str | None = None, target:
     return reduce(DataFrame.unionByName, parts)
 
 
+def rehearse_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What the nightly run would make of each pending record if the target accepted everything.
+
+    All stages run on a store of their own, so that no table of ``folder`` changes.  One row per unit: entity,
+    entity_key, send_idd, action, status, failed_check, and the number of deals its invoice would open.
+    """
+    work = stage_folder(spark, "rehearsal")
+    sync_all(spark, folder, work, AcceptingTarget())
+    t = Tables(spark, work)
+    kinds = F.when(F.col("kind") == "store", STORE_INVOICES.table).otherwise(SERVICE_INVOICES.table)
+    deals = deal_plans.candidates(t, Tables(spark, folder)["invoice_deal_link"]).groupBy(
+        kinds.alias("entity"), F.col("source_invoice_vid").alias("unit")).agg(F.count("*").alias("deals"))
+    action = F.when(F.col("entity") == RECEIPTS.table, F.lit("CREATE")).otherwise(F.col("action"))
+    return t[OUTCOMES].join(deals, ["entity", "unit"], "left").select(
+        "entity", F.col("unit").alias("entity_key"), "send_idd", action.alias("action"), "status", "failed_check",
+        F.when(F.col("status") == SYNCED, F.coalesce("deals", F.lit(0))).otherwise(0).cast("bigint").alias("deals"))
+
+
 def _deduplicate(run: Run) -> tuple[str, dict]:
     """Marks duplicate members; the counts come from the write itself."""
     t = run.store.tables()
@@ -333,11 +364,14 @@ def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:
 def deliver_outbox(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
     """Sends the outbox of all entities to a target and returns the stored answers, one row per answered request."""
     store = TableStore.over(spark, folder, stage_folder(spark, "outbox"))
-    run = Run(store, "deliver_outbox", target)
-    answers = run.send(docs.build_requests(spark, folder, run.run_id), "writes")
     path = f"{store.folder}/delivered.parquet"
-    answers.write.parquet(path)
-    run.end("SUCCESS", "delivered", {})
+
+    def work(run: Run) -> tuple[str, dict]:
+        run.send(docs.build_requests(spark, folder, run.run_id), "writes").write.parquet(path)
+        answered = spark.read.parquet(path).count()
+        return f"Received {answered} answers", {"answered": answered}
+
+    Run(store, "deliver_outbox", target).logged(work)
     return spark.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ that nothing names.  When a table has gathered many changes, it is written anew
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,12 +29,20 @@ class TableStore:
         self.folder = folder.rstrip("/")
 
     @classmethod
-    def over(cls, spark: SparkSession, source: str, folder: str) -> TableStore:
-        """A store whose tables start as those of ``source``, which is only read; one that exists goes on as it is."""
+    def over(cls, spark: SparkSession, source: str, folder: str, without: Iterable[str] = ()) -> TableStore:
+        """A store whose tables start as those of ``source``, which is only read; one that exists goes on as it is.
+
+        The tables named in ``without`` start with no rows.
+        """
         store = cls(spark, folder)
         if not store.tables().manifest.number:
-            found = Tables(spark, source).manifest
-            start = Manifest(0, {name: Tables(spark, source).path(name) for name in SCHEMAS}, found.rows, found.changes)
+            tables = Tables(spark, source)
+            start = Manifest(0, {name: tables.path(name) for name in SCHEMAS}, tables.manifest.rows, tables.manifest.changes)
+            for name in without:
+                start.rows.pop(name, None)
+                start.changes.pop(name, None)
+                start.base[name] = f"{store.folder}/{name}-none.parquet"
+                spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(start.base[name])
             store._write(start)
         return store
 

@@ -117,7 +117,10 @@ class Tables:
             reader = self.spark.read
             if name in SCHEMAS:
                 reader = reader.schema(SCHEMAS[name])
-            table = reader.parquet(self.path(name), *self.manifest.rows.get(name, []))
+            rows = self.manifest.rows.get(name, [])
+            # A table that jobs began in this folder consists of appended rows alone.
+            base = [self.path(name)] if name in self.manifest.base or not rows else []
+            table = reader.parquet(*base, *rows)
             changes = [self.spark.read.parquet(path) for path in self.manifest.changes.get(name, [])]
             self._cache[name] = lay_over(table, changes) if changes else table
         return self._cache[name]

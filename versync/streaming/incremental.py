@@ -4,9 +4,9 @@ Source row versions (or target answers) arrive as an append-only stream.
 Each micro-batch is handled in ``foreachBatch`` against state stored in
 Parquet folders hash-partitioned on the entity key: the batch's rows are
 appended to the stored rows (rows already stored are skipped, so a replayed
-batch adds nothing), and the results are recomputed only for the entities
-the batch touched, rewriting only their buckets.  A batch marker is written
-last, so a batch that died half-way is simply redone.
+batch adds nothing), and the results of the buckets that the batch touched are
+computed anew from their stored rows.  A batch that died half-way is simply
+redone: whatever it left of those buckets' results is replaced as a whole.
 """
 
 from __future__ import annotations
@@ -74,35 +74,20 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
      .partitionBy(BUCKET).parquet(path))
 
 
-class Derived:
-    """A result kept per person next to the units: its folder name, schema and how to compute it.
-
-    ``compute(units, versions)`` gets the re-planned units of the touched
-    persons and their stored versions and returns rows with ``person_vid``.
-    """
-
-    def __init__(self, name: str, schema: str, compute: Callable[[DataFrame, DataFrame], DataFrame]):
-        self.name, self.schema, self.compute = name, schema, compute
-
-
 def unit_schema(spec: EntitySpec) -> str:
     """Schema of the maintained work-unit table of one entity kind."""
     return (f"{spec.unit_column} STRING, action STRING, target_id {spec.target_type.upper()}, send_idd BIGINT, "
             "group_keys ARRAY<STRING>")
 
 
-def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets: int = BUCKETS,
-               derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
+def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` handler that keeps one entity kind's work-unit table up to date.
 
     New versions are appended to the stored versions (rows already stored
-    are skipped, so a replayed batch adds nothing); the units of the
-    entities the batch touched are planned again from their stored versions
-    and replace those entities' units.  A ``derived`` result is recomputed
-    for the same entities in the same micro-batch.
+    are skipped, so a replayed batch adds nothing).  The units of every bucket
+    the batch touched are planned from its stored versions and replace it.
     """
     schema = SCHEMAS[spec.table]
-    units_schema = unit_schema(spec)
     key = spec.unit_column
     versions_path, units_path = f"{state.root}/versions", f"{state.root}/units"
 
@@ -116,27 +101,14 @@ def unit_batch(state: StreamState, spec: EntitySpec, floor: int | None, buckets:
         new = fresh.join(stored.select(spec.version), spec.version, "left_anti")
         new.write.mode("append").partitionBy(BUCKET).parquet(versions_path)
         versions = _read_buckets(spark, versions_path, schema, touched)
-        entities = fresh.filter(F.col(spec.entity_key).isNotNull()).select(guid(spec.entity_key).alias(key)).distinct()
-        replanned = plan_work_units(
-            versions.join(entities, guid(spec.entity_key) == F.col(key), "left_semi"), spec, floor
-        ).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        current = _read_buckets(spark, units_path, units_schema, touched)
-        kept = current.join(entities, key, "left_anti")
-        _overwrite_buckets(kept.unionByName(replanned), units_path)
-        if derived is not None:
-            path = f"{state.root}/{derived.name}"
-            fresh_rows = derived.compute(replanned.drop(BUCKET), versions.drop(BUCKET)).withColumn(
-                BUCKET, bucket_of(F.col(key), buckets))
-            old_rows = _read_buckets(spark, path, derived.schema, touched).join(entities, key, "left_anti")
-            _overwrite_buckets(old_rows.unionByName(fresh_rows), path)
+        _overwrite_buckets(plan_work_units(versions, spec, floor).withColumn(BUCKET, bucket_of(F.col(key), buckets)), units_path)
 
     return handle
 
 
-def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS,
-                      derived: Derived | None = None) -> Callable[[DataFrame, int], None]:
+def member_unit_batch(state: StreamState, floor: int | None, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     """:func:`unit_batch` for members."""
-    return unit_batch(state, MEMBERS, floor, buckets, derived)
+    return unit_batch(state, MEMBERS, floor, buckets)
 
 
 def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -146,29 +118,24 @@ def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_units(spark: SparkSession, spec: EntitySpec, source_dir: str, state_dir: str, checkpoint_dir: str,
-                 floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
-    """Plans one entity kind's work units from a stream of its version files until the stream is drained.
-
-    Returns the maintained units, or the maintained ``derived`` result when one is given.
-    """
+                 floor: int | None, files_per_trigger: int = 1) -> DataFrame:
+    """Plans one entity kind's work units from a stream of its version files until the stream is drained."""
     state = StreamState(spark, state_dir)
     stream = spark.readStream.schema(SCHEMAS[spec.table]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(unit_batch(state, spec, floor, derived=derived))
+        stream.writeStream.foreachBatch(unit_batch(state, spec, floor))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if derived is not None:
-        return _read_all(spark, f"{state.root}/{derived.name}", derived.schema)
     return _read_all(spark, f"{state.root}/units", unit_schema(spec))
 
 
 def stream_member_units(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        floor: int | None, files_per_trigger: int = 1, derived: Derived | None = None) -> DataFrame:
+                        floor: int | None, files_per_trigger: int = 1) -> DataFrame:
     """:func:`stream_units` for members."""
-    return stream_units(spark, MEMBERS, source_dir, state_dir, checkpoint_dir, floor, files_per_trigger, derived)
+    return stream_units(spark, MEMBERS, source_dir, state_dir, checkpoint_dir, floor, files_per_trigger)
 
 
 def deal_link_batch(state: StreamState, lines: DataFrame, ledger: DataFrame,
