@@ -138,7 +138,7 @@ def _sync(run: Run, job: SyncJob, stage: str, entities: DataFrame | None) -> tup
     details["rows_written"] = written[job.spec.table]["rows"]
     if job.deals:
         synced = outcomes.where(F.col("status") == SYNCED).select("unit")
-        details["deals"] = send_deals(run, job.spec, synced).where("deal_id IS NOT NULL").count()
+        _, details["deals"] = send_deals(run, job.spec, synced)
     return message, details
 
 
@@ -209,10 +209,11 @@ def _create_categories(run: Run, units: DataFrame) -> DataFrame:
         "check", F.when(F.col("_failed"), bad).otherwise(F.col("check"))).drop("_failed")
 
 
-def send_deals(run: Run, spec: EntitySpec, synced: DataFrame) -> DataFrame:
+def send_deals(run: Run, spec: EntitySpec, synced: DataFrame) -> tuple[DataFrame, int]:
     """Creates the deals that the given invoices call for and records each in the ledger once.
 
-    Returns the deal documents, with ``deal_id`` and ``created_on`` where the target accepted them.
+    Returns the deal documents, with ``deal_id`` and ``created_on`` where the target accepted them, and the
+    number of new deals.
     """
     t = run.store.tables()
     documents = cut_lineage(deal_plans.documents_of(t, spec, synced))
@@ -225,8 +226,8 @@ def send_deals(run: Run, spec: EntitySpec, synced: DataFrame) -> DataFrame:
     answers = run.send(docs.outbox(rows, entity, run.run_id, run.job_id), f"{entity}-deals")
     links = deal_ops.deal_links(deal_ops.deal_answers(answers), t["invoice_item"])
     new = cut_lineage(deal_ops.record_deal_links(links, t["invoice_deal_link"]))
-    run.store.change(rows={"invoice_deal_link": new})
-    return documents.drop("source_idd").join(new, ["source_invoice_vid", "source_item_pk"], "left")
+    made = run.store.change(rows={"invoice_deal_link": new})["invoice_deal_link"]["rows"]
+    return documents.drop("source_idd").join(new, ["source_invoice_vid", "source_item_pk"], "left"), made
 
 
 CONTACTS = SyncJob("sync_contacts", MEMBERS, checks.contact_units, _contact_bodies, _contact_steps, update_needs_id=False)
@@ -351,10 +352,12 @@ def create_invoice_deals(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
 
     def work(run: Run) -> tuple[str, dict]:
+        made = 0
         for spec in (STORE_INVOICES, SERVICE_INVOICES):
             invoices = t[spec.table].select(guid(spec.entity_key).alias("unit")).where("unit IS NOT NULL").distinct()
-            parts.append(cut_lineage(send_deals(run, spec, invoices)))
-        made = sum(part.where("deal_id IS NOT NULL").count() for part in parts)
+            documents, new = send_deals(run, spec, invoices)
+            parts.append(documents)
+            made += new
         return f"Created {made} deals", {"deals": made}
 
     Run(store, "create_invoice_deals").logged(work)
