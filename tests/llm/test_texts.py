@@ -114,3 +114,26 @@ def test_main_text_of_broken_pages(spark):
     rows = [(1, page), (2, None), (3, ""), (4, "<nav>only a menu</nav>"), (5, "<div>" * 5_000 + "<article><p>Deep text it is.</p></article>")]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert found == {1: "A & B\nOne two three\nfour five <six.", 2: "", 3: "", 4: "", 5: "Deep text it is."}
+
+
+def test_many_matches_keep_their_places(spark):
+    import re
+
+    from pyspark.sql import functions as F
+    from versync.llm import personal_data
+
+    # Made-up addresses, more of them than are placed at once.
+    text = " é ".join(f"a{i}@b{i}.com" for i in range(3 * personal_data.CHUNK + 5))
+    docs = spark.createDataFrame([(text,), ("none",), ("x@y.z",)], "text string")
+    rows = docs.select("text", personal_data.found(F.col("text"), personal_data.STRICT["email"], F.lit(True)).alias("found")).collect()
+    for row in rows:
+        expected = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[a-z0-9]+@[a-z0-9]+(?:\.[a-z0-9]+)+", row.text)]
+        assert [tuple(m) for m in row.found] == expected
+
+
+def test_pages_with_many_open_elements_stay_small():
+    from versync.llm import html_blocks
+
+    page = "".join(f'<div class="menu item{i}">word {i} ' for i in range(20_000))
+    found = html_blocks.blocks(page, {"menu", "item"})
+    assert len(found) == 20_000 and all(block.above == {"menu", "item"} for block in found)
