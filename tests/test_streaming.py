@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from oracle import rows_of_spark
 from versync.model import MEMBERS
 from versync.operators import deals
 from versync.operators.versions import plan_work_units
+from versync.plans.streams import stream_member_work_units
 from versync.plans.versions import plan_member_work_units
 from versync.sources.tables import Tables, unique_versions
 from versync.streaming import incremental as inc
@@ -62,3 +65,18 @@ def test_receipt_stream_equals_batch_plan(spark, sf001, scratch_dir):
     streamed = inc.stream_units(spark, RECEIPTS, source, os.path.join(scratch_dir, "state"),
                                 os.path.join(scratch_dir, "ckpt"), floor)
     assert rows_of_spark(streamed) == rows_of_spark(floor_plan)
+
+
+def test_long_parts_of_a_replayed_table_are_split_into_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(inc, "FILE_ROWS", 500)
+    split, folders = inc.split_for_stream, []
+
+    def remember(*args, **options):
+        folders.append(split(*args, **options))
+        return folders[-1]
+
+    monkeypatch.setattr(inc, "split_for_stream", remember)
+    streamed = stream_member_work_units(spark, sf001)
+    assert rows_of_spark(streamed) == rows_of_spark(plan_member_work_units(spark, sf001))
+    files = spark.read.parquet(folders[0]).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 2 and max(row["count"] for row in files) < 1000

@@ -20,17 +20,19 @@ def stream_member_work_units(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     floor = Settings.read(t["code_mapping"]).floor("membership")
     work = stage_folder(spark, "stream-members")
-    source = inc.split_for_stream(t["membership"], f"{work}/source", STREAM_PARTS)
-    return inc.stream_member_units(spark, source, f"{work}/state", f"{work}/checkpoint", floor)
+    files = inc.files_per_part(t["membership"], STREAM_PARTS)
+    source = inc.split_for_stream(t["membership"], f"{work}/source", STREAM_PARTS * files)
+    return inc.stream_member_units(spark, source, f"{work}/state", f"{work}/checkpoint", floor, files)
 
 
 def stream_deal_links(spark: SparkSession, folder: str) -> DataFrame:
     """Deal links recorded from a stream of target answers, each pair exactly once."""
     t = Tables(spark, folder)
     work = stage_folder(spark, "stream-deals")
-    source = inc.split_for_stream(t["crm_response"], f"{work}/source", STREAM_PARTS, order="response_id")
+    files = inc.files_per_part(t["crm_response"], STREAM_PARTS)
+    source = inc.split_for_stream(t["crm_response"], f"{work}/source", STREAM_PARTS * files, order="response_id")
     return inc.stream_deal_links(
-        spark, source, t["invoice_item"], t["invoice_deal_link"], f"{work}/state", f"{work}/checkpoint"
+        spark, source, t["invoice_item"], t["invoice_deal_link"], f"{work}/state", f"{work}/checkpoint", files
     )
 
 

@@ -46,6 +46,9 @@ LINK_SCHEMA = "source_invoice_vid STRING, source_item_pk STRING, deal_id INT, cr
 BUCKETS = 32
 BUCKET = "_bucket"
 
+# Rows in one file of a replayed table: one task writes and reads a file as a whole.
+FILE_ROWS = 50_000
+
 
 def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -176,8 +179,12 @@ def stream_deal_links(spark: SparkSession, source_dir: str, lines: DataFrame, le
     return _read_all(spark, f"{state.root}/links", LINK_SCHEMA)
 
 
+def files_per_part(df: DataFrame, parts: int) -> int:
+    """Files that each of ``parts`` equal parts of a table needs so that none holds much more than ``FILE_ROWS`` rows."""
+    return max(1, -(-df.count() // (parts * FILE_ROWS)))
+
+
 def split_for_stream(df: DataFrame, folder: str, parts: int, order: str = "idd") -> str:
     """Writes a table as ``parts`` files in ``order`` ranges, the arrival order a stream replays."""
     df.repartitionByRange(parts, order).write.mode("overwrite").parquet(folder)
     return folder
-
