@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from versync.model import MEMBERS, SCHEMAS
-from versync.operators import dedupe, delivery, state, versions
+from versync.operators import deals, dedupe, delivery, state, versions
 from versync.sources.sinks import BOM, export_by_status
 
 
@@ -327,3 +327,13 @@ def test_reports_reject_what_is_not_allowed(spark):
     with pytest.raises(ValueError):
         reports.search_table(df, "unknown_table", "name", "x")
     assert reports.records_by_status(df, " failed ").count() == 1
+
+
+def test_repeated_lines_match_a_trigger_once(spark):
+    headers = spark.createDataFrame([(1, "INV-1", "SYNCED")], "idd BIGINT, invoiceVID STRING, fetchStatus STRING")
+    lines = spark.createDataFrame([(5, "inv-1", "L-1", "S-1"), (5, "inv-1", "L-1", "S-1"), (6, "inv-1", "L-1", "S-1"), (7, "inv-1", "L-2", "S-2")],
+                                  "idd BIGINT, invoiceVID STRING, itemVID STRING, ProducVtID STRING")
+    services = spark.createDataFrame([(1, "s-1", 70), (2, "s-2", 80)], "idd BIGINT, serviceVid STRING, serviceAid INT")
+    triggers = spark.createDataFrame([(70, 3)], "target_product_id INT, funnel_level_id INT")
+    found = deals.match_deal_triggers(headers, lines, services, triggers, True).collect()
+    assert sorted(tuple(row) for row in found) == [("inv-1", "l-1", 5, 70, 3), ("inv-1", "l-1", 6, 70, 3)]

@@ -41,9 +41,9 @@ def match_deal_triggers(headers: DataFrame, live_lines: DataFrame, services: Dat
     """Live lines of synced store invoices whose product is a deal trigger with a funnel level.
 
     Returns ``invoice_vid``, ``item_vid``, ``item_idd``, ``product_id`` and
-    ``funnel_level_id``; nothing when deal creation is switched off.
+    ``funnel_level_id``, once per line version; nothing when deal creation is switched off.
     """
-    # Few products are triggers, so most lines go before the invoices come in.
+    # Few products are triggers, so most lines go before the invoices come in and repeats are folded.
     lines = resolve_product(live_lines.select("idd", "invoiceVID", "itemVID", "ProducVtID"), services, "ProducVtID")
     lines = lines.join(active_triggers(triggers), F.col("product_id") == F.col("target_product_id"), "inner")
     matched = lines.join(synced_invoices(headers, "invoiceVID", []), guid("invoiceVID") == F.col("_inv"), "inner")
@@ -53,7 +53,7 @@ def match_deal_triggers(headers: DataFrame, live_lines: DataFrame, services: Dat
         F.col("idd").alias("item_idd"),
         F.col("product_id").cast("int"),
         F.col("funnel_level_id").cast("int"),
-    )
+    ).dropDuplicates(["item_idd"])
     return out if deals_on else out.limit(0)
 
 

@@ -35,13 +35,13 @@ def iso_midnight(day: Column) -> Column:
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T00:00:00"))
 
 
-def number_lines(lines: DataFrame, invoice_key: str = "invoiceVID") -> DataFrame:
+def number_lines(lines: DataFrame, invoice_key: str | Column = "invoiceVID") -> DataFrame:
     """Line numbers per invoice: the stored ``index`` unless NULL or 0, else the 1-based position by ``idd``.
 
     A window partitioned by the invoice: one invoice's lines are a bounded,
-    small group, sorted in one task.
+    small group, sorted in one task.  The key is a column name, compared lower-cased, or an expression.
     """
-    w = Window.partitionBy(guid(invoice_key)).orderBy("idd")
+    w = Window.partitionBy(guid(invoice_key) if isinstance(invoice_key, str) else invoice_key).orderBy("idd")
     position = F.row_number().over(w)
     idx = F.col("index").cast("bigint")
     return lines.withColumn("position", position.cast("int")).withColumn(

@@ -11,11 +11,11 @@ from versync.operators import deals as ops
 from versync.operators.common import cut_lineage
 from versync.operators.mappings import Settings
 from versync.operators.versions import live_rows
-from versync.sources.tables import Tables, unique_versions
+from versync.sources.tables import Tables
 
 
 def _store_matches(t: Tables, settings: Settings) -> DataFrame:
-    lines = live_rows(unique_versions(t["invoice_item"]))
+    lines = live_rows(t["invoice_item"])
     return ops.match_deal_triggers(t["invoice_hed"], lines, t["services"], t["deal_trigger_product"], settings.deals_on)
 
 
@@ -133,7 +133,7 @@ def documents_of(t: Tables, spec: EntitySpec, invoices: DataFrame) -> DataFrame:
     headers = t[spec.table].join(invoices, guid(spec.entity_key) == F.col("unit"), "left_semi")
     empty = t["service_invoice"].limit(0)
     store, service = (headers, empty) if spec is STORE_INVOICES else (t["invoice_hed"].limit(0), headers)
-    lines = live_rows(unique_versions(t["invoice_item"]))
+    lines = live_rows(t["invoice_item"])
     matches = ops.match_deal_triggers(store, lines, t["services"], t["deal_trigger_product"], settings.deals_on)
     services = ops.service_candidates(service, t["services"], t["deal_trigger_product"], settings.deals_on)
     wanted = cut_lineage(ops.deal_candidates(matches, services, t["invoice_deal_link"]))

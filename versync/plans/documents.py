@@ -23,7 +23,7 @@ from versync.plans.resolve import (
     service_invoice_units,
     store_invoice_units,
 )
-from versync.sources.tables import Tables, unique_versions
+from versync.sources.tables import Tables
 
 
 # What the requests that create product categories are about.
@@ -189,12 +189,14 @@ PRODUCT_DOCUMENTS_SQL = _product_documents_sql()
 
 def store_invoice_lines(t: Tables, settings: Settings) -> DataFrame:
     """Priced, numbered lines of every pending store invoice, each as a document element, grouped per invoice."""
-    lines = resolve.resolve_product(unique_versions(pending_invoice_lines(t)), t["services"])
+    lines = resolve.resolve_product(pending_invoice_lines(t), t["services"])
     lines = map_codes(lines, t["code_mapping"], "ProductUnit", "ProductUnitVID", prefix="_pu_", stringify_null=True)
-    lines = docs.number_lines(docs.price_lines(lines.withColumn("product_unit_id", F.col("_pu_int"))))
+    # Lines are dealt out by invoice once; folding repeats, numbering and nesting all work on that.
+    lines = lines.withColumn("_items_ik", guid("invoiceVID")).repartition("_items_ik").dropDuplicates(["_items_ik", "idd"])
+    lines = docs.number_lines(docs.price_lines(lines.withColumn("product_unit_id", F.col("_pu_int"))), F.col("_items_ik"))
     warehouse = setting_int(settings.default("HostWarehouseID"))
     element = docs.invoice_line_item(lines, warehouse)
-    return lines.groupBy(guid("invoiceVID").alias("_items_ik")).agg(
+    return lines.groupBy("_items_ik").agg(
         F.transform(
             F.array_sort(
                 F.collect_list(F.struct(F.col("idd"), element.alias("e"))),

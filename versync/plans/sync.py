@@ -179,15 +179,25 @@ def _contact_steps(t: Tables, units: DataFrame, writes: DataFrame, run: Run) ->
     return docs.member_follow_ups(t, units.join(held, "send_idd"))
 
 
-def _confirmations(t: Tables, units: DataFrame, writes: DataFrame, run: Run) -> DataFrame:
+def _confirm(writes: DataFrame, keys: DataFrame, started: dt.datetime) -> DataFrame:
     """The status change that follows each accepted invoice: its target id, status 3 and the Jalali run time."""
     body = F.to_json(F.struct(F.array("new_id").alias("invoiceIDs"), F.lit(3).alias("status"),
-                              F.lit(jalali_literal_stamp(run.started.replace(tzinfo=None))).alias("sellDate")))
-    key = "invoiceVID" if "invoiceVID" in units.columns else "id"
-    return writes.where("outcome = 'success'").join(units.select("send_idd", F.col(key).alias("row_key")), "send_idd").select(
+                              F.lit(jalali_literal_stamp(started.replace(tzinfo=None))).alias("sellDate")))
+    return writes.where("outcome = 'success'").join(keys, "send_idd").select(
         "send_idd", "row_key", F.lit("confirm").alias("step"), body.alias("body"))
 
 
+def _confirmations(t: Tables, units: DataFrame, writes: DataFrame, run: Run) -> DataFrame:
+    key = "invoiceVID" if "invoiceVID" in units.columns else "id"
+    return _confirm(writes, units.select("send_idd", F.col(key).alias("row_key")), run.started)
+
+
+def confirmations(bodies: DataFrame, responses: DataFrame, entity: str, started: dt.datetime | None = None) -> DataFrame:
+    """The confirmations that the answers on record call for, of the invoices that ``bodies`` were sent for."""
+    writes = accepted_writes(responses.where(F.col("entity") == entity))
+    return _confirm(writes, bodies.select("send_idd", "row_key").distinct(), started or now())
+
+
 def _create_categories(run: Run, units: DataFrame) -> DataFrame:
     """Creates the categories that the target lacks; a category that can't be created fails its own products only.
 

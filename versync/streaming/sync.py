@@ -29,10 +29,13 @@ def sync_batch(store: TableStore, job: SyncJob, target: Target | None = None) ->
         if mark in done:
             return
         again = f"{mark} stored" in done
+        # In a table without rows so far, all rows will be this batch's: none have to be picked out.
+        whole = not again and store.tables()[table].isEmpty()
         if not again:
             store.change(rows={table: batch}, done=f"{mark} stored")
         entities = batch.select(guid(job.spec.entity_key).alias("key")).where("key IS NOT NULL").distinct()
-        run_job(store, job, target, run_id=broken_run(store, job.job_id) if again else None, stage=mark, entities=entities)
+        run_job(store, job, target, run_id=broken_run(store, job.job_id) if again else None, stage=mark,
+                entities=None if whole else entities)
 
     return handle
 
