@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from versync.llm import near_duplicates, repeated_text
+from versync.llm.common import shared_folder
 from versync.llm.components import connected_components
 from versync.llm.suffix_array import suffix_array
 
@@ -101,3 +103,21 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, crowded):
         assert bytes(row.kept) == bytes(c for c, hit in zip(body, covered) if not hit)
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(body), sum(covered), len([x for x in bytes(covered).split(b"\0") if x]))
     assert by_id[None].n_removed == 0
+
+
+def test_texts_are_shuffled_once_to_remove_repeats(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("*"))
+    rows = [(i, f"{i} " + "a passage that all of these texts have, longer than fifty bytes" + " and more" * (i % 3)) for i in range(9)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, DOCS))
+    assert sum(r.n_removed > 0 for r in found.collect()) == 8
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    # Nothing but the shuffles takes disk.
+    assert set(folder.rglob("*")) == before
+
+
+def test_no_texts_have_no_repeats(spark):
+    assert repeated_text.remove_repeats(spark.createDataFrame([], DOCS)).collect() == []
+    short = repeated_text.remove_repeats(spark.createDataFrame([(1, "a"), (2, None)], DOCS)).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in short) == [(1, 1, 0, b"a"), (2, 0, 0, b"")]
