@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from versync.llm import near_duplicates, repeated_text
@@ -105,6 +107,17 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, crowded):
     assert by_id[None].n_removed == 0
 
 
+def test_document_numbers_of_stretches_take_little_room():
+    rng = random.Random(5)
+    docs = [10_000_000_000 + 3 * i for i in range(2000)]
+    texts = [" ".join(str(rng.random()) for _ in range(60)).encode() for _ in docs]
+    rows = next(repeated_text._slice_hashes(iter([pa.record_batch({"doc_id": docs, "text": texts})])))
+    stretches = sum(map(len, rows["anchors"].to_pylist())) // 4
+    assert pa.compress(b"".join(rows["docs"].to_pylist()), "lz4_raw").size < 1.5 * stretches
+    numbers = np.array([5, -3, 2 ** 62, -2 ** 63, 7, 7])
+    assert (repeated_text._unpack_steps(repeated_text._pack_steps(numbers)) == numbers).all()
+
+
 def test_texts_are_shuffled_once_to_remove_repeats(spark):
     folder = Path(shared_folder(spark))
     before = set(folder.rglob("*"))
