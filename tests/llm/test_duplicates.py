@@ -53,6 +53,25 @@ def test_near_duplicates_match_all_pairs(spark):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), group[row.doc_id]), row
 
 
+def test_copies_below_the_threshold_are_ruled_out_by_sketches(spark, monkeypatch):
+    # Texts made up for the test: each changes 7 of 300 words, so that no two share 85 % of their shingles.
+    rng = random.Random(3)
+    first = [f"w{i}" for i in range(300)]
+    rows = []
+    for doc in range(40):
+        copy = list(first)
+        for at in rng.sample(range(300), 7):
+            copy[at] = f"x{doc}-{at}"
+        rows.append((doc, " ".join(copy)))
+    rows.append((50, rows[7][1] + " end"))
+    compared = []
+    confirm = near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "confirm", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{doc: doc for doc in range(40)}, 50: 7}
+    assert sum(compared) <= 5
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (2, "A b c d e f g", "y"), (3, None, "z"), (5, "other words here", "q"),
             (5, "other words here", "q")]

@@ -7,8 +7,6 @@ Candidates are compared on their full shingle sets, and linked documents form gr
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,13 +19,13 @@ from versync.llm.components import connected_components
 # Minhashes per half key and half keys per collection: two texts at a similarity of 0.8 share a table
 # with a probability of 0.998, at 0.85 of 0.9998, unrelated ones at 0.05 of 0.000002.
 ROWS, HALVES = 3, 10
-# A sketch keeps so many bits of each minhash, in columns of 64 bits.
-SKETCH_BITS = 4
-SKETCH = [f"sketch{i}" for i in range(-(-2 * HALVES * ROWS * SKETCH_BITS // 64))]
+# A sketch has so many bits, in columns of 64.
+SKETCH_BITS = 512
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 # Shingles of compared texts that one Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 # Each round of comparisons has so many times the leaders of the last.
-GROWTH = 4
+GROWTH = 16
 
 
 def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
@@ -35,6 +33,15 @@ def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
     return np.unique(ngrams(words.of(text.lower().split()), size))
 
 
+def odd_sketch(found: np.ndarray) -> list[int]:
+    """Whether the number of shingles that fall on each bit is odd.
+
+    Shingles of both texts cancel out, so two sketches differ in at most as many bits as the sets in shingles.
+    """
+    bits = np.bincount((found % np.uint64(SKETCH_BITS)).view(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     """Per document: doc_id, n_shingles, set_id (equal for equal sets), both collections of half keys, the sketch."""
 
@@ -51,11 +58,7 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
             for column in least.reshape(-1, ROWS).T:
                 keys = mix(keys + column)
             keys = keys.view(np.int64)
-            bits = np.zeros(64 * len(SKETCH), np.uint8)
-            few = (mix(least)[:, None] >> np.arange(SKETCH_BITS, dtype=np.uint64)) & np.uint64(1)
-            bits[:few.size] = few.ravel()
-            sketch = np.packbits(bits).view(np.int64).tolist()
-            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys[:HALVES], keys[HALVES:], *sketch
+            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys[:HALVES], keys[HALVES:], *odd_sketch(found)
 
         return one
 
@@ -127,16 +130,17 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 def _may_be_similar(percent: int):
     """Whether set sizes and sketches of ``leader`` and ``member`` allow an overlap of ``percent``.
 
-    Minhashes that differ have half their sketch bits different.  The limit lies 4.5 standard
-    deviations above what pairs at exactly ``percent`` have on average.
+    Sets that overlap so much differ in ``most`` shingles at most, and their sketches in no more bits.  In
+    long texts many differences fall on the same bits; there the limit lies 4.5 standard deviations above
+    the mean of ``most`` differences.
     """
-    hashes, share = 2 * HALVES * ROWS, 1 - percent / 100
-    differing = hashes * share
-    spread = math.sqrt(differing * (1 - share) * SKETCH_BITS ** 2 / 4 + differing * SKETCH_BITS / 4)
-    limit = differing * SKETCH_BITS / 2 + 4.5 * spread
     sizes = F.col("leader.n_shingles"), F.col("member.n_shingles")
+    most = (sizes[0] + sizes[1]) * (100 - percent) / (100 + percent)
     bits = sum(F.bit_count(F.col(f"leader.{name}").bitwiseXOR(F.col(f"member.{name}"))) for name in SKETCH)
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (bits <= limit)
+    spared = F.exp(most * (-4 / SKETCH_BITS))
+    spread = F.sqrt(F.greatest(SKETCH_BITS / 4 * (1 - spared) - most * spared, F.lit(0.0)))
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (bits <= most)
+            & (bits <= SKETCH_BITS / 2 * (1 - F.sqrt(spared)) + 4.5 * spread + 1))
 
 
 def _open_pairs(placed: DataFrame, percent: int, number: int) -> DataFrame:
