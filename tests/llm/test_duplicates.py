@@ -72,6 +72,16 @@ def test_copies_below_the_threshold_are_ruled_out_by_sketches(spark, monkeypatch
     assert sum(compared) <= 5
 
 
+def test_only_compared_texts_are_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(-1000, 4000)] + [(None, "text"), (7, "again")], DOCS)
+    nodes = spark.createDataFrame([(i,) for i in range(-70, 700, 7)], "node long")
+    found = near_duplicates.texts_of(nodes, 110, docs)
+    ids = [r.doc_id for r in found.collect()]
+    assert set(range(-70, 700, 7)) <= set(ids) and ids.count(7) == 2 and len(ids) < 111 + 5000 // 8
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert not any("doc_id" in line for line in exchanges)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (2, "A b c d e f g", "y"), (3, None, "z"), (5, "other words here", "q"),
             (5, "other words here", "q")]

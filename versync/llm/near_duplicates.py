@@ -26,6 +26,8 @@ SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 REMEMBERED = 1_000_000
 # Each round of comparisons has so many times the leaders of the last.
 GROWTH = 16
+# Bits per wanted document, and in all at most, of the bitmap that picks the documents whose texts are compared.
+WANTED_BITS, MOST_BITS = 16, 1 << 26
 
 
 def shingles(text: bytes, words: WordHashes, size: int) -> np.ndarray:
@@ -43,7 +45,10 @@ def odd_sketch(found: np.ndarray) -> list[int]:
 
 
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id (equal for equal sets), both collections of half keys, the sketch."""
+    """Per document: doc_id, n_shingles, set_id (equal for equal sets), half keys, the sketch.
+
+    Half keys of the first collection are positive, those of the second negative.
+    """
 
     def make():
         words = WordHashes()
@@ -52,54 +57,69 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
         def one(text: bytes) -> tuple:
             found = shingles(text, words, size)
             if not len(found):
-                return 0, None, None, None, *[None] * len(SKETCH)
+                return 0, None, None, *[None] * len(SKETCH)
             least = np.min([((found[i:i + 2048] ^ seeds) * seeds).min(axis=1) for i in range(0, len(found), 2048)], axis=0)
-            keys = np.zeros(2 * HALVES, np.uint64)
+            keys = np.arange(2 * HALVES, dtype=np.uint64)
             for column in least.reshape(-1, ROWS).T:
                 keys = mix(keys + column)
-            keys = keys.view(np.int64)
-            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys[:HALVES], keys[HALVES:], *odd_sketch(found)
+            keys = (keys >> np.uint64(1)).view(np.int64)
+            keys[HALVES:] = ~keys[HALVES:]
+            return len(found), xxhash.xxh3_128_digest(found.tobytes()), keys, *odd_sketch(found)
 
         return one
 
     sketch = "".join(f", {name} long" for name in SKETCH)
-    return map_texts(docs, make, "n_shingles long, set_id binary, first array<long>, second array<long>" + sketch, ["doc_id"])
+    return map_texts(docs, make, "n_shingles long, set_id binary, halves array<long>" + sketch, ["doc_id"])
 
 
-def _with_partner(sets: DataFrame, side: str) -> DataFrame:
-    """Per set, the half keys of one collection that another set has too: (node, n_shingles, half)."""
-    keys = sets.select("node", "n_shingles", F.posexplode(side).alias("at", "key"))
-    common = keys.groupBy("at", "key").agg(F.count("*").alias("n")).where("n > 1").select("at", "key")
-    return keys.join(common, ["at", "key"]).select("node", "n_shingles", F.xxhash64("at", "key").alias(side))
+def _shared(keys: DataFrame, key: str, *more) -> DataFrame:
+    """The keys that several nodes have, with aggregates ``more``; reads no more columns than ``keys`` has."""
+    return keys.groupBy(key).agg(F.min("node").alias("low"), F.max("node").alias("high"), *more).where("low < high")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """Members of every table key that several sets share: (bucket, members, node, n_shingles, rank).
+    """Members of every table key that several sets share: (bucket, members, node, rank).
 
     Half keys without a partner are dropped before the rest is combined into table keys.  Tables
     with the same members become one bucket.  ``rank`` is high for sets that share many tables, such
     as the text that all others of a bucket were copied from.
+
+    Keys are dealt out once, and both their count and their join use that shuffle.
     """
-    members = (_with_partner(sets, "first").join(_with_partner(sets, "second").drop("n_shingles"), "node")
-               .select("node", "n_shingles", F.xxhash64("first", "second").alias("key")))
-    groups = (members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"),
-                                         F.bit_xor(F.xxhash64("node")).alias("x"))
-              .where("low < high").select("key", "members", F.xxhash64("low", "high", "members", "x").alias("bucket")))
-    shared = members.join(groups, "key").groupBy("bucket", "members", "node", "n_shingles").agg(F.count("*").alias("tables"))
-    shared = materialise(shared)
+    halves = sets.select("node", F.explode("halves").alias("half")).repartition("half")
+    sides = halves.join(_shared(halves, "half").select("half"), "half").select("node", "half").repartition("node").groupBy("node").agg(
+        F.collect_set(F.when(F.col("half") >= 0, F.col("half"))).alias("first"),
+        F.collect_set(F.when(F.col("half") < 0, F.col("half"))).alias("second"))
+    members = (sides.select("node", F.explode("first").alias("first"), "second").select("node", "first", F.explode("second").alias("second"))
+               .select("node", F.xxhash64("first", "second").alias("key")).repartition("key"))
+    tables = _shared(members, "key", F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("x"))
+    # One table stands for all with the same members.
+    groups = tables.groupBy(F.xxhash64("low", "high", "members", "x").alias("bucket")).agg(
+        F.min("key").alias("key"), F.first("members").alias("members"), F.count("*").alias("tables"))
+    shared = materialise(members.join(groups, "key").select("bucket", "members", "node", "tables"))
     ranks = shared.groupBy("node").agg(F.sum(F.col("tables") * F.col("members")).alias("rank"))
     return shared.drop("tables").join(ranks, "node")
 
 
-def candidate_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of all sets in buckets, stored once for every round of comparisons: (doc_id, text)."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return stored(texts.join(found.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                  .dropDuplicates(["doc_id", "text"]))
+def texts_of(nodes: DataFrame, count: int, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (doc_id, text) whose doc_id is among about ``count`` nodes, and perhaps a few others.
+
+    A bitmap of hashed ids picks them where they are read, so that no other texts need a shuffle.
+    """
+    bits = min(MOST_BITS, WANTED_BITS * count + 1)
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(bits)) + 1
+    maps = nodes.groupBy(F.bitmap_bucket_number(place("node")).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("node"))).alias("bitmap"))
+    at = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.col("bitmap").substr((at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    wanted = (F.bitmap_bucket_number(place("doc_id")) == F.col("part")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return texts.join(F.broadcast(maps), wanted, "left_semi")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by ``percent`` of their union or more."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    texts = texts_of(nodes, 2 * pairs.count(), texts).repartition("doc_id").dropDuplicates(["doc_id", "text"])
     both = (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").select("a", "b", "text_a", "text_b"))
 
@@ -143,17 +163,18 @@ def _may_be_similar(percent: int):
             & (bits <= SKETCH_BITS / 2 * (1 - F.sqrt(spared)) + 4.5 * spread + 1))
 
 
-def _open_pairs(placed: DataFrame, percent: int, number: int) -> DataFrame:
+def _open_pairs(placed: DataFrame, sketches: DataFrame, percent: int, number: int) -> DataFrame:
     """The pairs (a, b) that round ``number`` compares.
 
-    Only buckets that span several groups count.  Their highest-ranked set leads first; later rounds
-    have ``GROWTH`` times as many leaders, drawn by hash, until all members have led.  Leaders meet
-    the members outside the first leader's group, so that a large group isn't compared with itself.
+    Only buckets that span several groups count.  Their highest-ranked set leads first, and each member meets
+    the highest of its leaders only; later rounds have ``GROWTH`` times as many leaders, drawn by hash, until all
+    members have led.  Leaders meet the members outside the first leader's group, so that a large group isn't
+    compared with itself.
     """
     tops = placed.groupBy("bucket").agg(
         F.max_by(F.struct("node", "component"), F.struct("rank", "node")).alias("top"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "top")
-    mixed = placed.join(tops, "bucket")
+    mixed = placed.join(tops, "bucket").join(sketches, "node")
     if number:
         draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
         leads = (draw < GROWTH ** number) & (draw >= (GROWTH ** (number - 1) if number > 1 else 0))
@@ -161,10 +182,12 @@ def _open_pairs(placed: DataFrame, percent: int, number: int) -> DataFrame:
         leads = F.col("node") == F.col("top.node")
     leaders = mixed.where(leads).alias("leader")
     others = mixed.where("component <> top.component").alias("member")
-    return (leaders.join(others, F.col("leader.bucket") == F.col("member.bucket"))
-            .where((F.col("leader.component") != F.col("member.component")) & _may_be_similar(percent))
-            .select(F.least("leader.node", "member.node").alias("a"), F.greatest("leader.node", "member.node").alias("b"))
-            .distinct())
+    pairs = (leaders.join(others, F.col("leader.bucket") == F.col("member.bucket"))
+             .where((F.col("leader.component") != F.col("member.component")) & _may_be_similar(percent))
+             .select(F.col("leader.node").alias("a"), F.col("member.node").alias("b"), "leader.rank"))
+    if not number:
+        pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("rank", "a")).alias("a"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -181,13 +204,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     prints = materialise(fingerprints(docs, size))
     sets = prints.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-        F.first("first").alias("first"), F.first("second").alias("second"), *[F.first(name).alias(name) for name in SKETCH])
+        F.first("halves").alias("halves"), *[F.first(name).alias(name) for name in SKETCH])
     nodes = sets.select("set_id", "node")
     # Different sets of so few shingles can't be similar enough.
     least = -(-percent // (100 - percent)) if percent < 100 else 1
     sets = sets.where(F.col("node").isNotNull() & (F.col("n_shingles") >= least))
-    found = stored(buckets(sets).join(sets.select("node", *SKETCH), "node"))
-    texts = candidate_texts(found, docs)
+    found = stored(buckets(sets))
+    sketches = stored(sets.select("node", "n_shingles", *SKETCH).join(found.select("node").distinct(), "node", "left_semi"))
+    # Stored once for every round of comparisons.
+    texts = stored(texts_of(found.select("node"), sketches.count(), docs.select(
+        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))))
     largest = found.agg(F.max("members")).first()[0] or 0
     links, groups = None, found.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
     number = 0
@@ -195,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         placed = found.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         # A stored table has a known size, so that few pairs are broadcast and the texts stay where they are.
-        pairs = stored(_open_pairs(placed, percent, number))
+        pairs = stored(_open_pairs(placed, sketches, percent, number))
         new = stored(confirm(pairs, texts, size, percent))
         if not new.isEmpty():
             links = new if links is None else links.union(new)
